@@ -1,0 +1,42 @@
+"""Joining a large table to a small keyed side without shuffling the large one.
+
+Lookups such as per-category statistics are tiny next to the order lines,
+but their size is a property of the data, not of the code. They are
+broadcast only after their row count has been checked; beyond the bound
+they are joined by a regular shuffle join, where adaptive execution splits
+skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
+    """The rows of ``df`` if it has at most ``max_rows`` of them, else None."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` ready to be joined as the small side.
+
+    When it has at most ``max_rows`` rows it is materialised once as a local
+    relation and marked for broadcast; its lineage is cut, so the join does
+    not recompute it. Otherwise it is returned as is, for a shuffle join.
+    """
+    rows = bounded_rows(df, max_rows)
+    if rows is None:
+        return df
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    return F.broadcast(local)
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
+               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a lookup whose size is checked before it is broadcast."""
+    return big.join(small_side(small, max_rows), on, how)
