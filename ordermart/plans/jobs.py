@@ -284,3 +284,92 @@ def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_product_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_product_customers(_clean(spark, root))
+
+
+# --- sources, sinks and pipelines -------------------------------------------
+# Jobs that write take an output folder; without one they use a new folder
+# under the cluster's shared checkpoint folder.
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    from ordermart.session import scratch_path
+
+    return out or scratch_path(spark, name)
+
+
+def csv_extract(spark: SparkSession, root: str) -> DataFrame:
+    from ordermart.sources import feed
+
+    return feed.csv_extract(read_source(spark, root, "feed_lines"))
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from ordermart.sources import feed
+
+    return feed.feed_quarantine(read_source(spark, root, "feed_lines"))
+
+
+def csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ordermart.sources.csv_files import csv_export as export
+
+    return export(spark, read_order_lines(spark, root), _out(spark, out, "csv-export"))
+
+
+def stored_monthly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ordermart.sources.store import TableStore
+
+    store = TableStore(spark, _out(spark, out, "store"))
+    store.write("monthly_revenue", reports.monthly_revenue(_clean(spark, root)))
+    return store.read("monthly_revenue")
+
+
+def growth_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels.growth_labels(stored_monthly_revenue(spark, root))
+
+
+def build_report_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ordermart.plans.pipeline import build_report_tables as build
+    from ordermart.sources.store import TableStore
+
+    store = TableStore(spark, _out(spark, out, "reports"))
+    return build(spark, read_order_lines(spark, root), store)
+
+
+def run_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ordermart.plans.pipeline import run_etl as etl
+    from ordermart.sources.store import TableStore
+    from ordermart.sources.tables import table_path
+
+    store = TableStore(spark, _out(spark, out, "etl"))
+    return etl(spark, read_source(spark, root, "feed_lines"), store,
+               input_paths=[table_path(root, "feed_lines")])
+
+
+def dashboard_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ordermart.plans.dashboard import write_dashboard_datasets
+    from ordermart.plans.pipeline import build_report_tables as build
+    from ordermart.sources.store import TableStore
+
+    base = _out(spark, out, "dashboard")
+    reports_store = TableStore(spark, f"{base}/reports")
+    build(spark, read_order_lines(spark, root), reports_store)
+    return write_dashboard_datasets(reports_store, TableStore(spark, f"{base}/dashboard"))
+
+
+def generate_sales(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                   out: str | None = None) -> DataFrame:
+    """Generate as many rows as the loaded order lines hold (or ``n``) and write them."""
+    from ordermart.sources.generator import generate_sales as generate
+
+    rows = n if n is not None else read_order_lines(spark, root).count()
+    df = generate(spark, max(int(rows), 1), seed, read_source(spark, root, "product_catalog"),
+                  read_source(spark, root, "sales_staff"),
+                  read_source(spark, root, "sales_regions"))
+    path = _out(spark, out, "generated-sales")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def inject_nulls(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    from ordermart.sources.generator import inject_nulls as damage
+
+    return damage(read_order_lines(spark, root), seed)
