@@ -45,7 +45,7 @@ def forecast_linear(series: DataFrame, by: list[str] | None = None, value: str =
         F.regr_slope("y", "t").alias("b"),
         F.regr_intercept("y", "t").alias("a"),
         F.first("y").alias("only"),
-    )
+    ).where(F.col("n") > 0)  # a global aggregate of an empty series still yields one row
     # One point has no slope: the forecast is flat at that value.
     a = F.when(F.col("n") == 1, F.col("only")).otherwise(F.col("a"))
     b = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(F.col("b"))
@@ -66,7 +66,7 @@ def forecast_smoothed(series: DataFrame, by: list[str] | None = None,
     points = series.where(F.col(value).isNotNull()).groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("year_month", F.col(value).alias("y")))).alias("s"),
         F.max("year_month").alias("last_month"),
-    )
+    ).where(F.size("s") > 0)
     level = F.aggregate(
         F.slice("s", 2, F.greatest(F.size("s") - 1, F.lit(0))),
         F.element_at("s", 1)["y"],

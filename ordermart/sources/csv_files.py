@@ -17,7 +17,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -29,12 +28,16 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV files under ``path`` with the rows of ``df``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    # An empty string is written as a quoted empty field, a null as nothing.
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``write_csv`` with a declared schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    # The parser hands an unquoted empty field over as ``nullValue`` and a quoted
+    # one as ``emptyValue``; a sentinel keeps the two apart.
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001")
+            .option("emptyValue", "").option("multiLine", "true")
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
