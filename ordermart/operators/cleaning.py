@@ -44,19 +44,34 @@ class CleaningStats:
     price_fallback: float | None  # median price after the category fill
 
 
-def _histograms(lines: DataFrame) -> DataFrame:
-    """Row counts per (category, price) and per (category, name), in one pass."""
+def value_histograms(lines: DataFrame) -> DataFrame:
+    """Row counts per (category, price) and per (category, name), in one pass.
+
+    Columns ``product_category, unit_price, product_name, n, gid``: ``gid`` 1
+    rows count prices, ``gid`` 2 rows count names. Histograms of disjoint row
+    sets merge by summing ``n`` per key, which is how incremental runs keep
+    exact medians and modes without rescanning old rows.
+    """
     return lines.groupingSets(
         [[CATEGORY, "unit_price"], [CATEGORY, "product_name"]],
         CATEGORY,
         "unit_price",
         "product_name",
-    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().cast("int").alias("gid"))
 
 
-def cleaning_statistics(lines: DataFrame) -> CleaningStats:
+def merge_histograms(*hists: DataFrame) -> DataFrame:
+    """One histogram for the union of the row sets the inputs describe."""
+    out = hists[0]
+    for h in hists[1:]:
+        out = out.unionByName(h)
+    return out.groupBy(CATEGORY, "unit_price", "product_name", "gid").agg(
+        F.sum("n").alias("n")).select(CATEGORY, "unit_price", "product_name", "n", "gid")
+
+
+def statistics_from_histograms(hist: DataFrame) -> CleaningStats:
     """Exact category medians, category modes and the global price fallback."""
-    hist = _histograms(lines).persist()
+    hist = hist.persist()
     try:
         prices = hist.where(F.col("gid") == 1).select(CATEGORY, "unit_price", "n")
         names = hist.where(F.col("gid") == 2).select(CATEGORY, "product_name", "n")
@@ -86,6 +101,11 @@ def cleaning_statistics(lines: DataFrame) -> CleaningStats:
     return CleaningStats(by_category, fallback)
 
 
+def cleaning_statistics(lines: DataFrame) -> CleaningStats:
+    """Exact category medians, category modes and the global price fallback of ``lines``."""
+    return statistics_from_histograms(value_histograms(lines))
+
+
 def _with_stats(lines: DataFrame, stats: CleaningStats) -> DataFrame:
     # An equi-join never matches a null category, so such rows get no group value.
     return join_small(lines, stats.by_category, CATEGORY, "left")

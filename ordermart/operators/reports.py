@@ -114,16 +114,21 @@ def with_monthly_growth(monthly: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def monthly_revenue(clean: DataFrame) -> DataFrame:
-    """Monthly revenue, orders and customers with month-over-month growth, in month order."""
-    return with_monthly_growth(monthly_totals(clean)).select(
+def finish_monthly(totals: DataFrame) -> DataFrame:
+    """Monthly totals with growth, in month order."""
+    return with_monthly_growth(totals).select(
         "year_month", "total_revenue", "order_count", "unique_customers", "mom_growth_pct"
     ).orderBy("year_month")
 
 
-def salesperson_perf(clean: DataFrame) -> DataFrame:
-    """Leaderboard by display name, ranked 1..n by revenue (ties by name)."""
-    totals = (
+def monthly_revenue(clean: DataFrame) -> DataFrame:
+    """Monthly revenue, orders and customers with month-over-month growth, in month order."""
+    return finish_monthly(monthly_totals(clean))
+
+
+def salesperson_totals(clean: DataFrame) -> DataFrame:
+    """Revenue, orders, mean line revenue and customers per salesperson name."""
+    return (
         _non_null(clean, "salesperson")
         .groupBy("salesperson")
         .agg(
@@ -133,10 +138,19 @@ def salesperson_perf(clean: DataFrame) -> DataFrame:
             F.countDistinct("customer_id").alias("unique_customers"),
         )
     )
+
+
+def with_rank(totals: DataFrame) -> DataFrame:
+    """Positions 1..n by revenue, ties by name, so ranks never repeat."""
     by_revenue = Window.orderBy(F.desc("total_revenue"), F.asc("salesperson"))
     return totals.withColumn("rank", F.row_number().over(by_revenue).cast("long")).orderBy("rank")
 
 
+def salesperson_perf(clean: DataFrame) -> DataFrame:
+    """Leaderboard by display name, ranked 1..n by revenue (ties by name)."""
+    return with_rank(salesperson_totals(clean))
+
+
 def kpi_summary(stored_clean: DataFrame) -> DataFrame:
     """Headline totals over cleaned rows as stored (numeric nulls already 0)."""
     return stored_clean.agg(

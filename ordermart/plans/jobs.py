@@ -373,3 +373,37 @@ def inject_nulls(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     from ordermart.sources.generator import inject_nulls as damage
 
     return damage(read_order_lines(spark, root), seed)
+
+
+# --- incremental runs -------------------------------------------------------
+
+def _incremental(spark: SparkSession, root: str, tables: list[str], zero_fill: bool,
+                 out: str | None, runs: int):
+    from ordermart.plans.incremental import IncrementalReports, load_cutoffs
+
+    lines = read_order_lines(spark, root)
+    inc = IncrementalReports(spark, _out(spark, out, "incremental"), tables, zero_fill)
+    for cutoff in load_cutoffs(lines, runs):
+        inc.run(lines, cutoff)
+    return inc
+
+
+def incremental_refresh(spark: SparkSession, root: str, out: str | None = None,
+                        runs: int = 4) -> DataFrame:
+    """Build the ten tables in ``runs`` load-time runs; return their final row counts."""
+    from ordermart.schema import REPORT_TABLES
+
+    return _incremental(spark, root, REPORT_TABLES, True, out, runs).row_counts()
+
+
+def incremental_clv_merge(spark: SparkSession, root: str, out: str | None = None,
+                          runs: int = 4) -> DataFrame:
+    """Maintain ``clv`` by merging each load-time batch; return the final table."""
+    return _incremental(spark, root, ["clv"], False, out, runs).table("clv")
+
+
+def incremental_monthly_merge(spark: SparkSession, root: str, out: str | None = None,
+                              runs: int = 4) -> DataFrame:
+    """Maintain ``monthly_revenue`` by merging each load-time batch; return the final table."""
+    return _incremental(spark, root, ["monthly_revenue"], False, out, runs).table(
+        "monthly_revenue")
