@@ -9,6 +9,7 @@ skewed keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +26,18 @@ def bounded_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` ready to be joined as the small side.
 
-    When it has at most ``max_rows`` rows it is materialised once as a local
-    relation and marked for broadcast; its lineage is cut, so the join does
-    not recompute it. Otherwise it is returned as is, for a shuffle join.
+    It is persisted and counted once; when it has at most ``max_rows`` rows
+    it is marked for broadcast, otherwise it is left for a shuffle join. The
+    join then reads the persisted rows instead of recomputing them, and a
+    lost executor's blocks are rebuilt from lineage.
     """
-    rows = bounded_rows(df, max_rows)
-    if rows is None:
-        return df
-    local = df.sparkSession.createDataFrame(rows, df.schema)
-    return F.broadcast(local)
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        kept = df
+    else:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
