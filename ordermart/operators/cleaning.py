@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import round_half_even
 from ordermart.functions.months import month_key
-from ordermart.operators.lookup import join_small, small_side
+from ordermart.operators.lookup import MAX_BROADCAST_ROWS, bounded_rows, join_small, small_side
 from ordermart.schema import CLEAN_COLUMNS, ORDER_LINE_COLUMNS
 
 CATEGORY = "product_category"
@@ -70,35 +70,52 @@ def merge_histograms(*hists: DataFrame) -> DataFrame:
 
 
 def statistics_from_histograms(hist: DataFrame) -> CleaningStats:
-    """Exact category medians, category modes and the global price fallback."""
-    hist = hist.persist()
-    try:
-        prices = hist.where(F.col("gid") == 1).select(CATEGORY, "unit_price", "n")
-        names = hist.where(F.col("gid") == 2).select(CATEGORY, "product_name", "n")
-
-        medians = (
-            prices.where(F.col(CATEGORY).isNotNull() & F.col("unit_price").isNotNull())
-            .groupBy(CATEGORY)
-            .agg(F.percentile("unit_price", 0.5, F.col("n")).alias("category_median"))
-        )
-        by_count = Window.partitionBy(CATEGORY).orderBy(F.desc("n"), F.asc("product_name"))
-        modes = (
-            names.where(F.col(CATEGORY).isNotNull() & F.col("product_name").isNotNull())
-            .withColumn("pos", F.row_number().over(by_count))
-            .where(F.col("pos") == 1)
-            .select(CATEGORY, F.col("product_name").alias("category_mode"))
-        )
-        by_category = small_side(medians.join(modes, CATEGORY, "full"))
+    """Exact category medians, category modes and the global price fallback.
+
+    One job computes both the per-category rows and the fallback (the shared
+    histogram exchange is reused within the query); the per-category rows are
+    then kept as a small local table for broadcast. Beyond the size bound the
+    per-category table stays distributed and the fallback is its own job.
+    """
+    prices = hist.where(F.col("gid") == 1).select(CATEGORY, "unit_price", "n")
+    names = hist.where(F.col("gid") == 2).select(CATEGORY, "product_name", "n")
+    medians = (
+        prices.where(F.col(CATEGORY).isNotNull() & F.col("unit_price").isNotNull())
+        .groupBy(CATEGORY)
+        .agg(F.percentile("unit_price", 0.5, F.col("n")).alias("category_median"))
+    )
+    by_count = Window.partitionBy(CATEGORY).orderBy(F.desc("n"), F.asc("product_name"))
+    modes = (
+        names.where(F.col(CATEGORY).isNotNull() & F.col("product_name").isNotNull())
+        .withColumn("pos", F.row_number().over(by_count))
+        .where(F.col("pos") == 1)
+        .select(CATEGORY, F.col("product_name").alias("category_mode"))
+    )
+    by_category = medians.join(modes, CATEGORY, "full")
 
+    def fallback_of(groups: DataFrame) -> DataFrame:
         filled = (
-            prices.join(by_category.select(CATEGORY, "category_median"), CATEGORY, "left")
+            prices.join(groups.select(CATEGORY, "category_median"), CATEGORY, "left")
             .select(F.coalesce("unit_price", "category_median").alias("price"), "n")
             .where(F.col("price").isNotNull())
         )
-        fallback = filled.agg(F.percentile("price", 0.5, F.col("n"))).first()[0]
-    finally:
-        hist.unpersist()
-    return CleaningStats(by_category, fallback)
+        return filled.agg(F.percentile("price", 0.5, F.col("n")).alias("fallback"))
+
+    both = by_category.select("*", F.lit(None).cast("double").alias("fallback")).unionByName(
+        fallback_of(by_category).select(
+            F.lit(None).cast("string").alias(CATEGORY),
+            F.lit(None).cast("double").alias("category_median"),
+            F.lit(None).cast("string").alias("category_mode"),
+            "fallback"))
+    rows = bounded_rows(both, MAX_BROADCAST_ROWS + 1)
+    if rows is not None:
+        spark = hist.sparkSession
+        groups = [r for r in rows if r[CATEGORY] is not None]
+        fallback = next((r["fallback"] for r in rows if r["fallback"] is not None), None)
+        local = spark.createDataFrame([tuple(r)[:3] for r in groups], by_category.schema)
+        return CleaningStats(F.broadcast(local), fallback)
+    groups = small_side(by_category)
+    return CleaningStats(groups, fallback_of(groups).first()[0])
 
 
 def cleaning_statistics(lines: DataFrame) -> CleaningStats:
