@@ -27,19 +27,7 @@ def delivered_file_stream(spark: SparkSession, landing: str, files_per_batch: in
     raw = (spark.readStream.format("text").option("wholetext", "true")
            .option("recursiveFileLookup", "true")
            .option("maxFilesPerTrigger", files_per_batch).load(landing))
-    root = landing.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    name = F.regexp_replace(F.regexp_replace(path, r"^file:(//)?", ""),
-                            "^" + _regex_quote(root.replace("file://", "").replace("file:", "")),
-                            "")
-    lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n", -1)
-    return raw.select(name.alias("file_name"), F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("line", r"\r$", "").alias("line"))
-
-
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
+    return feed.numbered_lines(raw.select("value", "_metadata"), landing)
 
 
 def start_feed_ingest(files: DataFrame, rows_path: str, quarantine_path: str, checkpoint: str,
