@@ -26,18 +26,19 @@ def bounded_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` ready to be joined as the small side.
 
-    It is persisted and counted once; when it has at most ``max_rows`` rows
-    it is marked for broadcast, otherwise it is left for a shuffle join. The
-    join then reads the persisted rows instead of recomputing them, and a
-    lost executor's blocks are rebuilt from lineage.
+    It is persisted and counted once. With at most ``max_rows`` rows it stays
+    persisted and is marked for broadcast, so the join reads the kept rows
+    instead of recomputing them (a lost executor's blocks are rebuilt from
+    lineage). A larger side is released again and left to a shuffle join,
+    where adaptive execution splits skewed keys.
     """
     if df.storageLevel.useMemory or df.storageLevel.useDisk:
-        kept = df
-    else:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(kept)
-    return kept
+    kept.unpersist()
+    return df
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
