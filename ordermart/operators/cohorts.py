@@ -260,3 +260,52 @@ SELECT activity_month,
        count(DISTINCT order_id)::BIGINT AS order_count
 FROM cohort GROUP BY 1, 2
 """)
+
+
+def customer_repeat_rate(clean: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per cohort: customers, and the share who bought again within each window of days.
+
+    "Again" means on a later day than the first purchase. A customer's
+    distinct purchase days are bounded by the calendar, so even the busiest
+    account yields a short array after the map-side merge.
+    """
+    days = (
+        clean.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_set("date")).alias("days"))
+        .select(
+            "customer_id",
+            F.date_format(F.element_at("days", 1), "yyyy-MM").alias("cohort_month"),
+            F.datediff(F.try_element_at("days", F.lit(2)), F.element_at("days", 1))
+            .alias("gap"),
+        )
+    )
+    aggs = [F.count(F.lit(1)).alias("customers")]
+    for w in windows:
+        aggs.append(F.count_if(F.col("gap") <= w).alias(f"repeat_{w}d"))
+    per = days.groupBy("cohort_month").agg(*aggs)
+    return per.select(
+        "cohort_month", "customers",
+        *[x for w in windows for x in (
+            F.col(f"repeat_{w}d"),
+            (F.col(f"repeat_{w}d") / F.col("customers")).alias(f"repeat_rate_{w}d"))])
+
+
+CUSTOMER_REPEAT_RATE_SQL = with_orders_clean("""
+SELECT cohort_month, count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE gap <= 30)::BIGINT AS repeat_30d,
+       count(*) FILTER (WHERE gap <= 30) / count(*) AS repeat_rate_30d,
+       count(*) FILTER (WHERE gap <= 60)::BIGINT AS repeat_60d,
+       count(*) FILTER (WHERE gap <= 60) / count(*) AS repeat_rate_60d,
+       count(*) FILTER (WHERE gap <= 90)::BIGINT AS repeat_90d,
+       count(*) FILTER (WHERE gap <= 90) / count(*) AS repeat_rate_90d
+FROM (
+  SELECT c.customer_id, strftime(f.first_day, '%Y-%m') AS cohort_month,
+         date_diff('day', f.first_day, min(c.date) FILTER (WHERE c.date > f.first_day)) AS gap
+  FROM orders_clean c
+  JOIN (SELECT customer_id, min(date) AS first_day FROM orders_clean
+        WHERE customer_id IS NOT NULL GROUP BY customer_id) f ON c.customer_id = f.customer_id
+  GROUP BY c.customer_id, f.first_day
+) g
+GROUP BY cohort_month
+""")

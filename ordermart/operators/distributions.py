@@ -50,3 +50,25 @@ def clv_tenure_grid(clv_table: DataFrame, nbins: int = 20) -> DataFrame:
         equal_width_bin(F.col("customer_lifetime_value"), v_lo, v_hi, nbins).alias("clv_bin"),
     )
     return binned.cube("tenure_bin", "clv_bin").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def order_value_distribution(orders: DataFrame, nbins: int = 40) -> DataFrame:
+    """Orders per equal-width bin of order value (revenue summed over an order's lines).
+
+    Line means and order means differ on multi-line orders; this shows the
+    order-level distribution, with the lines per order alongside.
+    """
+    if nbins < 1:
+        raise ValueError("nbins must be at least 1")
+    lo, hi = _range(orders, "order_value")
+    value = F.col("order_value")
+    lo_c, hi_c = F.lit(lo).cast("double"), F.lit(hi).cast("double")
+    width = (hi_c - lo_c) / F.lit(float(nbins))
+    return (
+        orders.where(value.isNotNull())
+        .groupBy(equal_width_bin(value, lo_c, hi_c, nbins).alias("bin"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.avg("lines").alias("avg_lines"))
+        .select("bin", (lo_c + F.col("bin") * width).alias("bin_lo"),
+                (lo_c + (F.col("bin") + 1) * width).alias("bin_hi"), "orders", "avg_lines")
+        .orderBy("bin")
+    )

@@ -352,3 +352,40 @@ FROM (
   GROUP BY region, salesperson
 ) s
 """)
+
+
+def region_category_mix(clean: DataFrame) -> DataFrame:
+    """Revenue per (region, category) and its share of the region's revenue."""
+    per = (
+        _non_null(clean, "region", "product_category")
+        .groupBy("region", "product_category")
+        .agg(F.coalesce(F.sum(cents(F.col("revenue"))), F.lit(0)).alias("cents"),
+             units_sum(F.col("quantity")).alias("total_quantity"))
+    )
+    region_total = F.sum("cents").over(Window.partitionBy("region"))
+    return per.select(
+        "region", "product_category", (F.col("cents") / F.lit(100.0)).alias("total_revenue"),
+        "total_quantity",
+        F.try_divide(F.col("cents").cast("double"), region_total.cast("double")).alias(
+            "region_share"),
+    )
+
+
+def order_values(clean: DataFrame) -> DataFrame:
+    """Revenue per distinct order id (all its lines, nulls as 0)."""
+    return (
+        _non_null(clean, "order_id")
+        .groupBy("order_id")
+        .agg(money_sum(F.col("revenue")).alias("order_value"),
+             F.count(F.lit(1)).alias("lines"))
+    )
+
+
+REGION_CATEGORY_MIX_SQL = with_orders_clean(f"""
+SELECT region, product_category, total_revenue, total_quantity,
+       total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY region), 0) AS region_share
+FROM (SELECT region, product_category, {_money('revenue')} AS total_revenue,
+             coalesce(sum(quantity), 0)::BIGINT AS total_quantity
+      FROM orders_clean WHERE region IS NOT NULL AND product_category IS NOT NULL
+      GROUP BY region, product_category) r
+""")

@@ -407,3 +407,17 @@ def incremental_monthly_merge(spark: SparkSession, root: str, out: str | None =
     """Maintain ``monthly_revenue`` by merging each load-time batch; return the final table."""
     return _incremental(spark, root, ["monthly_revenue"], False, out, runs).table(
         "monthly_revenue")
+
+
+# --- further reports ----------------------------------------------------------
+
+def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.customer_repeat_rate(_clean(spark, root))
+
+
+def region_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.region_category_mix(_clean(spark, root))
+
+
+def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return distributions.order_value_distribution(reports.order_values(_clean(spark, root)))

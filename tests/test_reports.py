@@ -110,3 +110,20 @@ def test_null_customer_keeps_row_in_df_cohort(spark, clean):
 def test_top_n_positions(clean):
     top = topn.top_categories(reports.category_performance(clean), 2).collect()
     assert [(r["position"], r["product_category"]) for r in top] == [(1, "B"), (2, "A")]
+
+
+def test_order_value_distribution_counts_every_order(spark, clean):
+    from ordermart.operators import distributions
+
+    orders = reports.order_values(clean)
+    bins = distributions.order_value_distribution(orders, 4).collect()
+    assert sum(b.orders for b in bins) == orders.count() == 6
+    assert bins[-1].bin == 3
+
+
+def test_repeat_rate(spark, clean):
+    got = {r.cohort_month: r for r in cohorts.customer_repeat_rate(clean).collect()}
+    # C1 first bought 2023-11-05 and again 2023-12-02 (27 days); C2 on 2023-11-20, then 2024-02-01.
+    assert (got["2023-11"].customers, got["2023-11"].repeat_30d, got["2023-11"].repeat_90d) == (
+        2, 1, 2)
+    assert got["2024-02"].repeat_90d == 0
