@@ -28,15 +28,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ordermart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df):
+    """``df`` spread over all cores when it has fewer partitions than cores.
+
+    A small input stored as a single split would otherwise run every later
+    step in one task; a large input already has enough splits and is left
+    alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def stage(df, spark: SparkSession, name: str):
     """Write ``df`` as Parquet under the shared root and read it back.
 
     This cuts the lineage of an expensive intermediate that several outputs
     share: each output then scans only the columns it needs, and a lost
-    executor costs a re-read, not a recomputation.
+    executor costs a re-read, not a recomputation. The staged copy has at
+    least one file per core, so the outputs read it in parallel.
     """
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    spread(df).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path), path
 
 
