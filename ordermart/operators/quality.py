@@ -79,3 +79,74 @@ SELECT strftime(date, '%Y-%m') AS year_month, count(*) AS total_lines,
            + DATE '1970-01-01'))::BIGINT AS max_delay_days
 FROM order_lines WHERE date IS NOT NULL GROUP BY 1
 """
+
+
+def _norm(col: F.Column) -> F.Column:
+    """Text as matched against the lookups: trimmed and case-folded."""
+    return F.lower(F.trim(col))
+
+
+def seller_region_mismatch(lines: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per region and order month: lines, and lines whose seller is not staff of that region.
+
+    Names are matched after trimming and ignoring case, since loaded text is
+    not normalised; the region reported is the trimmed one. The staff lookup
+    is joined after its size is checked.
+    """
+    from ordermart.operators.lookup import join_small
+
+    pairs = staff.select(_norm(F.col("region")).alias("r"), _norm(F.col("salesperson")).alias("s"),
+                         F.lit(True).alias("listed")).distinct()
+    keyed = lines.where(F.col("region").isNotNull() & F.col("salesperson").isNotNull()
+                        & F.col("date").isNotNull()).select(
+        F.trim("region").alias("region"), month_key(F.col("date")).alias("year_month"),
+        _norm(F.col("region")).alias("r"), _norm(F.col("salesperson")).alias("s"))
+    tagged = join_small(keyed, pairs, ["r", "s"], "left")
+    return tagged.groupBy("region", "year_month").agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count_if(F.col("listed").isNull()).alias("mismatched_lines"))
+
+
+def catalog_price_outliers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalogue product and order month: priced lines, and those below or above its range.
+
+    Lines are matched to the catalogue by category and name after trimming
+    and ignoring case; lines naming no catalogue product are counted under a
+    null product key.
+    """
+    from ordermart.operators.lookup import join_small
+
+    cat = catalog.select("product_key", _norm(F.col("product_category")).alias("c"),
+                         _norm(F.col("product_name")).alias("p"), "price_low", "price_high")
+    priced = lines.where(F.col("unit_price").isNotNull() & F.col("date").isNotNull()).select(
+        _norm(F.col("product_category")).alias("c"), _norm(F.col("product_name")).alias("p"),
+        month_key(F.col("date")).alias("year_month"), "unit_price")
+    tagged = join_small(priced, cat, ["c", "p"], "left")
+    return tagged.groupBy("product_key", "year_month").agg(
+        F.count(F.lit(1)).alias("priced_lines"),
+        F.count_if(F.col("unit_price") < F.col("price_low")).alias("below_range"),
+        F.count_if(F.col("unit_price") > F.col("price_high")).alias("above_range"))
+
+
+SELLER_REGION_MISMATCH_SQL = """
+SELECT trim(o.region) AS region, strftime(o.date, '%Y-%m') AS year_month,
+       count(*) AS total_lines, count(*) FILTER (WHERE s.r IS NULL) AS mismatched_lines
+FROM order_lines o
+LEFT JOIN (SELECT DISTINCT lower(trim(region)) AS r, lower(trim(salesperson)) AS s
+           FROM sales_staff) s
+  ON lower(trim(o.region)) = s.r AND lower(trim(o.salesperson)) = s.s
+WHERE o.region IS NOT NULL AND o.salesperson IS NOT NULL AND o.date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CATALOG_PRICE_OUTLIERS_SQL = """
+SELECT c.product_key, strftime(o.date, '%Y-%m') AS year_month, count(*) AS priced_lines,
+       count(*) FILTER (WHERE o.unit_price < c.price_low) AS below_range,
+       count(*) FILTER (WHERE o.unit_price > c.price_high) AS above_range
+FROM order_lines o
+LEFT JOIN product_catalog c
+  ON lower(trim(o.product_category)) = lower(trim(c.product_category))
+ AND lower(trim(o.product_name)) = lower(trim(c.product_name))
+WHERE o.unit_price IS NOT NULL AND o.date IS NOT NULL
+GROUP BY 1, 2
+"""

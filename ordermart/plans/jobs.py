@@ -421,3 +421,13 @@ def region_category_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
     return distributions.order_value_distribution(reports.order_values(_clean(spark, root)))
+
+
+def seller_region_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.seller_region_mismatch(read_order_lines(spark, root),
+                                          read_source(spark, root, "sales_staff"))
+
+
+def catalog_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.catalog_price_outliers(read_order_lines(spark, root),
+                                          read_source(spark, root, "product_catalog"))

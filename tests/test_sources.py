@@ -106,3 +106,30 @@ def test_late_arrivals(spark, scale):
     out = quality.late_arrivals_by_month(lines).collect()
     assert sum(r.total_lines for r in out) == lines.where(F.col("date").isNotNull()).count()
     assert all(0 <= r.late_lines <= r.total_lines for r in out)
+
+
+def test_seller_region_and_price_checks(spark):
+    staff = spark.createDataFrame([(1, "Ann Lee", "East", None), (2, "Bo Ray", "West", None)],
+                                  "staff_key long, salesperson string, region string, "
+                                  "hired_on date")
+    catalog = spark.createDataFrame(
+        [(10, "Toys", "Kite", 5.0, 9.0, 0.5, None)],
+        "product_key long, product_category string, product_name string, price_low double, "
+        "price_high double, category_weight double, listed_on date")
+    lines = nine_rows(spark).select(
+        "date", F.lit(" east ").alias("region"),
+        F.when(F.col("line_id") <= 2, F.lit("ann lee ")).otherwise(F.lit("Bo Ray"))
+        .alias("salesperson"),
+        F.lit("toys").alias("product_category"),
+        F.when(F.col("line_id") == 3, F.lit("Ball")).otherwise(F.lit("KITE"))
+        .alias("product_name"),
+        F.when(F.col("line_id") == 1, F.lit(4.0)).when(F.col("line_id") == 2, F.lit(12.0))
+        .otherwise(F.lit(6.0)).alias("unit_price"))
+    seller = quality.seller_region_mismatch(lines, staff).collect()
+    assert {r.region for r in seller} == {"east"}
+    assert sum(r.total_lines for r in seller) == 8  # one line has no date
+    assert sum(r.mismatched_lines for r in seller) == 6  # Bo Ray works in West
+    price = quality.catalog_price_outliers(lines, catalog).collect()
+    matched = [r for r in price if r.product_key == 10]
+    assert sum(r.below_range for r in matched) == 1 and sum(r.above_range for r in matched) == 1
+    assert sum(r.priced_lines for r in price if r.product_key is None) == 1
