@@ -4,7 +4,7 @@ Lines are taken in runs by load time: a run with cutoff ``c`` takes the
 lines with ``ingested_at`` after the last committed cutoff and at or before
 ``c``. Everything a run writes goes to folders named after the run:
 
-``loaded/run=N``   the lines taken by run N
+``loaded/run=N``   the lines taken by run N, by order month (``order_month=yyyy-MM``)
 ``hist/run=N``     price and name histograms of all lines taken so far
 ``tables/run=N``   every maintained table as of run N
 ``commits/run=N``  the run's cutoff, written last
@@ -32,11 +32,18 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from ordermart.functions.months import month_key
 from ordermart.operators import cleaning, cohorts, reports
 from ordermart.operators.lookup import join_small
-from ordermart.schema import ORDER_LINE_COLUMNS, REPORT_TABLES
+from ordermart.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, REPORT_TABLES
 from ordermart.sources.store import path_exists
 
+# Taken lines as stored: partitioned by run, then by order month.
+_LOADED_SCHEMA = T.StructType(ORDER_LINE_SCHEMA.fields + [
+    T.StructField("run", T.IntegerType()), T.StructField("order_month", T.StringType())])
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -111,6 +118,11 @@ class IncrementalReports:
 
     # --- one run ----------------------------------------------------------
 
+    def _loaded(self, upto: int) -> DataFrame:
+        """Lines taken by runs 1..``upto``, with their ``run`` and ``order_month``."""
+        return (self.spark.read.schema(_LOADED_SCHEMA).parquet(f"{self.root}/loaded")
+                .where(F.col("run") <= upto))
+
     def run(self, source: DataFrame, cutoff_micros: int, stop_after: int | None = None) -> int:
         """Take the lines loaded up to ``cutoff_micros`` and update every table.
 
@@ -126,10 +138,11 @@ class IncrementalReports:
         new = source.where(loaded_at <= F.lit(cutoff_micros))
         if last_cut is not None:
             new = new.where(loaded_at > F.lit(last_cut))
-        new.select(*ORDER_LINE_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.root}/loaded/run={run}")
+        (new.select(*ORDER_LINE_COLUMNS, month_key(F.col("date")).alias("order_month"))
+         .write.mode("overwrite").partitionBy("order_month")
+         .parquet(f"{self.root}/loaded/run={run}"))
 
-        batch = self.spark.read.parquet(f"{self.root}/loaded/run={run}")
+        batch = self._loaded(run).where(F.col("run") == run).select(*ORDER_LINE_COLUMNS)
         hist_new = cleaning.value_histograms(batch)
         if last_run:
             hist_new = cleaning.merge_histograms(
@@ -140,11 +153,9 @@ class IncrementalReports:
         old_stats = (cleaning.statistics_from_histograms(
             self.spark.read.parquet(f"{self.root}/hist/run={last_run}")) if last_run else None)
 
-        everything = (self.spark.read.parquet(f"{self.root}/loaded")
-                      .where(F.col("run") <= run).select(*ORDER_LINE_COLUMNS))
+        everything = self._loaded(run).select(*ORDER_LINE_COLUMNS)
         clean = cleaning.apply_cleaning(everything, stats)
-        earlier = (self.spark.read.parquet(f"{self.root}/loaded").where(F.col("run") < run)
-                   .select(*ORDER_LINE_COLUMNS))
+        earlier = self._loaded(run - 1).select(*ORDER_LINE_COLUMNS)
         moved = self._refilled(earlier, old_stats, stats) if last_run else None
         batch_clean = cleaning.apply_cleaning(batch, stats)
 
@@ -153,7 +164,7 @@ class IncrementalReports:
         full = self._full_tables(clean) if set(self.tables) - set(KEYED_TABLES) else {}
         for name in self.tables:
             if name in KEYED_TABLES and last_run:
-                df = self._merge(name, last_run, clean, batch_clean, moved)
+                df = self._merge(name, last_run, clean, batch_clean, moved, run, stats)
             elif name in KEYED_TABLES:
                 spec = KEYED_TABLES[name]
                 df = spec.finish(spec.per_key(clean))
@@ -179,7 +190,7 @@ class IncrementalReports:
         return before.unionByName(after)
 
     def _merge(self, name: str, last_run: int, clean: DataFrame, batch_clean: DataFrame,
-               moved: DataFrame | None) -> DataFrame:
+               moved: DataFrame | None, run: int, stats: cleaning.CleaningStats) -> DataFrame:
         spec = KEYED_TABLES[name]
         touched = batch_clean.select(*spec.keys)
         if moved is not None:
@@ -189,7 +200,13 @@ class IncrementalReports:
         previous = self.spark.read.parquet(f"{self.root}/tables/run={last_run}/{name}")
         previous = previous.drop(*_DERIVED.get(name, []))
         kept = join_small(previous, touched, spec.keys, "left_anti")
-        fresh = spec.per_key(join_small(clean, touched, spec.keys, "left_semi"))
+        if spec.keys == ["year_month"]:
+            # Months are few: read only the touched months' partitions of the taken lines.
+            months = [r[0] for r in touched.collect()]
+            rows = self._loaded(run).where(F.col("order_month").isin(months))
+            fresh = spec.per_key(cleaning.apply_cleaning(rows.select(*ORDER_LINE_COLUMNS), stats))
+        else:
+            fresh = spec.per_key(join_small(clean, touched, spec.keys, "left_semi"))
         return spec.finish(kept.unionByName(fresh.select(*previous.columns)))
 
     def _full_tables(self, clean: DataFrame) -> dict[str, DataFrame]:
