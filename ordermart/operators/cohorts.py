@@ -225,7 +225,8 @@ LEFT JOIN activity a ON a.cohort_month = s.cohort_month AND a.activity_month = m
 COHORT_AGE_SQL = f"""
 WITH u AS ({RETENTION_UNPIVOT_SQL})
 SELECT *,
-  ((CAST(substr(activity_month, 1, 4) AS BIGINT) * 12 + CAST(substr(activity_month, 6, 2) AS BIGINT))
+  ((CAST(substr(activity_month, 1, 4) AS BIGINT) * 12
+    + CAST(substr(activity_month, 6, 2) AS BIGINT))
    - (CAST(substr(cohort_month, 1, 4) AS BIGINT) * 12 + CAST(substr(cohort_month, 6, 2) AS BIGINT)))
    AS cohort_age,
   (dense_rank() OVER (ORDER BY activity_month) - dense_rank() OVER (ORDER BY cohort_month))::BIGINT

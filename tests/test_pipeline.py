@@ -51,9 +51,10 @@ def test_dashboard_from_stored_tables(spark, scratch_dir):
 def test_etl_refuses_output_inside_input(spark):
     root = data_dir("sf0.001")
     lines = read_source(spark, root, "feed_lines")
-    store = TableStore(spark, os.path.join(root, "feed_lines.parquet", "out"))
+    source = os.path.join(root, "feed_lines.parquet")
+    store = TableStore(spark, os.path.join(source, "out"))
     with pytest.raises(ValueError, match="overlaps"):
-        pipeline.run_etl(spark, lines, store, input_paths=[os.path.join(root, "feed_lines.parquet")])
+        pipeline.run_etl(spark, lines, store, input_paths=[source])
 
 
 def test_delivered_files_read_like_feed_lines(spark, scratch_dir):
