@@ -72,36 +72,41 @@ def merge_histograms(*hists: DataFrame) -> DataFrame:
 def statistics_from_histograms(hist: DataFrame) -> CleaningStats:
     """Exact category medians, category modes and the global price fallback.
 
-    One job computes both the per-category rows and the fallback (the shared
-    histogram exchange is reused within the query); the per-category rows are
-    then kept as a small local table for broadcast. Beyond the size bound the
-    per-category table stays distributed and the fallback is its own job.
+    One aggregation per category yields its median (``percentile`` weighted
+    by the counts), its mode (the name with the highest count, ties to the
+    smallest) and how many of its rows lack a price. The fallback is the
+    weighted median of every known price plus, per category, its median
+    counted once for each row it fills. Both results come back in one job;
+    the per-category rows are then kept as a small local table for
+    broadcast. Beyond the size bound that table stays distributed and the
+    fallback is its own job.
     """
-    prices = hist.where(F.col("gid") == 1).select(CATEGORY, "unit_price", "n")
-    names = hist.where(F.col("gid") == 2).select(CATEGORY, "product_name", "n")
-    medians = (
-        prices.where(F.col(CATEGORY).isNotNull() & F.col("unit_price").isNotNull())
+    is_price = (F.col("gid") == 1) & F.col("unit_price").isNotNull()
+    is_name = (F.col("gid") == 2) & F.col("product_name").isNotNull()
+    by_category = (
+        hist.where(F.col(CATEGORY).isNotNull())
         .groupBy(CATEGORY)
-        .agg(F.percentile("unit_price", 0.5, F.col("n")).alias("category_median"))
-    )
-    by_count = Window.partitionBy(CATEGORY).orderBy(F.desc("n"), F.asc("product_name"))
-    modes = (
-        names.where(F.col(CATEGORY).isNotNull() & F.col("product_name").isNotNull())
-        .withColumn("pos", F.row_number().over(by_count))
-        .where(F.col("pos") == 1)
-        .select(CATEGORY, F.col("product_name").alias("category_mode"))
+        .agg(
+            F.percentile(F.when(is_price, F.col("unit_price")), 0.5, F.col("n"))
+            .alias("category_median"),
+            F.min_by(F.when(is_name, F.col("product_name")),
+                     F.when(is_name, F.struct(-F.col("n"), F.col("product_name"))))
+            .alias("category_mode"),
+            F.coalesce(F.sum(F.when((F.col("gid") == 1) & F.col("unit_price").isNull(),
+                                    F.col("n"))), F.lit(0)).alias("missing_prices"),
+        )
     )
-    by_category = medians.join(modes, CATEGORY, "full")
 
     def fallback_of(groups: DataFrame) -> DataFrame:
-        filled = (
-            prices.join(groups.select(CATEGORY, "category_median"), CATEGORY, "left")
-            .select(F.coalesce("unit_price", "category_median").alias("price"), "n")
-            .where(F.col("price").isNotNull())
-        )
-        return filled.agg(F.percentile("price", 0.5, F.col("n")).alias("fallback"))
-
-    both = by_category.select("*", F.lit(None).cast("double").alias("fallback")).unionByName(
+        known = hist.where(is_price).select(F.col("unit_price").alias("price"), "n")
+        filled = groups.where(F.col("category_median").isNotNull()
+                              & (F.col("missing_prices") > 0)).select(
+            F.col("category_median").alias("price"), F.col("missing_prices").alias("n"))
+        return known.unionByName(filled).agg(
+            F.percentile("price", 0.5, F.col("n")).alias("fallback"))
+
+    groups_only = by_category.select(CATEGORY, "category_median", "category_mode")
+    both = groups_only.select("*", F.lit(None).cast("double").alias("fallback")).unionByName(
         fallback_of(by_category).select(
             F.lit(None).cast("string").alias(CATEGORY),
             F.lit(None).cast("double").alias("category_median"),
@@ -110,12 +115,13 @@ def statistics_from_histograms(hist: DataFrame) -> CleaningStats:
     rows = bounded_rows(both, MAX_BROADCAST_ROWS + 1)
     if rows is not None:
         spark = hist.sparkSession
-        groups = [r for r in rows if r[CATEGORY] is not None]
+        groups = [tuple(r)[:3] for r in rows if r[CATEGORY] is not None]
         fallback = next((r["fallback"] for r in rows if r["fallback"] is not None), None)
-        local = spark.createDataFrame([tuple(r)[:3] for r in groups], by_category.schema)
+        local = spark.createDataFrame(groups, groups_only.schema)
         return CleaningStats(F.broadcast(local), fallback)
-    groups = small_side(by_category)
-    return CleaningStats(groups, fallback_of(groups).first()[0])
+    kept = small_side(by_category)
+    return CleaningStats(kept.select(CATEGORY, "category_median", "category_mode"),
+                         fallback_of(kept).first()[0])
 
 
 def cleaning_statistics(lines: DataFrame) -> CleaningStats:
