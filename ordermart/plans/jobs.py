@@ -29,127 +29,156 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 # --- cleaning steps ---------------------------------------------------------
 
 def orders_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned order lines: fills, rounding, month keys, rows without id or date dropped."""
     return _clean(spark, root)
 
 
 def impute_category_median_price(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a missing unit price with the exact median price of its category (unrounded)."""
     return cleaning.impute_category_median_price(read_order_lines(spark, root))
 
 
 def impute_global_median_price(spark: SparkSession, root: str) -> DataFrame:
+    """Category fill, then the whole column's median (after that fill) for prices still missing."""
     return cleaning.impute_global_median_price(read_order_lines(spark, root))
 
 
 def impute_category_mode_name(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a missing product name with its category's most frequent name."""
     return cleaning.impute_category_mode_name(read_order_lines(spark, root))
 
 
 def derive_missing_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Fill missing revenue with quantity times unit price; stored revenue is never changed."""
     return cleaning.derive_missing_revenue(read_order_lines(spark, root))
 
 
 def drop_missing_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the rows that have both an order id and an order date."""
     return cleaning.drop_missing_keys(read_order_lines(spark, root))
 
 
 def zero_fill_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Null becomes 0 in every numeric column; text, dates and timestamps keep nulls."""
     return cleaning.zero_fill_numeric(_clean(spark, root))
 
 
 # --- load checks ------------------------------------------------------------
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per column: its name and how many rows hold null there."""
     return quality.null_profile(read_order_lines(spark, root))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per named table with its row count (each count is its own aggregate)."""
     return quality.table_row_counts({name: read_source(spark, root, name)
                                      for name in SOURCE_TABLES})
 
 
 def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: lines, lines loaded after the month closed, and the longest delay."""
     return quality.late_arrivals_by_month(read_order_lines(spark, root))
 
 
 # --- reports ----------------------------------------------------------------
 
 def clv(spark: SparkSession, root: str) -> DataFrame:
+    """Historical lifetime value per customer."""
     return reports.clv(_clean(spark, root))
 
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue, distinct orders and mean unit price per (product, category)."""
     return reports.product_performance(_clean(spark, root))
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue, distinct orders and distinct product names per category."""
     return reports.category_performance(_clean(spark, root))
 
 
 def regional_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, mean line revenue, customers and units per region."""
     return reports.regional_breakdown(_clean(spark, root))
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue, orders and customers with month-over-month growth, in month order."""
     return reports.monthly_revenue(_clean(spark, root))
 
 
 def salesperson_perf(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard by display name, ranked 1..n by revenue (ties by name)."""
     return reports.salesperson_perf(_clean(spark, root))
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline totals over cleaned rows as stored (numeric nulls already 0)."""
     return reports.kpi_summary(cleaning.zero_fill_numeric(_clean(spark, root)))
 
 
 def regional_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per (region, month); absent pairs are not filled."""
     return reports.regional_monthly_revenue(_clean(spark, root))
 
 
 def regional_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month growth within each region."""
     return reports.regional_monthly_growth(_clean(spark, root))
 
 
 def region_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's share of the total revenue of all regions."""
     return reports.region_revenue_share(reports.regional_breakdown(_clean(spark, root)))
 
 
 def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and distinct orders per (product, category, month)."""
     return reports.product_monthly_revenue(_clean(spark, root))
 
 
 def category_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of its month's revenue (over non-null categories)."""
     return reports.category_monthly_share(_clean(spark, root))
 
 
 def salesperson_rank_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard within each region; a seller in two regions appears in both."""
     return reports.salesperson_rank_by_region(_clean(spark, root))
 
 
 # --- top-N ------------------------------------------------------------------
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` categories with the most revenue (ties by name)."""
     return topn.top_categories(reports.category_performance(_clean(spark, root)))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` products with the most revenue (ties by name, then category)."""
     return topn.top_products(reports.product_performance(_clean(spark, root)))
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` customers with the highest lifetime value (ties by id)."""
     return topn.top_customers(reports.clv(_clean(spark, root)))
 
 
 def top_products_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` best-selling products within each region."""
     return topn.top_products_by_region(_clean(spark, root))
 
 
 # --- cohorts ----------------------------------------------------------------
 
 def first_purchase_month(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer: the smallest ``year_month`` of their rows."""
     return cohorts.first_purchase_month(_clean(spark, root))
 
 
 def df_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned line with its customer's cohort month and its own activity month."""
     return cohorts.df_cohort(_clean(spark, root))
 
 
@@ -160,21 +189,25 @@ def _cohort_base(spark: SparkSession, root: str):
 
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per cohort month."""
     return cohorts.cohort_sizes(cohorts.first_purchase_month(_clean(spark, root)))
 
 
 def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers per (cohort, activity month), from ``customer_months``."""
     _, _, months = _cohort_base(spark, root)
     return cohorts.cohort_activity(months)
 
 
 def retention_rates_long(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers over cohort size, to four places, per (cohort, month)."""
     _, first, months = _cohort_base(spark, root)
     return cohorts.retention_rates_long(cohorts.cohort_activity(months),
                                         cohorts.cohort_sizes(first))
 
 
 def retention(spark: SparkSession, root: str) -> DataFrame:
+    """Wide matrix: per cohort, active customers in each observed month, then the size."""
     _, first, months = _cohort_base(spark, root)
     return cohorts.retention(cohorts.cohort_activity(months), cohorts.cohort_sizes(first),
                              cohorts.observed_months(months))
@@ -189,37 +222,45 @@ def _rates_wide(spark: SparkSession, root: str):
 
 
 def retention_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Wide retention-rate matrix: one column per observed month, zero-filled."""
     wide, _, _ = _rates_wide(spark, root)
     return wide
 
 
 def retention_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    """Every cohort against every observed month, long form, zero cells included."""
     return cohorts.retention_unpivot(*_rates_wide(spark, root))
 
 
 def cohort_age(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar months since the cohort began, and the position-count variant."""
     return cohorts.cohort_age(retention_unpivot(spark, root))
 
 
 def retention_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """One rate per cohort and calendar age of 0 or more."""
     return cohorts.retention_heatmap(cohort_age(spark, root))
 
 
 def month_index(spark: SparkSession, root: str) -> DataFrame:
+    """0-based position of each month that has rows, in calendar order."""
     return cohorts.month_index(_clean(spark, root))
 
 
 def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and active customers per (cohort, month), and revenue per cohort member."""
     _, first, months = _cohort_base(spark, root)
     return cohorts.cohort_revenue(months, cohorts.cohort_sizes(first))
 
 
 def clv_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime value summarised per acquisition cohort."""
     clean = _clean(spark, root)
     return cohorts.clv_by_cohort(reports.clv(clean), cohorts.first_purchase_month(clean))
 
 
 def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue, customers and orders split into new and returning customers."""
     clean = _clean(spark, root)
     return cohorts.new_vs_returning_revenue(clean, cohorts.first_purchase_month(clean))
 
@@ -227,18 +268,22 @@ def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
 # --- distributions and labels -----------------------------------------------
 
 def clv_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per equal-width bin of lifetime value; empty bins are absent."""
     return distributions.clv_histogram(reports.clv(_clean(spark, root)))
 
 
 def clv_tenure_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per (tenure bin, value bin), per bin of each axis, and in total."""
     return distributions.clv_tenure_grid(reports.clv(_clean(spark, root)))
 
 
 def kpi_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The four headline figures as text."""
     return labels.kpi_labels(kpi_summary(spark, root))
 
 
 def leaderboard_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The salesperson leaderboard as shown: rank first, money as text."""
     stored = cleaning.zero_fill_numeric(reports.salesperson_perf(_clean(spark, root)))
     return labels.leaderboard_labels(stored)
 
@@ -246,28 +291,34 @@ def leaderboard_labels(spark: SparkSession, root: str) -> DataFrame:
 # --- forecasts --------------------------------------------------------------
 
 def forecast_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Linear-trend forecast for the next ``n_periods`` months of each group."""
     return forecast.forecast_linear(reports.monthly_revenue(_clean(spark, root)))
 
 
 def forecast_smoothed(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential-smoothing forecast for the next ``n_periods`` months of each group."""
     return forecast.forecast_smoothed(reports.monthly_revenue(_clean(spark, root)))
 
 
 def history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly history (kind ``history``) followed by a forecast (kind ``forecast``)."""
     return forecast.history_with_forecast(reports.monthly_revenue(_clean(spark, root)))
 
 
 def forecast_linear_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Linear-trend forecast for the next ``n_periods`` months of each group."""
     series = reports.regional_monthly_revenue(_clean(spark, root))
     return forecast.forecast_linear(series, by=["region"])
 
 
 def forecast_smoothed_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential-smoothing forecast for the next ``n_periods`` months of each group."""
     series = reports.regional_monthly_revenue(_clean(spark, root))
     return forecast.forecast_smoothed(series, by=["region"])
 
 
 def forecast_linear_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Linear-trend forecast for the next ``n_periods`` months of each group."""
     series = forecast.category_monthly_revenue(_clean(spark, root))
     return forecast.forecast_linear(series, by=["product_category"])
 
@@ -275,14 +326,17 @@ def forecast_linear_by_category(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate aggregates -------------------------------------------------
 
 def approx_median_price_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """An approximate median unit price per category, always one of its prices."""
     return approx.approx_median_price_by_category(read_order_lines(spark, root))
 
 
 def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per month."""
     return approx.approx_monthly_customers(_clean(spark, root))
 
 
 def approx_product_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers and orders per (product, category)."""
     return approx.approx_product_customers(_clean(spark, root))
 
 
@@ -297,24 +351,28 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def csv_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Typed sales rows from the delivered CSV lines in ``feed_lines``; bad lines left out."""
     from ordermart.sources import feed
 
     return feed.csv_extract(read_source(spark, root, "feed_lines"))
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered CSV lines that cannot be read as sales rows, with the reason."""
     from ordermart.sources import feed
 
     return feed.feed_quarantine(read_source(spark, root, "feed_lines"))
 
 
 def csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write order lines as headered CSV (under ``out``) and return the rows read back."""
     from ordermart.sources.csv_files import csv_export as export
 
     return export(spark, read_order_lines(spark, root), _out(spark, out, "csv-export"))
 
 
 def stored_monthly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store monthly revenue (numeric nulls as 0) by name and read it back."""
     from ordermart.sources.store import TableStore
 
     store = TableStore(spark, _out(spark, out, "store"))
@@ -323,10 +381,12 @@ def stored_monthly_revenue(spark: SparkSession, root: str, out: str | None = Non
 
 
 def growth_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue with growth as signed percent text."""
     return labels.growth_labels(stored_monthly_revenue(spark, root))
 
 
 def build_report_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean once, write the ten reporting tables under ``out``; return row counts."""
     from ordermart.plans.pipeline import build_report_tables as build
     from ordermart.sources.store import TableStore
 
@@ -335,6 +395,7 @@ def build_report_tables(spark: SparkSession, root: str, out: str | None = None)
 
 
 def run_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse, quarantine and clean delivered CSV lines, then write the ten tables."""
     from ordermart.plans.pipeline import run_etl as etl
     from ordermart.sources.store import TableStore
     from ordermart.sources.tables import table_path
@@ -345,6 +406,7 @@ def run_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame
 
 
 def dashboard_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the report tables, then write the fifteen dashboard datasets from them."""
     from ordermart.plans.dashboard import write_dashboard_datasets
     from ordermart.plans.pipeline import build_report_tables as build
     from ordermart.sources.store import TableStore
@@ -370,6 +432,7 @@ def generate_sales(spark: SparkSession, root: str, n: int | None = None, seed: i
 
 
 def inject_nulls(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A copy of the order lines with revenue, price and name blanked at fixed rates."""
     from ordermart.sources.generator import inject_nulls as damage
 
     return damage(read_order_lines(spark, root), seed)
@@ -412,22 +475,27 @@ def incremental_monthly_merge(spark: SparkSession, root: str, out: str | None =
 # --- further reports ----------------------------------------------------------
 
 def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: customers, and the share who bought again within each window of days."""
     return cohorts.customer_repeat_rate(_clean(spark, root))
 
 
 def region_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per (region, category) and its share of the region's revenue."""
     return reports.region_category_mix(_clean(spark, root))
 
 
 def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per equal-width bin of order value (revenue summed over an order's lines)."""
     return distributions.order_value_distribution(reports.order_values(_clean(spark, root)))
 
 
 def seller_region_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and order month: lines, and lines whose seller is not staff of that region."""
     return quality.seller_region_mismatch(read_order_lines(spark, root),
                                           read_source(spark, root, "sales_staff"))
 
 
 def catalog_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue product and order month: priced lines, and those below or above its range."""
     return quality.catalog_price_outliers(read_order_lines(spark, root),
                                           read_source(spark, root, "product_catalog"))
