@@ -389,3 +389,8 @@ FROM (SELECT region, product_category, {_money('revenue')} AS total_revenue,
       FROM orders_clean WHERE region IS NOT NULL AND product_category IS NOT NULL
       GROUP BY region, product_category) r
 """)
+
+
+def revenue_trend(monthly: DataFrame) -> DataFrame:
+    """The ``year_month, total_revenue`` series of a monthly table, in month order."""
+    return monthly.select("year_month", "total_revenue").orderBy("year_month")
