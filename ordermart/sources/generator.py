@@ -125,17 +125,35 @@ def generate_sales(spark: SparkSession, n: int, seed: int, catalog: DataFrame,
     )
 
 
+# Copies of one row are regenerated in chunks of at most this many rows per task.
+COPY_CHUNK = 10_000
+
+
 def inject_nulls(lines: DataFrame, seed: int, rates: dict[str, float] | None = None) -> DataFrame:
     """A copy of ``lines`` with values blanked independently at the given rates.
 
-    A row's draws are fixed by a hash of all its values, so the result does
-    not depend on partitioning; exact copies of a row, being indistinguishable,
-    share their draws.
+    Exact copies of a row cannot be told apart, so each row's draws are
+    keyed by its values and its occurrence number among its copies: copies
+    are first counted (combined map-side, so even a row repeated across a
+    third of the table costs one row per task), then regenerated in chunks
+    of at most ``COPY_CHUNK`` rows spread over the cluster. Every row gets
+    its own draws and the result is the same for any partitioning.
     """
     rates = rates or NULL_RATES
-    identity = [F.col(c) for c in lines.columns]
+    cols = lines.columns
+    counted = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    last_chunk = F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("long")
+    chunks = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))
+                            .alias("_chunk"))
+    size = F.least(F.lit(COPY_CHUNK).cast("long"),
+                   F.col("_copies") - F.col("_chunk") * F.lit(COPY_CHUNK))
+    spread_out = chunks.withColumn("_size", size).repartition(
+        F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    start = F.col("_chunk") * F.lit(COPY_CHUNK)
+    copies = spread_out.select(
+        *cols, F.explode(F.sequence(start, start + F.col("_size") - 1)).alias("_copy"))
+    identity = [F.col(c) for c in cols] + [F.col("_copy")]
     keep = {name: uniform(seed, f"blank_{name}", *identity) >= F.lit(float(rate))
             for name, rate in rates.items()}
-    # One projection, so every draw hashes the row as it came in.
-    return lines.select(*[F.when(keep[c], F.col(c)).alias(c) if c in keep else F.col(c)
-                          for c in lines.columns])
+    return copies.select(*[F.when(keep[c], F.col(c)).alias(c) if c in keep else F.col(c)
+                           for c in cols])

@@ -133,3 +133,15 @@ def test_seller_region_and_price_checks(spark):
     matched = [r for r in price if r.product_key == 10]
     assert sum(r.below_range for r in matched) == 1 and sum(r.above_range for r in matched) == 1
     assert sum(r.priced_lines for r in price if r.product_key is None) == 1
+
+
+def test_inject_nulls_draws_each_copy(spark):
+    # One made-up row repeated 30,000 times: copies must be blanked independently.
+    row = nine_rows(spark).where(F.col("line_id") == 1)
+    copies = row.select("*", F.explode(F.sequence(F.lit(1), F.lit(30_000))).alias("k")).drop("k")
+    out = generator.inject_nulls(copies, 11)
+    assert out.count() == 30_000
+    n = 30_000
+    for col, p in (("revenue", 0.008), ("unit_price", 0.006), ("product_name", 0.004)):
+        blanked = out.where(F.col(col).isNull()).count()
+        assert abs(blanked / n - p) <= 4 * (p * (1 - p) / n) ** 0.5, col
