@@ -214,12 +214,13 @@ FROM activity a JOIN sizes s ON a.cohort_month = s.cohort_month
 """)
 
 RETENTION_UNPIVOT_SQL = _with_cohorts("""
-SELECT s.cohort_month, s.cohort_size, m.activity_month,
-       coalesce(round_even(a.active_customers / s.cohort_size * 10000, 0) / 10000, 0.0)
+SELECT m.cohort_month, m.cohort_size, m.activity_month,
+       coalesce(round_even(a.active_customers / m.cohort_size * 10000, 0) / 10000, 0.0)
          AS retention_rate
-FROM sizes s
-JOIN (SELECT DISTINCT activity_month FROM cohort) m ON true
-LEFT JOIN activity a ON a.cohort_month = s.cohort_month AND a.activity_month = m.activity_month
+FROM (SELECT cohort_month, cohort_size,
+             unnest((SELECT list(DISTINCT activity_month) FROM cohort)) AS activity_month
+      FROM sizes) m
+LEFT JOIN activity a ON a.cohort_month = m.cohort_month AND a.activity_month = m.activity_month
 """)
 
 COHORT_AGE_SQL = f"""

@@ -121,5 +121,5 @@ FORECAST_LINEAR_SQL = with_orders_clean("").rstrip() + "," + _MONTHLY + """
 SELECT strftime(date_add(strptime(last_month || '-01', '%Y-%m-%d')::DATE, INTERVAL (h) MONTH),
                 '%Y-%m') AS year_month,
        a + b * (n - 1 + h) AS predicted_revenue
-FROM fit, range(1, 4) r(h)
+FROM (SELECT *, unnest(range(1, 4)) AS h FROM fit) f
 """
