@@ -19,7 +19,13 @@ from ordermart.operators import (
     reports,
     topn,
 )
-from ordermart.sources.tables import SOURCE_TABLES, read_order_lines, read_source
+from ordermart.plans import dashboard, pipeline
+from ordermart.plans.incremental import IncrementalReports, load_cutoffs
+from ordermart.schema import REPORT_TABLES
+from ordermart.session import scratch_path
+from ordermart.sources import csv_files, feed, generator
+from ordermart.sources.store import TableStore
+from ordermart.sources.tables import SOURCE_TABLES, read_order_lines, read_source, table_path
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -345,35 +351,31 @@ def approx_product_customers(spark: SparkSession, root: str) -> DataFrame:
 # under the cluster's shared checkpoint folder.
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    from ordermart.session import scratch_path
 
     return out or scratch_path(spark, name)
 
 
 def csv_extract(spark: SparkSession, root: str) -> DataFrame:
     """Typed sales rows from the delivered CSV lines in ``feed_lines``; bad lines left out."""
-    from ordermart.sources import feed
 
     return feed.csv_extract(read_source(spark, root, "feed_lines"))
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Delivered CSV lines that cannot be read as sales rows, with the reason."""
-    from ordermart.sources import feed
 
     return feed.feed_quarantine(read_source(spark, root, "feed_lines"))
 
 
 def csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write order lines as headered CSV (under ``out``) and return the rows read back."""
-    from ordermart.sources.csv_files import csv_export as export
 
-    return export(spark, read_order_lines(spark, root), _out(spark, out, "csv-export"))
+    path = _out(spark, out, "csv-export")
+    return csv_files.csv_export(spark, read_order_lines(spark, root), path)
 
 
 def stored_monthly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store monthly revenue (numeric nulls as 0) by name and read it back."""
-    from ordermart.sources.store import TableStore
 
     store = TableStore(spark, _out(spark, out, "store"))
     store.write("monthly_revenue", reports.monthly_revenue(_clean(spark, root)))
@@ -387,45 +389,35 @@ def growth_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def build_report_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean once, write the ten reporting tables under ``out``; return row counts."""
-    from ordermart.plans.pipeline import build_report_tables as build
-    from ordermart.sources.store import TableStore
 
     store = TableStore(spark, _out(spark, out, "reports"))
-    return build(spark, read_order_lines(spark, root), store)
+    return pipeline.build_report_tables(spark, read_order_lines(spark, root), store)
 
 
 def run_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse, quarantine and clean delivered CSV lines, then write the ten tables."""
-    from ordermart.plans.pipeline import run_etl as etl
-    from ordermart.sources.store import TableStore
-    from ordermart.sources.tables import table_path
 
     store = TableStore(spark, _out(spark, out, "etl"))
-    return etl(spark, read_source(spark, root, "feed_lines"), store,
+    return pipeline.run_etl(spark, read_source(spark, root, "feed_lines"), store,
                input_paths=[table_path(root, "feed_lines")])
 
 
 def dashboard_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the report tables, then write the fifteen dashboard datasets from them."""
-    from ordermart.plans.dashboard import write_dashboard_datasets
-    from ordermart.plans.pipeline import build_report_tables as build
-    from ordermart.sources.store import TableStore
 
     base = _out(spark, out, "dashboard")
     reports_store = TableStore(spark, f"{base}/reports")
-    build(spark, read_order_lines(spark, root), reports_store)
-    return write_dashboard_datasets(reports_store, TableStore(spark, f"{base}/dashboard"))
+    pipeline.build_report_tables(spark, read_order_lines(spark, root), reports_store)
+    return dashboard.write_dashboard_datasets(reports_store, TableStore(spark, f"{base}/dashboard"))
 
 
 def generate_sales(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
                    out: str | None = None) -> DataFrame:
     """Generate as many rows as the loaded order lines hold (or ``n``) and write them."""
-    from ordermart.sources.generator import generate_sales as generate
-
     rows = n if n is not None else read_order_lines(spark, root).count()
-    df = generate(spark, max(int(rows), 1), seed, read_source(spark, root, "product_catalog"),
-                  read_source(spark, root, "sales_staff"),
-                  read_source(spark, root, "sales_regions"))
+    df = generator.generate_sales(
+        spark, max(int(rows), 1), seed, read_source(spark, root, "product_catalog"),
+        read_source(spark, root, "sales_staff"), read_source(spark, root, "sales_regions"))
     path = _out(spark, out, "generated-sales")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -433,16 +425,14 @@ def generate_sales(spark: SparkSession, root: str, n: int | None = None, seed: i
 
 def inject_nulls(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """A copy of the order lines with revenue, price and name blanked at fixed rates."""
-    from ordermart.sources.generator import inject_nulls as damage
 
-    return damage(read_order_lines(spark, root), seed)
+    return generator.inject_nulls(read_order_lines(spark, root), seed)
 
 
 # --- incremental runs -------------------------------------------------------
 
 def _incremental(spark: SparkSession, root: str, tables: list[str], zero_fill: bool,
                  out: str | None, runs: int):
-    from ordermart.plans.incremental import IncrementalReports, load_cutoffs
 
     lines = read_order_lines(spark, root)
     inc = IncrementalReports(spark, _out(spark, out, "incremental"), tables, zero_fill)
@@ -454,7 +444,6 @@ def _incremental(spark: SparkSession, root: str, tables: list[str], zero_fill: b
 def incremental_refresh(spark: SparkSession, root: str, out: str | None = None,
                         runs: int = 4) -> DataFrame:
     """Build the ten tables in ``runs`` load-time runs; return their final row counts."""
-    from ordermart.schema import REPORT_TABLES
 
     return _incremental(spark, root, REPORT_TABLES, True, out, runs).row_counts()
 
