@@ -65,8 +65,7 @@ def dashboard_datasets(reports_store: TableStore) -> dict[str, DataFrame]:
 
 def write_dashboard_datasets(reports_store: TableStore, out: TableStore) -> DataFrame:
     """Compute and write the fifteen dashboard tables; return their row counts."""
-    for name, df in dashboard_datasets(reports_store).items():
-        out.write(name, df, zero_fill=False)
+    out.write_all(dashboard_datasets(reports_store), zero_fill=False)
     return stored_row_counts(out, DASHBOARD_TABLES)
 
 

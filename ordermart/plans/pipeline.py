@@ -53,8 +53,7 @@ def write_report_tables(spark: SparkSession, clean: DataFrame, store: TableStore
     """Stage the cleaned rows once, then derive, store and count the ten tables."""
     staged, staged_path = stage(clean, spark, "orders-clean")
     try:
-        for name, table in report_tables(staged).items():
-            store.write(name, table)
+        store.write_all(report_tables(staged))
     finally:
         remove_path(spark, staged_path)
     return stored_row_counts(store, REPORT_TABLES)

@@ -7,6 +7,8 @@ exists and fails with a clear message naming it otherwise.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.cleaning import zero_fill_numeric
@@ -45,6 +47,19 @@ class TableStore:
         out = zero_fill_numeric(df) if zero_fill else df
         out.write.mode("overwrite").parquet(self.path(name))
 
+    def write_all(self, tables: dict[str, DataFrame], zero_fill: bool = True,
+                  concurrency: int = 4) -> None:
+        """Write several independent tables, submitting up to ``concurrency`` jobs at once.
+
+        Each write is its own Spark job; submitting them together lets the
+        scheduler overlap their small stages instead of idling between jobs.
+        The first failure is raised after the other writes have finished.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            futures = [pool.submit(self.write, name, df, zero_fill) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
     def read(self, name: str) -> DataFrame:
         """Table ``name`` as stored; raises MissingTableError if it was never written."""
         if not self.exists(name):
