@@ -10,6 +10,7 @@ stored with numeric nulls as 0 and replaces the earlier version.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,9 @@ def report_tables(clean: DataFrame) -> dict[str, DataFrame]:
 
 def stored_row_counts(store: TableStore, names: list[str]) -> DataFrame:
     """``table_name, row_count`` for stored tables (Parquet footers answer the counts)."""
-    rows = [(name, store.read(name).count()) for name in names]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        sizes = list(pool.map(lambda name: store.read(name).count(), names))
+    rows = list(zip(names, sizes))
     return store.spark.createDataFrame(rows, "table_name string, row_count long")
 
 
