@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import round_half_even
 from ordermart.functions.months import month_key
-from ordermart.operators.lookup import MAX_BROADCAST_ROWS, bounded_rows, join_small, small_side
+from ordermart.operators.lookup import MAX_BROADCAST_ROWS, bounded_rows, small_side
 from ordermart.schema import CLEAN_COLUMNS, ORDER_LINE_COLUMNS
 
 CATEGORY = "product_category"
@@ -130,21 +130,22 @@ def cleaning_statistics(lines: DataFrame) -> CleaningStats:
 
 
 def _with_stats(lines: DataFrame, stats: CleaningStats) -> DataFrame:
+    # The per-category table was size-checked when the statistics were made.
     # An equi-join never matches a null category, so such rows get no group value.
-    return join_small(lines, stats.by_category, CATEGORY, "left")
+    return lines.join(stats.by_category, CATEGORY, "left")
 
 
 def _fallback(stats: CleaningStats) -> Column:
     return F.lit(stats.price_fallback).cast("double")
 
 
-def impute_category_median_price(lines: DataFrame, stats: CleaningStats | None = None) -> DataFrame:
+def impute_category_median_price(lines: DataFrame,
+                                 stats: CleaningStats | None = None) -> DataFrame:
     """Fill a missing unit price with the exact median price of its category (unrounded)."""
     stats = stats or cleaning_statistics(lines)
-    cols = [c for c in lines.columns]
+    price = F.coalesce("unit_price", "category_median")
     return _with_stats(lines, stats).select(
-        *[F.coalesce("unit_price", "category_median").alias(c) if c == "unit_price" else F.col(c)
-          for c in cols]
+        *[price.alias(c) if c == "unit_price" else F.col(c) for c in lines.columns]
     )
 
 

@@ -1,4 +1,4 @@
-"""Invariants that hold on any input: totals reconcile, ranks are dense, partitioning is irrelevant."""
+"""Invariants that hold on any input: totals reconcile, ranks are dense, partitions don't matter."""
 
 from collections import Counter
 
