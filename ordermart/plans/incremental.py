@@ -76,9 +76,11 @@ _STAT_COLUMNS = ["unit_price", "product_name", "revenue"]
 
 
 def _same_stats(a: cleaning.CleaningStats, b: cleaning.CleaningStats) -> bool:
-    def rows(s):
-        return sorted(tuple(r) for r in s.by_category.collect())
-    return a.price_fallback == b.price_fallback and rows(a) == rows(b)
+    """Whether two sets of fill values are identical (compared in Spark, nulls equal)."""
+    if a.price_fallback != b.price_fallback:
+        return False
+    return (a.by_category.exceptAll(b.by_category).limit(1).count() == 0
+            and b.by_category.exceptAll(a.by_category).limit(1).count() == 0)
 
 
 class IncrementalReports:
