@@ -25,6 +25,7 @@ merged table (one row per month or seller).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -161,22 +162,30 @@ class IncrementalReports:
         moved = self._refilled(earlier, old_stats, stats) if last_run else None
         batch_clean = cleaning.apply_cleaning(batch, stats)
 
-        written = 0
         out = f"{self.root}/tables/run={run}"
         full = self._full_tables(clean) if set(self.tables) - set(KEYED_TABLES) else {}
+        tables = {}
         for name in self.tables:
             if name in KEYED_TABLES and last_run:
-                df = self._merge(name, last_run, clean, batch_clean, moved, run, stats)
+                tables[name] = self._merge(name, last_run, clean, batch_clean, moved, run, stats)
             elif name in KEYED_TABLES:
                 spec = KEYED_TABLES[name]
-                df = spec.finish(spec.per_key(clean))
+                tables[name] = spec.finish(spec.per_key(clean))
             else:
-                df = full[name]
+                tables[name] = full[name]
+        names = self.tables if stop_after is None else self.tables[:stop_after]
+
+        def write(name: str) -> None:
+            df = tables[name]
             (cleaning.zero_fill_numeric(df) if self.zero_fill else df).write.mode(
                 "overwrite").parquet(f"{out}/{name}")
-            written += 1
-            if stop_after is not None and written >= stop_after:
-                raise RuntimeError(f"run {run} stopped after {written} tables")
+
+        # The tables are independent jobs; submitting them together overlaps their stages.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for f in [pool.submit(write, name) for name in names]:
+                f.result()
+        if stop_after is not None:
+            raise RuntimeError(f"run {run} stopped after {len(names)} tables")
         self._commit(run, cutoff_micros)
         return run
 
