@@ -37,7 +37,6 @@ from pyspark.sql import types as T
 
 from ordermart.functions.months import month_key
 from ordermart.operators import cleaning, cohorts, reports
-from ordermart.operators.lookup import join_small
 from ordermart.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, REPORT_TABLES
 from ordermart.sources.store import path_exists
 
@@ -210,14 +209,16 @@ class IncrementalReports:
         touched = touched.where(cond).distinct()
         previous = self.spark.read.parquet(f"{self.root}/tables/run={last_run}/{name}")
         previous = previous.drop(*_DERIVED.get(name, []))
-        kept = join_small(previous, touched, spec.keys, "left_anti")
+        # Touched keys grow with the batch, so these joins are left to adaptive
+        # execution, which broadcasts a side only once its measured size allows.
+        kept = previous.join(touched, spec.keys, "left_anti")
         if spec.keys == ["year_month"]:
             # Months are few: read only the touched months' partitions of the taken lines.
             months = [r[0] for r in touched.collect()]
             rows = self._loaded(run).where(F.col("order_month").isin(months))
             fresh = spec.per_key(cleaning.apply_cleaning(rows.select(*ORDER_LINE_COLUMNS), stats))
         else:
-            fresh = spec.per_key(join_small(clean, touched, spec.keys, "left_semi"))
+            fresh = spec.per_key(clean.join(touched, spec.keys, "left_semi"))
         return spec.finish(kept.unionByName(fresh.select(*previous.columns)))
 
     def _full_tables(self, clean: DataFrame) -> dict[str, DataFrame]:
