@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents, mean_money, money_sum, units_sum
 from ordermart.operators.cleaning import with_orders_clean
+from ordermart.operators.lookup import join_small
 
 
 def _non_null(df: DataFrame, *keys: str) -> DataFrame:
@@ -394,3 +395,56 @@ FROM (SELECT region, product_category, {_money('revenue')} AS total_revenue,
 def revenue_trend(monthly: DataFrame) -> DataFrame:
     """The ``year_month, total_revenue`` series of a monthly table, in month order."""
     return monthly.select("year_month", "total_revenue").orderBy("year_month")
+
+
+def category_weight_drift(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per quarter and catalogue category: actual revenue share against the planned weight.
+
+    Sales rows are matched to catalogue categories after trimming and
+    ignoring case; rows naming no catalogue category are left out of both
+    the revenue and the shares. Planned weights are normalised to sum to 1.
+    The catalogue side has one row per category and is joined after its size
+    is checked.
+    """
+    weights = catalog.select(F.lower(F.trim("product_category")).alias("c"),
+                             F.col("product_category").alias("category"),
+                             "category_weight").dropDuplicates(["c"])
+    planned = weights.select(
+        "c", "category",
+        (F.col("category_weight") / F.sum("category_weight").over(Window.partitionBy()))
+        .alias("planned_share"))
+    quarter = F.concat(F.year("date").cast("string"), F.lit("-Q"),
+                       F.quarter("date").cast("string"))
+    per = _non_null(clean, "product_category", "date").select(
+        F.lower(F.trim("product_category")).alias("c"), quarter.alias("quarter"),
+        cents(F.col("revenue")).alias("cents"))
+    grouped = join_small(per, planned, "c", "inner").groupBy(
+        "quarter", "category", "planned_share").agg(
+        F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
+    total = F.sum("cents").over(Window.partitionBy("quarter"))
+    share = F.try_divide(F.col("cents").cast("double"), total.cast("double"))
+    return grouped.select(
+        "quarter", F.col("category").alias("product_category"),
+        (F.col("cents") / F.lit(100.0)).alias("total_revenue"),
+        share.alias("revenue_share"), "planned_share",
+        (share - F.col("planned_share")).alias("drift"))
+
+
+CATEGORY_WEIGHT_DRIFT_SQL = with_orders_clean("""
+SELECT quarter, category AS product_category, cents / 100.0 AS total_revenue,
+       cents / nullif(sum(cents) OVER (PARTITION BY quarter), 0) AS revenue_share,
+       planned_share,
+       cents / nullif(sum(cents) OVER (PARTITION BY quarter), 0) - planned_share AS drift
+FROM (
+  SELECT year(o.date) || '-Q' || quarter(o.date) AS quarter, p.category, p.planned_share,
+         coalesce(sum(round_even(o.revenue * 100, 0)::BIGINT), 0) AS cents
+  FROM orders_clean o
+  JOIN (SELECT c, category, category_weight / sum(category_weight) OVER () AS planned_share
+        FROM (SELECT lower(trim(product_category)) AS c, min(product_category) AS category,
+                     min(category_weight) AS category_weight
+              FROM product_catalog GROUP BY 1) w) p
+    ON lower(trim(o.product_category)) = p.c
+  WHERE o.product_category IS NOT NULL AND o.date IS NOT NULL
+  GROUP BY 1, 2, 3
+) q
+""")

@@ -488,3 +488,9 @@ def catalog_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Per catalogue product and order month: priced lines, and those below or above its range."""
     return quality.catalog_price_outliers(read_order_lines(spark, root),
                                           read_source(spark, root, "product_catalog"))
+
+
+def category_weight_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per quarter and catalogue category: actual revenue share against the planned weight."""
+    return reports.category_weight_drift(_clean(spark, root),
+                                         read_source(spark, root, "product_catalog"))
