@@ -147,3 +147,45 @@ LEFT JOIN product_catalog c
 WHERE o.unit_price IS NOT NULL AND o.date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def duplicate_lines_by_month(lines: DataFrame) -> DataFrame:
+    """Per order month: lines, exact copies beyond the first, and line ids loaded more than once.
+
+    Exact copies are rows identical in every column; a reloaded line id is
+    one that arrived with more than one load time. Both counts come from
+    map-side-combined aggregations, so a row copied across a third of the
+    table costs one row per task.
+    """
+    dated = lines.where(F.col("date").isNotNull()).withColumn(
+        "year_month", month_key(F.col("date")))
+    copies = dated.groupBy(*lines.columns, "year_month").agg(F.count(F.lit(1)).alias("n"))
+    exact = copies.groupBy("year_month").agg(
+        F.sum("n").alias("total_lines"), F.sum(F.col("n") - 1).alias("exact_copies"))
+    loads = (dated.groupBy("year_month", "line_id")
+             .agg(F.countDistinct("ingested_at").alias("loads"))
+             .groupBy("year_month").agg(F.count_if(F.col("loads") > 1).alias("reloaded_line_ids")))
+    return exact.join(loads, "year_month").select(
+        "year_month", F.col("total_lines").cast("long"), F.col("exact_copies").cast("long"),
+        F.col("reloaded_line_ids").cast("long"))
+
+
+DUPLICATE_LINES_BY_MONTH_SQL = """
+WITH d AS (SELECT *, strftime(date, '%Y-%m') AS year_month FROM order_lines
+           WHERE date IS NOT NULL),
+copies AS (
+  SELECT year_month, count(*) AS n FROM d
+  GROUP BY line_id, order_id, date, customer_id, product_category, product_name, quantity,
+           unit_price, revenue, region, salesperson, ingested_at, year_month
+),
+loads AS (
+  SELECT year_month, count(*) FILTER (WHERE loads > 1) AS reloaded_line_ids
+  FROM (SELECT year_month, line_id, count(DISTINCT ingested_at) AS loads FROM d
+        GROUP BY year_month, line_id) l
+  GROUP BY year_month
+)
+SELECT c.year_month, sum(n)::BIGINT AS total_lines, sum(n - 1)::BIGINT AS exact_copies,
+       max(l.reloaded_line_ids)::BIGINT AS reloaded_line_ids
+FROM copies c JOIN loads l ON c.year_month = l.year_month
+GROUP BY c.year_month
+"""

@@ -494,3 +494,8 @@ def category_weight_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per quarter and catalogue category: actual revenue share against the planned weight."""
     return reports.category_weight_drift(_clean(spark, root),
                                          read_source(spark, root, "product_catalog"))
+
+
+def duplicate_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: lines, exact copies beyond the first, and line ids loaded more than once."""
+    return quality.duplicate_lines_by_month(read_order_lines(spark, root))
