@@ -499,3 +499,8 @@ def category_weight_drift(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per order month: lines, exact copies beyond the first, and line ids loaded more than once."""
     return quality.duplicate_lines_by_month(read_order_lines(spark, root))
+
+
+def resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: its line count and how many files carry exactly the same lines."""
+    return feed.resent_files(read_source(spark, root, "feed_lines"))
