@@ -145,3 +145,14 @@ def test_inject_nulls_draws_each_copy(spark):
     for col, p in (("revenue", 0.008), ("unit_price", 0.006), ("product_name", 0.004)):
         blanked = out.where(F.col(col).isNull()).count()
         assert abs(blanked / n - p) <= 4 * (p * (1 - p) / n) ** 0.5, col
+
+
+def test_duplicate_lines_by_month(spark):
+    lines = nine_rows(spark)
+    first = lines.where(F.col("line_id") == 1)
+    reloaded = first.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY"))
+    df = lines.unionByName(first).unionByName(first).unionByName(reloaded)
+    got = {r.year_month: r for r in quality.duplicate_lines_by_month(df).collect()}
+    nov = got["2023-11"]
+    assert (nov.total_lines, nov.exact_copies, nov.reloaded_line_ids) == (6, 2, 1)
+    assert got["2023-12"].exact_copies == 0 and got["2023-12"].reloaded_line_ids == 0
