@@ -7,6 +7,7 @@ lines with ``ingested_at`` after the last committed cutoff and at or before
 ``loaded/run=N``   the lines taken by run N, by order month (``order_month=yyyy-MM``)
 ``hist/run=N``     price and name histograms of all lines taken so far
 ``tables/run=N``   every maintained table as of run N
+``fixed/run=N``    cleaned lines of run N that had nothing to fill (see below)
 ``commits/run=N``  the run's cutoff, written last
 
 A run counts as done only once its commit marker exists; readers always
@@ -20,7 +21,10 @@ name or revenue of an earlier line. Keyed tables are merged key by key:
 only keys touched by the new lines, or by earlier lines whose filled
 values changed, are recomputed; all other rows are carried over. Growth
 and ranks, which depend on neighbouring keys, are recomputed over the
-merged table (one row per month or seller).
+merged table (one row per month or seller). Cleaned lines with a price, a
+name and a revenue do not depend on the fill values, so each run appends
+its own once; only lines with gaps are cleaned again each run, and
+``orders_clean`` is the union of the two.
 """
 
 from __future__ import annotations
@@ -112,7 +116,14 @@ class IncrementalReports:
         done = self.committed()
         if not done:
             raise LookupError("no run has been committed yet")
-        return self.spark.read.parquet(f"{self.root}/tables/run={done[-1][0]}/{name}")
+        run = done[-1][0]
+        if name == "orders_clean":
+            fixed = (self.spark.read.option("basePath", f"{self.root}/fixed")
+                     .parquet(*[f"{self.root}/fixed/run={r}" for r in range(1, run + 1)])
+                     .drop("run"))
+            gaps = self.spark.read.parquet(f"{self.root}/tables/run={run}/orders_clean_gaps")
+            return fixed.unionByName(gaps)
+        return self.spark.read.parquet(f"{self.root}/tables/run={run}/{name}")
 
     def row_counts(self) -> DataFrame:
         rows = [(name, self.table(name).count()) for name in self.tables]
@@ -170,14 +181,25 @@ class IncrementalReports:
             elif name in KEYED_TABLES:
                 spec = KEYED_TABLES[name]
                 tables[name] = spec.finish(spec.per_key(clean))
+            elif name == "orders_clean":
+                tables[name] = None  # written as its two parts below
             else:
                 tables[name] = full[name]
         names = self.tables if stop_after is None else self.tables[:stop_after]
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in _STAT_COLUMNS])
 
-        def write(name: str) -> None:
-            df = tables[name]
+        def store(df: DataFrame, path: str) -> None:
             (cleaning.zero_fill_numeric(df) if self.zero_fill else df).write.mode(
-                "overwrite").parquet(f"{out}/{name}")
+                "overwrite").parquet(path)
+
+        def write(name: str) -> None:
+            if name == "orders_clean":
+                store(cleaning.apply_cleaning(batch.where(complete), stats),
+                      f"{self.root}/fixed/run={run}")
+                store(cleaning.apply_cleaning(everything.where(~complete), stats),
+                      f"{out}/orders_clean_gaps")
+                return
+            store(tables[name], f"{out}/{name}")
 
         # The tables are independent jobs; submitting them together overlaps their stages.
         with ThreadPoolExecutor(max_workers=4) as pool:
@@ -229,7 +251,6 @@ class IncrementalReports:
         month_list = cohorts.observed_months(months)
         rates = cohorts.retention_rates_long(activity, sizes)
         return {
-            "orders_clean": clean,
             "df_cohort": cohorts.df_cohort(clean, first),
             "retention": cohorts.retention(activity, sizes, month_list),
             "retention_rate": cohorts.retention_rate(rates, month_list),

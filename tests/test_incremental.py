@@ -45,3 +45,14 @@ def test_partial_load_matches_full_build_of_those_rows(spark, scratch_dir):
     clean = cleaning.orders_clean(taken)
     assert norm(inc.table("product_performance")) == norm(reports.product_performance(clean))
     assert norm(inc.table("salesperson_perf")) == norm(reports.salesperson_perf(clean))
+
+
+def test_orders_clean_appends_fixed_lines_and_refills_gaps(spark, scratch_dir):
+    lines = read_order_lines(spark, data_dir("odd"))
+    inc = IncrementalReports(spark, f"{scratch_dir}/inc", ["orders_clean", "df_cohort"])
+    for c in load_cutoffs(lines, 3):
+        inc.run(lines, c)
+    full = cleaning.zero_fill_numeric(cleaning.orders_clean(lines))
+    assert norm(inc.table("orders_clean")) == norm(full)
+    counts = {r.table_name: r.row_count for r in inc.row_counts().collect()}
+    assert counts["orders_clean"] == counts["df_cohort"] == full.count()
