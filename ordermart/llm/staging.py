@@ -1,0 +1,41 @@
+"""Intermediate tables of the text operators, kept in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermart.session import scratch_path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    The lineage ends there: a lost executor costs a re-read of its files, and
+    a join that follows sees plain shuffles on both sides, which adaptive
+    execution can split when one key is hot.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a folder of Parquet tables."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def rows_of(docs: DataFrame, kept: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """The rows of ``docs`` whose ``keys`` are found in ``kept``, each key combination once.
+
+    ``keys`` maps columns of ``kept`` to expressions over ``docs``. The rows
+    travel packed in one struct, so no column name of theirs can clash.
+    """
+    packed = docs.select(F.struct("*").alias("row"), *(e.alias(f"key_{k}") for k, e in keys.items()))
+    match = None
+    for k in keys:
+        same = packed[f"key_{k}"].eqNullSafe(kept[k])
+        match = same if match is None else match & same
+    found = packed.join(kept, match, "left_semi")
+    return found.dropDuplicates([f"key_{k}" for k in keys]).select("row.*")
