@@ -2,19 +2,25 @@
 
 Intermediate and scratch tables live under the folder the cluster names in
 ``spark.checkpoint.dir`` (or the context's checkpoint directory), which every
-executor can reach. Jobs never pick a machine-local folder themselves.
+executor can reach. Only a session in local mode, where driver and executors
+are one process, gets a temporary folder when none is named.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails clearly when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; fails clearly when a cluster names none."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or "
