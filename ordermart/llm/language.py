@@ -23,7 +23,7 @@ WORD = re.compile(r"[^\W\d_]+")
 START = "▁"
 LONGEST_PIECE = 8
 SLOTS = 1 << 18
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 UNKNOWN = 1e-7
 #: Each letter's share is scaled up by this, so that products stay in range; it cancels out.
 LETTER_SCALE = 12.0
@@ -181,6 +181,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability; ``und`` without letters."""
+        if not self.langs:
+            return ["und"] * len(texts), [0.0] * len(texts)
         table = piece_table(self.pieces)
         split = [WORD.findall((t or "").lower()) for t in texts]
         if len(self.rows) > CACHED_WORDS:
@@ -191,7 +193,7 @@ class LanguageModel:
             self.scores = np.concatenate([self.scores, word_scores(table, self.shares, new)])
         langs, scores = [], []
         for words in split:
-            if not words or not self.langs:
+            if not words:
                 langs.append("und")
                 scores.append(0.0)
                 continue

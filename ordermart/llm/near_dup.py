@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ordermart.llm.components import connected_components
 from ordermart.llm.staging import rows_of, staged
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 BLOCK = 512
 WORD = re.compile(r"\w+")
 _codes: dict[str, int] = {}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 1 << 16
 SHAPE_BITS = 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
 #: A word with the spaces before it; spaces at the end of a text stand alone.
 UNIT = re.compile(r" *[^ ]+| +$")
