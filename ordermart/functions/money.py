@@ -22,8 +22,15 @@ def round_half_even(col: Column, places: int) -> Column:
 
 
 def cents(col: Column) -> Column:
-    """A money column as a long count of cents (null stays null)."""
-    return F.rint(col * F.lit(100.0)).try_cast("long")
+    """A money column as a long count of cents (null stays null).
+
+    A value that isn't a number or is out of range fails the job rather than
+    silently dropping out of the totals.
+    """
+    whole = F.rint(col * F.lit(100.0))
+    # NaN compares as larger than any number.
+    return F.when(F.abs(whole) < F.lit(2.0**63), whole.cast("long")).when(
+        whole.isNotNull(), F.raise_error(F.concat(F.lit("not an amount of money: "), col)))
 
 
 def money_sum(col: Column) -> Column:

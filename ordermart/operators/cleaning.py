@@ -16,9 +16,9 @@ Exact medians and modes are computed from a histogram: one aggregation pass
 groups the lines by (category, price) and by (category, name) - map-side
 combined, so even a category holding most of the rows costs one small row
 per distinct value and task. Medians come from ``percentile`` weighted by
-those counts. The per-category result has one row per category; it is
-broadcast after its size is checked, so the order lines themselves are
-never shuffled for cleaning.
+those counts. The histogram and the per-category result are stored before
+they are joined, so Spark knows their real size and broadcasts them while
+they are small; the order lines are then never shuffled for cleaning.
 """
 
 from __future__ import annotations
@@ -27,11 +27,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ordermart.functions.money import round_half_even
 from ordermart.functions.months import month_key
-from ordermart.operators.lookup import MAX_BROADCAST_ROWS, bounded_rows, small_side
 from ordermart.schema import CLEAN_COLUMNS, ORDER_LINE_COLUMNS
+from ordermart.session import staged
 
 CATEGORY = "product_category"
 
@@ -72,18 +73,16 @@ def merge_histograms(*hists: DataFrame) -> DataFrame:
 def statistics_from_histograms(hist: DataFrame) -> CleaningStats:
     """Exact category medians, category modes and the global price fallback.
 
-    One aggregation per category yields its median (``percentile`` weighted
-    by the counts), its mode (the name with the highest count, ties to the
-    smallest) and how many of its rows lack a price. The fallback is the
-    weighted median of every known price plus, per category, its median
-    counted once for each row it fills. Both results come back in one job;
-    the per-category rows are then kept as a small local table for
-    broadcast. Beyond the size bound that table stays distributed and the
-    fallback is its own job.
+    ``hist`` is read more than once, so pass a stored one. One aggregation per
+    category yields its median (``percentile`` weighted by the counts), its
+    mode (the name with the highest count, ties to the smallest) and how many
+    of its rows lack a price. The fallback is the weighted median of every
+    known price plus, per category, its median counted once for each row it
+    fills.
     """
     is_price = (F.col("gid") == 1) & F.col("unit_price").isNotNull()
     is_name = (F.col("gid") == 2) & F.col("product_name").isNotNull()
-    by_category = (
+    by_category = staged(
         hist.where(F.col(CATEGORY).isNotNull())
         .groupBy(CATEGORY)
         .agg(
@@ -94,43 +93,21 @@ def statistics_from_histograms(hist: DataFrame) -> CleaningStats:
             .alias("category_mode"),
             F.coalesce(F.sum(F.when((F.col("gid") == 1) & F.col("unit_price").isNull(),
                                     F.col("n"))), F.lit(0)).alias("missing_prices"),
-        )
-    )
-
-    def fallback_of(groups: DataFrame) -> DataFrame:
-        known = hist.where(is_price).select(F.col("unit_price").alias("price"), "n")
-        filled = groups.where(F.col("category_median").isNotNull()
-                              & (F.col("missing_prices") > 0)).select(
-            F.col("category_median").alias("price"), F.col("missing_prices").alias("n"))
-        return known.unionByName(filled).agg(
-            F.percentile("price", 0.5, F.col("n")).alias("fallback"))
-
-    groups_only = by_category.select(CATEGORY, "category_median", "category_mode")
-    both = groups_only.select("*", F.lit(None).cast("double").alias("fallback")).unionByName(
-        fallback_of(by_category).select(
-            F.lit(None).cast("string").alias(CATEGORY),
-            F.lit(None).cast("double").alias("category_median"),
-            F.lit(None).cast("string").alias("category_mode"),
-            "fallback"))
-    rows = bounded_rows(both, MAX_BROADCAST_ROWS + 1)
-    if rows is not None:
-        spark = hist.sparkSession
-        groups = [tuple(r)[:3] for r in rows if r[CATEGORY] is not None]
-        fallback = next((r["fallback"] for r in rows if r["fallback"] is not None), None)
-        local = spark.createDataFrame(groups, groups_only.schema)
-        return CleaningStats(F.broadcast(local), fallback)
-    kept = small_side(by_category)
-    return CleaningStats(kept.select(CATEGORY, "category_median", "category_mode"),
-                         fallback_of(kept).first()[0])
+        ), "category-fills")
+    known = hist.where(is_price).select(F.col("unit_price").alias("price"), "n")
+    filled = by_category.where(F.col("category_median").isNotNull()
+                               & (F.col("missing_prices") > 0)).select(
+        F.col("category_median").alias("price"), F.col("missing_prices").alias("n"))
+    fallback = known.unionByName(filled).agg(F.percentile("price", 0.5, F.col("n"))).first()[0]
+    return CleaningStats(by_category.select(CATEGORY, "category_median", "category_mode"), fallback)
 
 
 def cleaning_statistics(lines: DataFrame) -> CleaningStats:
     """Exact category medians, category modes and the global price fallback of ``lines``."""
-    return statistics_from_histograms(value_histograms(lines))
+    return statistics_from_histograms(staged(value_histograms(lines), "value-histograms"))
 
 
 def _with_stats(lines: DataFrame, stats: CleaningStats) -> DataFrame:
-    # The per-category table was size-checked when the statistics were made.
     # An equi-join never matches a null category, so such rows get no group value.
     return lines.join(stats.by_category, CATEGORY, "left")
 
@@ -178,6 +155,16 @@ def drop_missing_keys(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("order_id").isNotNull() & F.col("date").isNotNull())
 
 
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cleaning keeps, with ``month`` and ``year_month`` but nothing filled.
+
+    For reports that use no price, revenue or product name: they need no fill
+    values, and so no pass over the lines to find them.
+    """
+    month = month_key(F.col("date"))
+    return drop_missing_keys(lines).withColumns({"month": month, "year_month": month})
+
+
 def apply_cleaning(lines: DataFrame, stats: CleaningStats) -> DataFrame:
     """Apply precomputed fill values to order lines (steps 1-7 of the module doc).
 
@@ -218,10 +205,9 @@ def orders_clean(lines: DataFrame) -> DataFrame:
 
 def zero_fill_numeric(df: DataFrame) -> DataFrame:
     """Null becomes 0 in every numeric column; text, dates and timestamps keep nulls."""
-    numeric = [f.name for f in df.schema.fields
-               if f.dataType.typeName() in ("long", "integer", "short", "byte", "double", "float")
-               or f.dataType.typeName().startswith("decimal")]
-    return df.fillna(0, subset=numeric) if numeric else df
+    return df.select(*[
+        F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType)).alias(f.name)
+        if isinstance(f.dataType, NumericType) else F.col(f.name) for f in df.schema.fields])
 
 
 # --- Reference SQL (DuckDB dialect) for the cleaning steps, over a view ``order_lines``. ---

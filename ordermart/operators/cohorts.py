@@ -3,10 +3,10 @@
 A customer's cohort is the month of their first purchase. Everything except
 ``df_cohort`` (which tags each line) works on *customer-month pairs*: the
 lines are first reduced, map-side, to one row per (customer, month), so a
-reseller account with millions of lines contributes a few dozen rows. The
-pairs are tagged with the cohort by a join on customer id whose small side is
-broadcast only after its size is checked; otherwise adaptive execution splits
-skewed keys of the shuffle join.
+reseller account with millions of lines contributes a few dozen rows, and
+the cohort is the first month of each customer's pairs. Where whole lines are
+tagged, they are joined to a stored table of first purchases, a plain join in
+which adaptive execution can split such an account over several tasks.
 
 The wide matrices have one column per observed month; the month list is
 read from the data (it is bounded by the calendar, not by the row count).
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents, money_sum, round_half_even
-from ordermart.functions.months import months_between_keys
+from ordermart.functions.months import month_key, months_between_keys
 from ordermart.operators.cleaning import with_orders_clean
-from ordermart.operators.lookup import join_small
+from ordermart.session import staged
 
 
 def first_purchase_month(clean: DataFrame) -> DataFrame:
@@ -33,22 +33,31 @@ def first_purchase_month(clean: DataFrame) -> DataFrame:
 
 
 def df_cohort(clean: DataFrame, first: DataFrame | None = None) -> DataFrame:
-    """Every cleaned line with its customer's cohort month and its own activity month."""
-    first = first if first is not None else first_purchase_month(clean)
-    tagged = join_small(clean, first, "customer_id", "left")
+    """Every cleaned line with its customer's cohort month and its own activity month.
+
+    ``first`` is a stored table of first purchases; by default it is made here.
+    """
+    first = first if first is not None else staged(first_purchase_month(clean), "first-purchases")
+    tagged = clean.join(first, "customer_id", "left")
     cols = [c for c in clean.columns if c != "month"]
     return tagged.select(*cols, "cohort_month", F.col("year_month").alias("activity_month"))
 
 
-def customer_months(clean: DataFrame, first: DataFrame | None = None) -> DataFrame:
+def customer_months(clean: DataFrame) -> DataFrame:
     """Distinct (customer, activity month) pairs with revenue, tagged with the cohort."""
-    first = first if first is not None else first_purchase_month(clean)
     pairs = (
         clean.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", F.col("year_month").alias("activity_month"))
         .agg(F.coalesce(F.sum(cents(F.col("revenue"))), F.lit(0)).alias("revenue_cents"))
     )
-    return join_small(pairs, first, "customer_id", "inner")
+    own = Window.partitionBy("customer_id")
+    return pairs.withColumn("cohort_month", F.min("activity_month").over(own))
+
+
+def first_months(months: DataFrame) -> DataFrame:
+    """One row per customer with its cohort month, from ``customer_months``."""
+    return months.where(F.col("activity_month") == F.col("cohort_month")).select(
+        "customer_id", "cohort_month")
 
 
 def cohort_sizes(first: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def cohort_activity(months: DataFrame) -> DataFrame:
 
 def retention_rates_long(activity: DataFrame, sizes: DataFrame) -> DataFrame:
     """Active customers over cohort size, to four places, per (cohort, month)."""
-    return join_small(activity, sizes, "cohort_month", "inner").select(
+    return activity.join(sizes, "cohort_month", "inner").select(
         "cohort_month",
         "activity_month",
         "active_customers",
@@ -90,7 +99,7 @@ def _pivot(long: DataFrame, value: str, month_list: list[str], zero) -> DataFram
 def retention(activity: DataFrame, sizes: DataFrame, month_list: list[str]) -> DataFrame:
     """Wide matrix: per cohort, active customers in each observed month, then the size."""
     wide = _pivot(activity, "active_customers", month_list, 0)
-    return join_small(wide, sizes, "cohort_month", "left").orderBy("cohort_month")
+    return wide.join(sizes, "cohort_month", "left").orderBy("cohort_month")
 
 
 def retention_rate(rates: DataFrame, month_list: list[str]) -> DataFrame:
@@ -100,7 +109,7 @@ def retention_rate(rates: DataFrame, month_list: list[str]) -> DataFrame:
 
 def retention_unpivot(rates_wide: DataFrame, sizes: DataFrame, month_list: list[str]) -> DataFrame:
     """Every cohort against every observed month, long form, zero cells included."""
-    with_size = join_small(rates_wide, sizes, "cohort_month", "left")
+    with_size = rates_wide.join(sizes, "cohort_month", "left")
     if not month_list:
         return with_size.select(
             "cohort_month", "cohort_size", F.lit(None).cast("string").alias("activity_month"),
@@ -140,7 +149,7 @@ def cohort_revenue(months: DataFrame, sizes: DataFrame) -> DataFrame:
     """Revenue and active customers per (cohort, month), and revenue per cohort member."""
     per = months.groupBy("cohort_month", "activity_month").agg(
         F.sum("revenue_cents").alias("cents"), F.count(F.lit(1)).alias("active_customers"))
-    return join_small(per, sizes, "cohort_month", "inner").select(
+    return per.join(sizes, "cohort_month", "inner").select(
         "cohort_month",
         "activity_month",
         (F.col("cents") / F.lit(100.0)).alias("total_revenue"),
@@ -150,9 +159,9 @@ def cohort_revenue(months: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def clv_by_cohort(clv_table: DataFrame, first: DataFrame) -> DataFrame:
-    """Lifetime value summarised per acquisition cohort."""
-    joined = clv_table.join(first, "customer_id", "inner")
+def clv_by_cohort(clv_table: DataFrame) -> DataFrame:
+    """Lifetime value summarised per acquisition cohort, the month of the first purchase."""
+    joined = clv_table.withColumn("cohort_month", month_key(F.col("first_purchase")))
     return joined.groupBy("cohort_month").agg(
         F.count(F.lit(1)).alias("customers"),
         money_sum(F.col("customer_lifetime_value")).alias("total_value"),
@@ -162,20 +171,15 @@ def clv_by_cohort(clv_table: DataFrame, first: DataFrame) -> DataFrame:
     )
 
 
-def new_vs_returning_revenue(clean: DataFrame, first: DataFrame) -> DataFrame:
-    """Each month's revenue, customers and orders split into new and returning customers."""
-    per_order = (
-        clean.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.col("year_month").alias("activity_month"), "order_id")
-        .agg(F.coalesce(F.sum(cents(F.col("revenue"))), F.lit(0)).alias("cents"))
-    )
-    tagged = join_small(per_order, first, "customer_id", "inner").withColumn(
-        "segment",
-        F.when(F.col("activity_month") == F.col("cohort_month"), F.lit("new"))
-        .otherwise(F.lit("returning")),
-    )
-    return tagged.groupBy("activity_month", "segment").agg(
-        (F.sum("cents") / F.lit(100.0)).alias("total_revenue"),
+def new_vs_returning_revenue(clean: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Each month's revenue, customers and orders split into new and returning customers.
+
+    ``first`` is a stored table of first purchases; by default it is made here.
+    """
+    tagged = df_cohort(clean.where(F.col("customer_id").isNotNull()), first)
+    segment = F.when(F.col("activity_month") == F.col("cohort_month"), "new").otherwise("returning")
+    return tagged.groupBy("activity_month", segment.alias("segment")).agg(
+        money_sum(F.col("revenue")).alias("total_revenue"),
         F.countDistinct("customer_id").alias("customers"),
         F.countDistinct("order_id").alias("order_count"),
     )

@@ -59,8 +59,8 @@ def forecast_smoothed(series: DataFrame, by: list[str] | None = None,
                       value: str = "total_revenue", alpha: float = 0.3,
                       n_periods: int = 3) -> DataFrame:
     """Exponential-smoothing forecast for the next ``n_periods`` months of each group."""
-    if not 0.0 < alpha <= 1.0:
-        raise ValueError("alpha must lie in (0, 1]")
+    if not 0.1 <= alpha <= 0.9:
+        raise ValueError("alpha must lie in [0.1, 0.9]")
     by = list(by or [])
     alpha_lit = F.lit(float(alpha))
     keep = F.lit(1.0 - float(alpha))

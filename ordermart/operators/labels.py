@@ -35,3 +35,10 @@ def leaderboard_labels(leaderboard: DataFrame) -> DataFrame:
         cents_label(F.col("avg_order_value")).alias("avg_order_value"),
         "unique_customers",
     ).orderBy("rank")
+
+
+def forecast_labels(forecast: DataFrame) -> DataFrame:
+    """The forecast table as shown: month and predicted revenue in whole dollars."""
+    return forecast.select(
+        "year_month", dollars_label(F.col("predicted_revenue")).alias("predicted_revenue_label"),
+    ).orderBy("year_month")

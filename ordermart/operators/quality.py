@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.months import month_key
-from ordermart.operators.lookup import join_small
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -100,7 +99,7 @@ def seller_region_mismatch(lines: DataFrame, staff: DataFrame) -> DataFrame:
                         & F.col("date").isNotNull()).select(
         F.trim("region").alias("region"), month_key(F.col("date")).alias("year_month"),
         _norm(F.col("region")).alias("r"), _norm(F.col("salesperson")).alias("s"))
-    tagged = join_small(keyed, pairs, ["r", "s"], "left")
+    tagged = keyed.join(pairs, ["r", "s"], "left")
     return tagged.groupBy("region", "year_month").agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("listed").isNull()).alias("mismatched_lines"))
@@ -118,7 +117,7 @@ def catalog_price_outliers(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     priced = lines.where(F.col("unit_price").isNotNull() & F.col("date").isNotNull()).select(
         _norm(F.col("product_category")).alias("c"), _norm(F.col("product_name")).alias("p"),
         month_key(F.col("date")).alias("year_month"), "unit_price")
-    tagged = join_small(priced, cat, ["c", "p"], "left")
+    tagged = priced.join(cat, ["c", "p"], "left")
     return tagged.groupBy("product_key", "year_month").agg(
         F.count(F.lit(1)).alias("priced_lines"),
         F.count_if(F.col("unit_price") < F.col("price_low")).alias("below_range"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents, mean_money, money_sum, units_sum
 from ordermart.operators.cleaning import with_orders_clean
-from ordermart.operators.lookup import join_small
 
 
 def _non_null(df: DataFrame, *keys: str) -> DataFrame:
@@ -418,7 +417,7 @@ def category_weight_drift(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     per = _non_null(clean, "product_category", "date").select(
         F.lower(F.trim("product_category")).alias("c"), quarter.alias("quarter"),
         cents(F.col("revenue")).alias("cents"))
-    grouped = join_small(per, planned, "c", "inner").groupBy(
+    grouped = per.join(planned, "c", "inner").groupBy(
         "quarter", "category", "planned_share").agg(
         F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
     total = F.sum("cents").over(Window.partitionBy("quarter"))

@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 from ordermart.functions.months import month_key
 from ordermart.operators import cleaning, cohorts, reports
 from ordermart.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, REPORT_TABLES
+from ordermart.session import staged
 from ordermart.sources.store import path_exists
 
 # Taken lines as stored: partitioned by run, then by order month.
@@ -104,7 +105,8 @@ class IncrementalReports:
         path = f"{self.root}/commits"
         if not path_exists(self.spark, path):
             return []
-        rows = self.spark.read.parquet(path).select("run", "cutoff").collect()
+        # A first commit that was interrupted leaves the folder without any file.
+        rows = self.spark.read.schema("cutoff long, run int").parquet(path).collect()
         return sorted((int(r.run), int(r.cutoff)) for r in rows)
 
     def _commit(self, run: int, cutoff: int) -> None:
@@ -136,21 +138,17 @@ class IncrementalReports:
         return (self.spark.read.schema(_LOADED_SCHEMA).parquet(f"{self.root}/loaded")
                 .where(F.col("run") <= upto))
 
-    def run(self, source: DataFrame, cutoff_micros: int, stop_after: int | None = None) -> int:
-        """Take the lines loaded up to ``cutoff_micros`` and update every table.
-
-        ``stop_after`` ends the run, uncommitted, after that many tables have
-        been written; it exists to exercise recovery.
-        """
+    def run(self, source: DataFrame, cutoff_micros: int) -> int:
+        """Take the lines loaded up to ``cutoff_micros`` and update every table."""
         done = self.committed()
         last_run, last_cut = done[-1] if done else (0, None)
         if last_cut is not None and cutoff_micros < last_cut:
             raise ValueError("cutoff is before the last committed cutoff")
         run = last_run + 1
-        loaded_at = F.unix_micros(F.col("ingested_at"))
-        new = source.where(loaded_at <= F.lit(cutoff_micros))
+        # Compared as timestamps, so that the scan can skip what was loaded before.
+        new = source.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(cutoff_micros)))
         if last_cut is not None:
-            new = new.where(loaded_at > F.lit(last_cut))
+            new = new.where(F.col("ingested_at") > F.timestamp_micros(F.lit(last_cut)))
         (new.select(*ORDER_LINE_COLUMNS, month_key(F.col("date")).alias("order_month"))
          .write.mode("overwrite").partitionBy("order_month")
          .parquet(f"{self.root}/loaded/run={run}"))
@@ -185,7 +183,6 @@ class IncrementalReports:
                 tables[name] = None  # written as its two parts below
             else:
                 tables[name] = full[name]
-        names = self.tables if stop_after is None else self.tables[:stop_after]
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in _STAT_COLUMNS])
 
         def store(df: DataFrame, path: str) -> None:
@@ -203,10 +200,8 @@ class IncrementalReports:
 
         # The tables are independent jobs; submitting them together overlaps their stages.
         with ThreadPoolExecutor(max_workers=4) as pool:
-            for f in [pool.submit(write, name) for name in names]:
+            for f in [pool.submit(write, name) for name in self.tables]:
                 f.result()
-        if stop_after is not None:
-            raise RuntimeError(f"run {run} stopped after {len(names)} tables")
         self._commit(run, cutoff_micros)
         return run
 
@@ -219,7 +214,8 @@ class IncrementalReports:
                                     [F.col(c).isNull() for c in _STAT_COLUMNS]))
         before = cleaning.apply_cleaning(gaps, old)
         after = cleaning.apply_cleaning(gaps, new)
-        return before.unionByName(after)
+        # Lines that are filled as before cancel out; few differ.
+        return staged(before.exceptAll(after).unionByName(after.exceptAll(before)), "refilled")
 
     def _merge(self, name: str, last_run: int, clean: DataFrame, batch_clean: DataFrame,
                moved: DataFrame | None, run: int, stats: cleaning.CleaningStats) -> DataFrame:
@@ -244,8 +240,8 @@ class IncrementalReports:
         return spec.finish(kept.unionByName(fresh.select(*previous.columns)))
 
     def _full_tables(self, clean: DataFrame) -> dict[str, DataFrame]:
-        first = cohorts.first_purchase_month(clean)
-        months = cohorts.customer_months(clean, first)
+        months = staged(cohorts.customer_months(clean), "customer-months")
+        first = staged(cohorts.first_months(months), "first-purchases")
         sizes = cohorts.cohort_sizes(first)
         activity = cohorts.cohort_activity(months)
         month_list = cohorts.observed_months(months)
@@ -262,6 +258,6 @@ def load_cutoffs(lines: DataFrame, runs: int) -> list[int]:
     lo, hi = lines.agg(F.min(F.unix_micros("ingested_at")),
                        F.max(F.unix_micros("ingested_at"))).first()
     if lo is None:
-        return []
+        return [0]  # one run over no lines gives empty tables
     step = (hi - lo) / max(runs, 1)
     return [int(lo + step * k) for k in range(1, runs)] + [int(hi)]

@@ -22,7 +22,7 @@ from ordermart.operators import (
 from ordermart.plans import dashboard, pipeline
 from ordermart.plans.incremental import IncrementalReports, load_cutoffs
 from ordermart.schema import REPORT_TABLES
-from ordermart.session import scratch_path
+from ordermart.session import scratch_path, staged
 from ordermart.sources import csv_files, feed, generator
 from ordermart.sources.store import TableStore
 from ordermart.sources.tables import SOURCE_TABLES, read_order_lines, read_source, table_path
@@ -32,6 +32,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.orders_clean(read_order_lines(spark, root))
 
 
+def _dated(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with their months, for reports that use nothing that cleaning fills."""
+    return cleaning.dated_lines(read_order_lines(spark, root))
+
+
 # --- cleaning steps ---------------------------------------------------------
 
 def orders_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -180,48 +185,46 @@ def top_products_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def first_purchase_month(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer: the smallest ``year_month`` of their rows."""
-    return cohorts.first_purchase_month(_clean(spark, root))
+    return cohorts.first_purchase_month(_dated(spark, root))
 
 
 def df_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Every cleaned line with its customer's cohort month and its own activity month."""
-    return cohorts.df_cohort(_clean(spark, root))
+    first = staged(cohorts.first_purchase_month(_dated(spark, root)), "first-purchases")
+    return cohorts.df_cohort(_clean(spark, root), first)
 
 
-def _cohort_base(spark: SparkSession, root: str):
-    clean = _clean(spark, root)
-    first = cohorts.first_purchase_month(clean)
-    return clean, first, cohorts.customer_months(clean, first)
+def _customer_months(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored (customer, month) pairs, and the customers per cohort."""
+    months = staged(cohorts.customer_months(lines), "customer-months")
+    return months, cohorts.cohort_sizes(cohorts.first_months(months))
 
 
 def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers per cohort month."""
-    return cohorts.cohort_sizes(cohorts.first_purchase_month(_clean(spark, root)))
+    return cohorts.cohort_sizes(cohorts.first_purchase_month(_dated(spark, root)))
 
 
 def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
     """Active customers per (cohort, activity month), from ``customer_months``."""
-    _, _, months = _cohort_base(spark, root)
-    return cohorts.cohort_activity(months)
+    return cohorts.cohort_activity(cohorts.customer_months(_dated(spark, root)))
 
 
 def retention_rates_long(spark: SparkSession, root: str) -> DataFrame:
     """Active customers over cohort size, to four places, per (cohort, month)."""
-    _, first, months = _cohort_base(spark, root)
-    return cohorts.retention_rates_long(cohorts.cohort_activity(months),
-                                        cohorts.cohort_sizes(first))
+    months, sizes = _customer_months(_dated(spark, root))
+    return cohorts.retention_rates_long(cohorts.cohort_activity(months), sizes)
 
 
 def retention(spark: SparkSession, root: str) -> DataFrame:
     """Wide matrix: per cohort, active customers in each observed month, then the size."""
-    _, first, months = _cohort_base(spark, root)
-    return cohorts.retention(cohorts.cohort_activity(months), cohorts.cohort_sizes(first),
+    months, sizes = _customer_months(_dated(spark, root))
+    return cohorts.retention(cohorts.cohort_activity(months), sizes,
                              cohorts.observed_months(months))
 
 
 def _rates_wide(spark: SparkSession, root: str):
-    _, first, months = _cohort_base(spark, root)
-    sizes = cohorts.cohort_sizes(first)
+    months, sizes = _customer_months(_dated(spark, root))
     month_list = cohorts.observed_months(months)
     rates = cohorts.retention_rates_long(cohorts.cohort_activity(months), sizes)
     return cohorts.retention_rate(rates, month_list), sizes, month_list
@@ -250,37 +253,35 @@ def retention_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 def month_index(spark: SparkSession, root: str) -> DataFrame:
     """0-based position of each month that has rows, in calendar order."""
-    return cohorts.month_index(_clean(spark, root))
+    return cohorts.month_index(_dated(spark, root))
 
 
 def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and active customers per (cohort, month), and revenue per cohort member."""
-    _, first, months = _cohort_base(spark, root)
-    return cohorts.cohort_revenue(months, cohorts.cohort_sizes(first))
+    return cohorts.cohort_revenue(*_customer_months(_clean(spark, root)))
 
 
 def clv_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime value summarised per acquisition cohort."""
-    clean = _clean(spark, root)
-    return cohorts.clv_by_cohort(reports.clv(clean), cohorts.first_purchase_month(clean))
+    return cohorts.clv_by_cohort(reports.clv(_clean(spark, root)))
 
 
 def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Each month's revenue, customers and orders split into new and returning customers."""
-    clean = _clean(spark, root)
-    return cohorts.new_vs_returning_revenue(clean, cohorts.first_purchase_month(clean))
+    first = staged(cohorts.first_purchase_month(_dated(spark, root)), "first-purchases")
+    return cohorts.new_vs_returning_revenue(_clean(spark, root), first)
 
 
 # --- distributions and labels -----------------------------------------------
 
 def clv_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Customers per equal-width bin of lifetime value; empty bins are absent."""
-    return distributions.clv_histogram(reports.clv(_clean(spark, root)))
+    return distributions.clv_histogram(staged(reports.clv(_clean(spark, root)), "clv"))
 
 
 def clv_tenure_grid(spark: SparkSession, root: str) -> DataFrame:
     """Customers per (tenure bin, value bin), per bin of each axis, and in total."""
-    return distributions.clv_tenure_grid(reports.clv(_clean(spark, root)))
+    return distributions.clv_tenure_grid(staged(reports.clv(_clean(spark, root)), "clv"))
 
 
 def kpi_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -306,6 +307,16 @@ def forecast_smoothed(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_smoothed(reports.monthly_revenue(_clean(spark, root)))
 
 
+def forecast_labels(spark: SparkSession, root: str, method: str = "linear",
+                    alpha: float = 0.3) -> DataFrame:
+    """The next months' forecast as shown: month and whole dollars."""
+    if method not in ("linear", "smoothed"):
+        raise ValueError("method must be 'linear' or 'smoothed'")
+    monthly = reports.monthly_revenue(_clean(spark, root))
+    return labels.forecast_labels(forecast.forecast_linear(monthly) if method == "linear"
+                                  else forecast.forecast_smoothed(monthly, alpha=alpha))
+
+
 def history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Monthly history (kind ``history``) followed by a forecast (kind ``forecast``)."""
     return forecast.history_with_forecast(reports.monthly_revenue(_clean(spark, root)))
@@ -338,7 +349,7 @@ def approx_median_price_by_category(spark: SparkSession, root: str) -> DataFrame
 
 def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers per month."""
-    return approx.approx_monthly_customers(_clean(spark, root))
+    return approx.approx_monthly_customers(_dated(spark, root))
 
 
 def approx_product_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -351,20 +362,29 @@ def approx_product_customers(spark: SparkSession, root: str) -> DataFrame:
 # under the cluster's shared checkpoint folder.
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
-
     return out or scratch_path(spark, name)
 
 
-def csv_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Typed sales rows from the delivered CSV lines in ``feed_lines``; bad lines left out."""
+def _read_feed(spark: SparkSession, root: str, out: str | None) -> TableStore:
+    """The delivered lines read once: typed rows and the quarantine, stored by name."""
+    store = TableStore(spark, _out(spark, out, "feed"))
+    parsed = staged(feed.parse_feed(read_source(spark, root, "feed_lines")), "feed-parsed")
+    store.write("sales_rows", feed.extract_rows(parsed), zero_fill=False)
+    store.write("feed_quarantine", feed.quarantine(parsed), zero_fill=False)
+    return store
 
-    return feed.csv_extract(read_source(spark, root, "feed_lines"))
 
+def csv_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed sales rows from the delivered CSV lines in ``feed_lines``; bad lines are quarantined."""
+    return _read_feed(spark, root, out).read("sales_rows")
 
-def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered CSV lines that cannot be read as sales rows, with the reason."""
 
-    return feed.feed_quarantine(read_source(spark, root, "feed_lines"))
+def feed_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delivered CSV lines that cannot be read as sales rows, with the reason, as stored."""
+    store = TableStore(spark, _out(spark, out, "feed"))
+    store.write("feed_quarantine", feed.feed_quarantine(read_source(spark, root, "feed_lines")),
+                zero_fill=False)
+    return store.read("feed_quarantine")
 
 
 def csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -382,6 +402,11 @@ def stored_monthly_revenue(spark: SparkSession, root: str, out: str | None = Non
     return store.read("monthly_revenue")
 
 
+def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The stored monthly revenue series, in month order."""
+    return reports.revenue_trend(stored_monthly_revenue(spark, root))
+
+
 def growth_labels(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue with growth as signed percent text."""
     return labels.growth_labels(stored_monthly_revenue(spark, root))
@@ -412,12 +437,13 @@ def dashboard_datasets(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def generate_sales(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
-                   out: str | None = None) -> DataFrame:
+                   customers: int = 800, out: str | None = None) -> DataFrame:
     """Generate as many rows as the loaded order lines hold (or ``n``) and write them."""
-    rows = n if n is not None else read_order_lines(spark, root).count()
+    rows = n if n is not None else max(read_order_lines(spark, root).count(), 1)
     df = generator.generate_sales(
-        spark, max(int(rows), 1), seed, read_source(spark, root, "product_catalog"),
-        read_source(spark, root, "sales_staff"), read_source(spark, root, "sales_regions"))
+        spark, rows, seed, read_source(spark, root, "product_catalog"),
+        read_source(spark, root, "sales_staff"), read_source(spark, root, "sales_regions"),
+        customers)
     path = _out(spark, out, "generated-sales")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -465,7 +491,7 @@ def incremental_monthly_merge(spark: SparkSession, root: str, out: str | None =
 
 def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per cohort: customers, and the share who bought again within each window of days."""
-    return cohorts.customer_repeat_rate(_clean(spark, root))
+    return cohorts.customer_repeat_rate(_dated(spark, root))
 
 
 def region_category_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -475,7 +501,8 @@ def region_category_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Orders per equal-width bin of order value (revenue summed over an order's lines)."""
-    return distributions.order_value_distribution(reports.order_values(_clean(spark, root)))
+    return distributions.order_value_distribution(
+        staged(reports.order_values(_clean(spark, root)), "order-values"))
 
 
 def seller_region_mismatch(spark: SparkSession, root: str) -> DataFrame:

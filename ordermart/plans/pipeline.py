@@ -10,6 +10,7 @@ stored with numeric nulls as 0 and replaces the earlier version.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import cleaning, cohorts, reports
 from ordermart.schema import ORDER_LINE_COLUMNS, REPORT_TABLES
-from ordermart.session import remove_path, stage
+from ordermart.session import remove_path, stage, staged
 from ordermart.sources import feed
 from ordermart.sources.store import TableStore
 
 
 def report_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The ten reporting tables derived from one set of cleaned rows."""
-    first = cohorts.first_purchase_month(clean)
-    months = cohorts.customer_months(clean, first)
+    months = staged(cohorts.customer_months(clean), "customer-months")
+    first = staged(cohorts.first_months(months), "first-purchases")
     sizes = cohorts.cohort_sizes(first)
     activity = cohorts.cohort_activity(months)
     month_list = cohorts.observed_months(months)
@@ -54,11 +55,11 @@ def stored_row_counts(store: TableStore, names: list[str]) -> DataFrame:
 
 def write_report_tables(spark: SparkSession, clean: DataFrame, store: TableStore) -> DataFrame:
     """Stage the cleaned rows once, then derive, store and count the ten tables."""
-    staged, staged_path = stage(clean, spark, "orders-clean")
+    lines, lines_path = stage(clean, spark, "orders-clean")
     try:
-        store.write_all(report_tables(staged))
+        store.write_all(report_tables(lines))
     finally:
-        remove_path(spark, staged_path)
+        remove_path(spark, lines_path)
     return stored_row_counts(store, REPORT_TABLES)
 
 
@@ -67,9 +68,24 @@ def build_report_tables(spark: SparkSession, lines: DataFrame, store: TableStore
     return write_report_tables(spark, cleaning.orders_clean(lines), store)
 
 
-def _inside(path: str, folder: str) -> bool:
-    path, folder = os.path.normpath(path), os.path.normpath(folder)
-    return path == folder or path.startswith(folder + os.sep)
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, ended by a slash; links in local paths resolved."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(hadoop).toUri()
+    place = os.path.normpath(uri.getPath())
+    if uri.getScheme() == "file":
+        place = os.path.realpath(place)
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{place.rstrip('/')}/"
+
+
+def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an output folder that holds an input or lies inside one, however it is written."""
+    out = _qualified(spark, output)
+    for path in inputs:
+        there = _qualified(spark, path)
+        if out.startswith(there) or there.startswith(out):
+            raise ValueError(f"output folder {output} overlaps the input {path}")
 
 
 def run_etl(spark: SparkSession, feed_lines: DataFrame, store: TableStore,
@@ -79,18 +95,43 @@ def run_etl(spark: SparkSession, feed_lines: DataFrame, store: TableStore,
     The quarantine is stored as the table ``feed_quarantine``. The output root
     must not hold any of ``input_paths``, nor lie inside one of them.
     """
-    for p in input_paths:
-        if _inside(p, store.root) or _inside(store.root, p):
-            raise ValueError(f"output folder {store.root} overlaps the input {p}")
+    check_apart(spark, store.root, input_paths)
     parsed, parsed_path = stage(feed.parse_feed(feed_lines), spark, "feed-parsed")
     try:
-        store.write("feed_quarantine", feed.quarantine(parsed), zero_fill=False)
-        good = feed.extract_rows(parsed)
-        lines = good.select(
-            *[F.lit(None).cast("long").alias(c) if c == "line_id"
-              else F.lit(None).cast("timestamp").alias(c) if c == "ingested_at"
-              else F.col(c) for c in ORDER_LINE_COLUMNS])
-        counts = build_report_tables(spark, lines, store)
+        return _load_parsed(spark, parsed, store)
+    finally:
+        remove_path(spark, parsed_path)
+
+
+def _load_parsed(spark: SparkSession, parsed: DataFrame, store: TableStore) -> DataFrame:
+    """Store the quarantine and the ten tables of parsed lines; return the tables' row counts."""
+    store.write("feed_quarantine", feed.quarantine(parsed), zero_fill=False)
+    good = feed.extract_rows(parsed)
+    lines = good.select(
+        *[F.lit(None).cast("long").alias(c) if c == "line_id"
+          else F.lit(None).cast("timestamp").alias(c) if c == "ingested_at"
+          else F.col(c) for c in ORDER_LINE_COLUMNS])
+    return build_report_tables(spark, lines, store)
+
+
+def load_csv_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Turn a folder of delivered CSV files into the ten tables and a quarantine.
+
+    Files in subfolders are read too. Returns one row per file: its path below
+    the folder, its data lines, and how many were loaded and quarantined. The
+    output replaces that of an earlier run and must lie apart from the input.
+    """
+    check_apart(spark, store.root, [folder])
+    delivered, delivered_path = stage(feed.read_delivered_files(spark, folder), spark, "delivered")
+    parsed, parsed_path = stage(feed.parse_feed(delivered), spark, "feed-parsed")
+    try:
+        _load_parsed(spark, parsed, store)
+        bad = F.col("reason").isNotNull()
+        found = parsed.groupBy("file_name").agg(
+            F.count("*").alias("data_lines"), F.count_if(~bad).alias("loaded_rows"),
+            F.count_if(bad).alias("quarantined_rows"))
+        files = delivered.select("file_name").distinct()
+        return staged(files.join(found, "file_name", "left").fillna(0), "delivered-files")
     finally:
         remove_path(spark, parsed_path)
-    return counts
+        remove_path(spark, delivered_path)

@@ -58,6 +58,19 @@ def stage(df, spark: SparkSession, name: str):
     return spark.read.parquet(path), path
 
 
+def staged(df, name: str):
+    """``df`` written to the shared folder and read back, with the schema it had.
+
+    The lineage ends there: a lost executor costs a re-read of its files. A
+    join with the stored copy sees a plain shuffle on that side, which lets
+    adaptive execution broadcast it by its real size or split a hot key.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run."""
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,8 @@ shortest round-trip form, so they read back to the same value.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Stands for null while reading. It is drawn anew for each process, so no text holds it.
+NULL_MARKER = f"\u0001null-{uuid.uuid4().hex}\u0001"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV files under ``path`` with the rows of ``df``."""
     # An empty string is written as a quoted empty field, a null as nothing.
@@ -35,8 +41,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``write_csv`` with a declared schema."""
     # The parser hands an unquoted empty field over as ``nullValue`` and a quoted
-    # one as ``emptyValue``; a sentinel keeps the two apart.
-    return (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001")
+    # one as ``emptyValue``; a marker that no field can hold keeps the two apart.
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", NULL_MARKER)
             .option("emptyValue", "").option("multiLine", "true")
             .option("mode", "FAILFAST").schema(schema).csv(path))
 

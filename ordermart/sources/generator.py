@@ -7,11 +7,10 @@ rows however Spark partitions the work: there is no shared random stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import round_half_even
-from ordermart.operators.lookup import bounded_rows
 
 # Units per line, 1 to 15, with these relative weights (normalised before use).
 QUANTITY_WEIGHTS = [0.35, 0.25, 0.15, 0.10, 0.05, 0.03, 0.02, 0.015, 0.01, 0.008, 0.005, 0.004,
@@ -49,46 +48,44 @@ def generate_sales(spark: SparkSession, n: int, seed: int, catalog: DataFrame,
                    partitions: int | None = None) -> DataFrame:
     """``n`` seeded sales rows drawn from the catalogue, staff and region lookups.
 
-    The lookups are small, fixed tables; they are read once (after a size
-    check) and become literal arrays in the plan, so generation is a single
-    map-only stage over ``spark.range``.
+    Region and category are drawn by weight from one plan literal per region
+    and category. Product and seller are then drawn by their number within
+    them and joined from the lookups, which may have any size.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    cat_rows = bounded_rows(catalog.orderBy("product_key"))
-    staff_rows = bounded_rows(staff.orderBy("staff_key"))
-    region_rows = bounded_rows(regions.orderBy("region_key"))
-    if cat_rows is None or staff_rows is None or region_rows is None:
-        raise ValueError("lookup tables are too large to inline")
-
-    categories, cat_weight = [], {}
-    products: dict[str, list] = {}
-    for r in cat_rows:
-        if r["product_category"] not in cat_weight:
-            categories.append(r["product_category"])
-            cat_weight[r["product_category"]] = r["category_weight"]
-        products.setdefault(r["product_category"], []).append(
-            (r["product_name"], r["price_low"], r["price_high"]))
-    region_names = [r["region"] for r in region_rows]
-    sellers: dict[str, list[str]] = {}
-    for r in staff_rows:
-        sellers.setdefault(r["region"], []).append(r["salesperson"])
+    if customers < 1:
+        raise ValueError("customers must be at least 1")
+    weighted = {
+        key: table.groupBy(key).agg(F.min(weight)).orderBy(key).collect()
+        for table, key, weight in ((catalog, "product_category", "category_weight"),
+                                   (regions, "region", "sales_weight"))}
+
+    def numbered(table: DataFrame, key: str, order: str) -> DataFrame:
+        """The table's rows numbered from 0 within ``key``, with their count there."""
+        own = Window.partitionBy(key)
+        return table.withColumns({"place": F.row_number().over(own.orderBy(order)) - 1,
+                                  "places": F.count("*").over(own)})
+
+    products = numbered(catalog, "product_category", "product_key")
+    sellers = numbered(staff, "region", "staff_key")
 
     rid = F.col("id")
     u = {tag: uniform(seed, tag, rid) for tag in
          ["date", "customer", "region", "category", "product", "price", "quantity", "seller",
           "null_revenue", "null_price", "null_name"]}
 
-    region = _pick_weighted(u["region"], region_names, [r["sales_weight"] for r in region_rows])
-    category = _pick_weighted(u["category"], categories, [cat_weight[c] for c in categories])
-    product_map = F.create_map(*[x for c in categories for x in (
-        F.lit(c), F.array(*[F.struct(F.lit(nm).alias("name"), F.lit(lo).alias("lo"),
-                                     F.lit(hi).alias("hi")) for nm, lo, hi in products[c]]))])
-    seller_map = F.create_map(*[x for reg in region_names for x in (
-        F.lit(reg), F.array(*[F.lit(s) for s in sellers.get(reg, [])]))])
+    region, category = (
+        _pick_weighted(u[tag], [r[0] for r in weighted[key]], [r[1] for r in weighted[key]])
+        for tag, key in (("region", "region"), ("category", "product_category")))
 
-    def pick(arr: Column, draw: Column) -> Column:
-        return F.element_at(arr, (F.floor(draw * F.size(arr)) + 1).cast("int"))
+    def drawn_from(rows: DataFrame, table: DataFrame, key: str, draw: Column,
+                   columns: list[str]) -> DataFrame:
+        """``rows`` with ``columns`` of the row drawn among the table's rows of the same ``key``."""
+        sizes = table.select(key, "places").distinct()
+        return (rows.join(sizes, key, "left")
+                .withColumn("place", F.floor(draw * F.col("places")).cast("int")).drop("places")
+                .join(table.select(key, "place", *columns), [key, "place"], "left").drop("place"))
 
     base = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
     drawn = base.select(
@@ -99,15 +96,16 @@ def generate_sales(spark: SparkSession, n: int, seed: int, catalog: DataFrame,
         .alias("customer_id"),
         region.alias("region"),
         category.alias("product_category"),
-    ).withColumn("product", pick(product_map[F.col("product_category")], u["product"]))
+    )
+    drawn = drawn_from(drawn, products, "product_category", u["product"],
+                       ["product_name", "price_low", "price_high"])
+    drawn = drawn_from(drawn, sellers, "region", u["seller"], ["salesperson"])
     quantity = _pick_weighted(u["quantity"], list(range(1, 16)), QUANTITY_WEIGHTS).cast("long")
-    price = round_half_even(F.col("product.lo") + u["price"] * (F.col("product.hi")
-                                                                - F.col("product.lo")), 2)
+    price = round_half_even(F.col("price_low") + u["price"] * (F.col("price_high")
+                                                               - F.col("price_low")), 2)
     rows = drawn.select(
         rid, "date", "customer_id", "region", "product_category",
-        F.col("product.name").alias("product_name"), price.alias("unit_price"),
-        quantity.alias("quantity"),
-        pick(seller_map[F.col("region")], u["seller"]).alias("salesperson"))
+        "product_name", price.alias("unit_price"), quantity.alias("quantity"), "salesperson")
     revenue = round_half_even(F.col("quantity") * F.col("unit_price"), 2)
     return rows.select(
         F.format_string("ORD-%06d", rid + 1).alias("order_id"),

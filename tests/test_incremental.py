@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -14,15 +15,17 @@ def norm(df):
                    for r in df.collect())
 
 
-def test_stopped_run_leaves_tables_and_resumes(spark, scratch_dir):
+def test_stopped_run_leaves_tables_and_resumes(spark, scratch_dir, monkeypatch):
     lines = read_order_lines(spark, data_dir("sf0.001"))
     inc = IncrementalReports(spark, f"{scratch_dir}/inc", ["clv", "monthly_revenue"],
                              zero_fill=False)
     cuts = load_cutoffs(lines, 3)
     inc.run(lines, cuts[0])
     before = norm(inc.table("monthly_revenue"))
-    with pytest.raises(RuntimeError):
-        inc.run(lines, cuts[1], stop_after=1)
+    with monkeypatch.context() as broken:
+        broken.setattr(inc, "_commit", lambda run, cutoff: 1 / 0)  # stops before the commit
+        with pytest.raises(ZeroDivisionError):
+            inc.run(lines, cuts[1])
     # The stopped run committed nothing: readers still see run 1.
     assert [r for r, _ in inc.committed()] == [1]
     assert norm(inc.table("monthly_revenue")) == before
@@ -56,3 +59,19 @@ def test_orders_clean_appends_fixed_lines_and_refills_gaps(spark, scratch_dir):
     assert norm(inc.table("orders_clean")) == norm(full)
     counts = {r.table_name: r.row_count for r in inc.row_counts().collect()}
     assert counts["orders_clean"] == counts["df_cohort"] == full.count()
+
+
+def test_interrupted_first_commit_and_no_lines(spark, scratch_dir):
+    lines = read_order_lines(spark, data_dir("sf0.001")).where("false")
+    os.makedirs(f"{scratch_dir}/inc/commits")
+    inc = IncrementalReports(spark, f"{scratch_dir}/inc", ["clv", "monthly_revenue"])
+    assert inc.committed() == []
+    for cutoff in load_cutoffs(lines, 3):
+        inc.run(lines, cutoff)
+    assert inc.table("clv").count() == inc.table("monthly_revenue").count() == 0
+
+
+def test_runs_scan_only_new_load_times(spark, scratch_dir):
+    lines = read_order_lines(spark, data_dir("sf0.001"))
+    new = lines.where(F.col("ingested_at") > F.timestamp_micros(F.lit(load_cutoffs(lines, 2)[0])))
+    assert "GreaterThan(ingested_at" in new._jdf.queryExecution().executedPlan().toString()

@@ -1,10 +1,10 @@
 """Plan checks: no Python in the hot path, pushed filters, pruned scans, checked broadcasts."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from ordermart.operators import lookup, reports
+from ordermart.operators import cleaning, cohorts, reports
 from ordermart.plans import jobs
+from ordermart.sources.tables import read_order_lines
 from tests.conftest import data_dir
 
 REPORTS = ["orders_clean", "clv", "monthly_revenue", "product_performance", "df_cohort",
@@ -30,14 +30,36 @@ def test_scan_is_pruned_and_filtered(spark):
     assert "salesperson" not in read and "ingested_at" not in read
 
 
-def test_small_lookup_is_broadcast_large_is_not(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.lit(1))
-    assert "BroadcastHashJoin" in plan_text(lookup.join_small(big, small, "k"))
-    large = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.lit(1))
-    joined = lookup.join_small(big, large, "k", max_rows=20)
-    assert not large.storageLevel.useMemory
-    assert joined.count() == 1000
+@pytest.mark.parametrize("name", ["df_cohort", "new_vs_returning_revenue"])
+def test_busiest_customer_is_split(spark, name):
+    # A reseller holds a tenth of all lines; without broadcasts its partition must be divided.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "1k",
+                "spark.sql.shuffle.partitions": "16"}
+    lines = read_order_lines(spark, data_dir("sf0.01")).repartition(12)
+    clean = cleaning.orders_clean(lines)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = getattr(cohorts, name)(clean)
+        df.collect()
+        assert "skew=true" in plan_text(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name,scans", [("first_purchase_month", 1), ("month_index", 1),
+                                        ("retention_unpivot", 0), ("clv", 1), ("clv_histogram", 0)])
+def test_scans_left_in_the_final_plan(spark, name, scans):
+    # What a report reads more than once is stored first; the lines are scanned once more at most.
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert text.count("order_lines.parquet") == scans
 
 
 def test_windows_run_after_aggregation(spark):

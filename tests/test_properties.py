@@ -39,7 +39,7 @@ def test_cohort_sizes_sum_to_customers(clean):
 def test_retention_starts_at_one_and_stays_in_range(clean):
     first = cohorts.first_purchase_month(clean)
     rates = cohorts.retention_rates_long(
-        cohorts.cohort_activity(cohorts.customer_months(clean, first)),
+        cohorts.cohort_activity(cohorts.customer_months(clean)),
         cohorts.cohort_sizes(first)).collect()
     assert all(0 < r.retention_rate <= 1 for r in rates)
     assert all(r.retention_rate == 1.0 for r in rates if r.cohort_month == r.activity_month)

@@ -77,8 +77,9 @@ def test_all_null_group_sums_to_zero(spark):
 
 def test_cohorts(clean):
     first = cohorts.first_purchase_month(clean)
-    months = cohorts.customer_months(clean, first)
+    months = cohorts.customer_months(clean)
     sizes = cohorts.cohort_sizes(first)
+    assert sorted(cohorts.first_months(months).collect()) == sorted(first.collect())
     activity = cohorts.cohort_activity(months)
     month_list = cohorts.observed_months(months)
     assert month_list == ["2023-11", "2023-12", "2024-02"]
