@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import exact_dedup, mixing, near_dup, packing, quality, queries
-from ordermart.llm.staging import read_table, staged
+from ordermart.llm.tables import read_table
+from ordermart.session import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.staging import rows_of, staged
+from ordermart.llm.tables import rows_of
+from ordermart.session import staged
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 

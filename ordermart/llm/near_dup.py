@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.llm.components import connected_components
-from ordermart.llm.staging import rows_of, staged
+from ordermart.llm.tables import rows_of
+from ordermart.session import staged
 
 CACHED_WORDS = 200_000
 BLOCK = 512

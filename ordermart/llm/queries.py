@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.llm import (
     chat, exact_dedup, language, licenses, mixing, near_dup, nearest, packing, quality,
     token_counts)
-from ordermart.llm.staging import read_table
+from ordermart.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"

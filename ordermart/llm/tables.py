@@ -1,25 +1,10 @@
-"""Intermediate tables of the text operators, kept in the cluster's shared folder."""
+"""Reading the text tables and picking whole rows from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.session import scratch_path
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    The lineage ends there: a lost executor costs a re-read of its files, and
-    a join that follows sees plain shuffles on both sides, which adaptive
-    execution can split when one key is hot.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
