@@ -1,8 +1,9 @@
 """Load a folder of CSV sales exports from the command line.
 
-    spark-submit ordermart/load_csv.py INPUT_FOLDER OUTPUT_FOLDER
+    python -m ordermart.load_csv INPUT_FOLDER OUTPUT_FOLDER
 
-writes the ten reporting tables and the table of quarantined lines under the
+run where this package can be imported, or given to spark-submit with the
+package in --py-files, writes the ten reporting tables and the table of quarantined lines under the
 output folder and prints how many lines of each file were loaded.
 """
 

@@ -14,8 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ordermart.schema import SALES_SCHEMA
 from ordermart.sources import feed
+from ordermart.sources.store import path_exists
+
+# What ingested rows and quarantined lines have besides the sales columns.
+INGESTED_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("line_no", LongType()),
+    StructField("line", StringType()), StructField("reason", StringType())])
 
 
 def delivered_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -49,5 +57,9 @@ def start_feed_ingest(files: DataFrame, rows_path: str, quarantine_path: str, ch
 
 
 def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Everything ingested so far under ``path``."""
-    return spark.read.parquet(path).select(*columns)
+    """Everything ingested so far under ``path``; no rows if no file held any."""
+    known = [*SALES_SCHEMA, *INGESTED_SCHEMA]
+    schema = StructType([next(f for f in known if f.name == c) for c in columns])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
