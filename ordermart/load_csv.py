@@ -2,9 +2,9 @@
 
     python -m ordermart.load_csv INPUT_FOLDER OUTPUT_FOLDER
 
-run where this package can be imported, or given to spark-submit with the
-package in --py-files, writes the ten reporting tables and the table of quarantined lines under the
-output folder and prints how many lines of each file were loaded.
+writes the ten reporting tables and the table of quarantined lines under the
+output folder and prints how many lines of each file were loaded. On a
+cluster, give this file to spark-submit and the package in --py-files.
 """
 
 from __future__ import annotations

@@ -155,6 +155,17 @@ def drop_missing_keys(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("order_id").isNotNull() & F.col("date").isNotNull())
 
 
+def current_order_lines(lines: DataFrame) -> DataFrame:
+    """One row per source line: the version loaded last.
+
+    Versions loaded at the same time are compared column by column, and the
+    greater one stays (null is least), so the result never depends on row order.
+    """
+    order = ["ingested_at", *(c for c in ORDER_LINE_COLUMNS if c not in ("line_id", "ingested_at"))]
+    latest = lines.groupBy("line_id").agg(F.max(F.struct(*order)).alias("row"))
+    return latest.select("line_id", "row.*").select(*ORDER_LINE_COLUMNS)
+
+
 def dated_lines(lines: DataFrame) -> DataFrame:
     """The lines that cleaning keeps, with ``month`` and ``year_month`` but nothing filled.
 
@@ -275,6 +286,16 @@ SELECT line_id, order_id, date, customer_id, product_category, product_name, qua
 FROM order_lines
 """
 
+CURRENT_ORDER_LINES_SQL = """
+SELECT * FROM order_lines
+QUALIFY row_number() OVER (
+  PARTITION BY line_id
+  ORDER BY ingested_at DESC NULLS LAST, order_id DESC NULLS LAST, date DESC NULLS LAST,
+           customer_id DESC NULLS LAST, product_category DESC NULLS LAST,
+           product_name DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+           revenue DESC NULLS LAST, region DESC NULLS LAST, salesperson DESC NULLS LAST) = 1
+"""
+
 DROP_MISSING_KEYS_SQL = """
 SELECT * FROM order_lines WHERE order_id IS NOT NULL AND date IS NOT NULL
 """

@@ -78,6 +78,41 @@ def forecast_smoothed(series: DataFrame, by: list[str] | None = None,
     return steps.select(*by, "year_month", F.col("level").alias("predicted_revenue"))
 
 
+def forecast_seasonal(monthly: DataFrame, n_periods: int = 3) -> DataFrame:
+    """Forecast by trend and month of the year, with a 95% prediction interval.
+
+    Least squares of one slope and one level per month of the year: taking
+    each month's own means off both sides leaves a plain line through the
+    origin. Months of the year never seen get no row, and there are none at
+    all while the series has no more values than the model has parameters.
+    """
+    place = (F.substring("year_month", 1, 4).cast("int") * 12
+             + F.substring("year_month", 6, 2).cast("int"))
+    series = monthly.where(F.col("total_revenue").isNotNull()).select(
+        "year_month", F.substring("year_month", 6, 2).alias("season"), place.alias("t"),
+        F.col("total_revenue").alias("y"))
+    seasons = series.groupBy("season").agg(
+        F.count("*").alias("seen"), F.avg("t").alias("mean_t"), F.avg("y").alias("mean_y"))
+    dt, dy = F.col("t") - F.col("mean_t"), F.col("y") - F.col("mean_y")
+    free = F.count("*") - F.count_distinct("season") - 1
+    fit = (
+        series.join(seasons, "season")
+        .agg(F.sum(dt * dt).alias("tt"), F.sum(dt * dy).alias("ty"), F.sum(dy * dy).alias("yy"),
+             free.alias("free"), F.max("year_month").alias("last_month"), F.max("t").alias("last_t"))
+        .where("free > 0").withColumn("slope", F.col("ty") / F.col("tt"))
+        .withColumn("variance", F.greatest(F.col("yy") - F.col("slope") * F.col("ty"), F.lit(0.0))
+                    / F.col("free")))
+    ahead = F.col("last_t") + F.col("h") - F.col("mean_t")
+    value = F.col("mean_y") + F.col("slope") * ahead
+    margin = 1.96 * F.sqrt(F.col("variance") * (1 + 1 / F.col("seen") + ahead * ahead / F.col("tt")))
+    return (
+        _horizon(fit, n_periods).withColumn("season", F.substring("year_month", 6, 2))
+        .join(seasons, "season")
+        .select("year_month", value.alias("predicted_revenue"), (value - margin).alias("lower_95"),
+                (value + margin).alias("upper_95"))
+        .orderBy("year_month"))
+
+
 def history_with_forecast(monthly: DataFrame, method: str = "linear", alpha: float = 0.3,
                           n_periods: int = 3) -> DataFrame:
     """Monthly history (kind ``history``) followed by a forecast (kind ``forecast``)."""

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.money import cents
+
 from ordermart.functions.months import month_key
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -188,3 +193,39 @@ SELECT c.year_month, sum(n)::BIGINT AS total_lines, sum(n - 1)::BIGINT AS exact_
 FROM copies c JOIN loads l ON c.year_month = l.year_month
 GROUP BY c.year_month
 """
+
+
+# What each stored report is grouped by, and the column that holds its revenue.
+RECONCILED = {
+    "df_cohort": ([], "revenue"),
+    "clv": (["customer_id"], "customer_lifetime_value"),
+    "product_performance": (["product_name", "product_category"], "total_revenue"),
+    "category_performance": (["product_category"], "total_revenue"),
+    "regional_breakdown": (["region"], "total_revenue"),
+    "monthly_revenue": ([], "total_revenue"),
+    "salesperson_perf": (["salesperson"], "total_revenue"),
+}
+
+
+def report_reconciliation(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Whether each stored report accounts for all cleaned revenue, to the cent.
+
+    ``read`` returns a stored table by name. A report leaves out the lines that
+    have no value for a column it groups by; their revenue is shown apart.
+    """
+    clean, checks = read("orders_clean"), []
+    amount = cents(F.col("revenue"))
+    missing = {name: reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys], F.lit(False))
+               for name, (keys, _) in RECONCILED.items()}
+    totals = clean.agg(F.coalesce(F.sum(amount), F.lit(0)).alias("clean"), *[
+        F.coalesce(F.sum(F.when(gone, amount)), F.lit(0)).alias(name)
+        for name, gone in missing.items()]).select("clean", F.explode(F.create_map(*[
+            x for name in missing for x in (F.lit(name), F.col(name))])).alias("table_name", "keyless"))
+    for name, (_, column) in RECONCILED.items():
+        checks.append(read(name).agg(F.coalesce(F.sum(cents(F.col(column))), F.lit(0)).alias("stored"))
+                      .select(F.lit(name).alias("table_name"), "stored"))
+    return reduce(DataFrame.unionByName, checks).join(totals, "table_name").select(
+        "table_name", (F.col("stored") / 100.0).alias("stored_revenue"),
+        (F.col("keyless") / 100.0).alias("keyless_revenue"),
+        (F.col("clean") / 100.0).alias("clean_revenue"),
+        (F.col("stored") + F.col("keyless") == F.col("clean")).alias("balanced"))

@@ -531,3 +531,28 @@ def duplicate_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
 def resent_files(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: its line count and how many files carry exactly the same lines."""
     return feed.resent_files(read_source(spark, root, "feed_lines"))
+
+
+def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each source line, without double loads and re-deliveries."""
+    return cleaning.current_order_lines(read_order_lines(spark, root))
+
+
+def consolidated_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Order lines and delivered CSV lines as one stored table, each source line once."""
+    return pipeline.consolidated_sales(
+        read_order_lines(spark, root), read_source(spark, root, "feed_lines"),
+        TableStore(spark, _out(spark, out, "consolidated")))
+
+
+def forecast_seasonal(spark: SparkSession, root: str) -> DataFrame:
+    """The next months' revenue by trend and month of the year, with a 95% interval."""
+    monthly = staged(reports.monthly_revenue(_clean(spark, root)), "monthly-revenue")
+    return forecast.forecast_seasonal(monthly)
+
+
+def report_reconciliation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the report tables, then check that each accounts for all cleaned revenue."""
+    store = TableStore(spark, _out(spark, out, "reports"))
+    pipeline.build_report_tables(spark, read_order_lines(spark, root), store)
+    return quality.report_reconciliation(store.read)

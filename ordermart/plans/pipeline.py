@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import cleaning, cohorts, reports
-from ordermart.schema import ORDER_LINE_COLUMNS, REPORT_TABLES
+from ordermart.schema import ORDER_LINE_COLUMNS, REPORT_TABLES, SALES_COLUMNS
 from ordermart.session import remove_path, stage, staged
 from ordermart.sources import feed
 from ordermart.sources.store import TableStore
@@ -135,3 +135,23 @@ def load_csv_folder(spark: SparkSession, folder: str, store: TableStore) -> Data
     finally:
         remove_path(spark, parsed_path)
         remove_path(spark, delivered_path)
+
+
+def consolidated_sales(lines: DataFrame, feed_lines: DataFrame, store: TableStore) -> DataFrame:
+    """Merge loaded order lines and delivered CSV lines, each source line once, and store both.
+
+    Order lines count in their latest version; files that repeat an earlier
+    file's content are left out. Nothing is filled in, and lines are never
+    matched across the two sources. Bad CSV lines go to the quarantine.
+    """
+    orders = cleaning.current_order_lines(lines).select(
+        F.lit("orders").alias("source"), F.col("line_id").alias("source_id"), *SALES_COLUMNS)
+    parsed = staged(feed.parse_feed(feed_lines), "feed-parsed")
+    store.write("feed_quarantine", feed.quarantine(parsed), zero_fill=False)
+    delivered = (
+        feed.extract_rows(parsed).join(feed.first_deliveries(feed_lines), "file_name", "left_semi")
+        .join(feed_lines.select("file_name", "line_no", "feed_line_id"), ["file_name", "line_no"])
+        .select(F.lit("feed").alias("source"), F.col("feed_line_id").alias("source_id"),
+                *SALES_COLUMNS))
+    store.write("consolidated_sales", orders.unionByName(delivered), zero_fill=False)
+    return store.read("consolidated_sales")

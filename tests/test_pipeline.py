@@ -1,10 +1,12 @@
 import os
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators.quality import report_reconciliation
 from ordermart.plans import dashboard, pipeline
-from ordermart.schema import REPORT_TABLES
+from ordermart.schema import ORDER_LINE_SCHEMA, REPORT_TABLES, SALES_COLUMNS
 from ordermart.sources import feed
 from ordermart.sources.store import MissingTableError, TableStore
 from ordermart.sources.tables import read_order_lines, read_source
@@ -70,3 +72,33 @@ def test_delivered_files_read_like_feed_lines(spark, scratch_dir):
     got = feed.read_delivered_files(spark, os.path.join(scratch_dir, "landing"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(
         (r.file_name, r.line_no, r.line) for r in rows)
+
+
+def test_consolidated_sales_ignore_repeated_loads(spark, scratch_dir):
+    # Lines made up for the test: one reloaded with a correction, one file sent again.
+    order = ("O1", date(2024, 1, 1), "C1", "Toys", "Ball", 1, 1.0, 1.0, "North", "Ann")
+    at = [datetime(2024, 1, day, tzinfo=timezone.utc) for day in (2, 3)]
+    lines = spark.createDataFrame(
+        [(1, *order, at[0]), (1, *order, at[0]), (1, "O9", *order[1:], at[1]), (2, *order, at[0])],
+        ORDER_LINE_SCHEMA)
+    header = ",".join(SALES_COLUMNS)
+    good = "F1,2024-01-01,C1,Toys,Ball,1,1.0,1.0,North,Ann"
+    feed = [(10, "b.csv", 1, header), (11, "b.csv", 2, good), (12, "b.csv", 3, good),
+            (20, "a_resend.csv", 1, header), (21, "a_resend.csv", 2, good), (22, "a_resend.csv", 3, good),
+            (30, "c.csv", 1, header), (31, "c.csv", 2, "short")]
+    feed_lines = spark.createDataFrame(
+        feed, "feed_line_id long, file_name string, line_no long, line string")
+    got = pipeline.consolidated_sales(lines, feed_lines, TableStore(spark, f"{scratch_dir}/all"))
+    assert sorted((r.source, r.source_id, r.order_id) for r in got.collect()) == [
+        ("feed", 11, "F1"), ("feed", 12, "F1"), ("orders", 1, "O9"), ("orders", 2, "O1")]
+
+
+def test_reports_account_for_all_revenue(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/checked")
+    pipeline.build_report_tables(spark, read_order_lines(spark, data_dir("odd")), store)
+    rows = report_reconciliation(store.read).collect()
+    assert len(rows) == 7 and all(r.balanced for r in rows)
+    short = TableStore(spark, f"{scratch_dir}/short")
+    short.write("clv", store.read("clv").limit(1))
+    read = lambda name: (short if name == "clv" else store).read(name)
+    assert [r.table_name for r in report_reconciliation(read).where("not balanced").collect()] == ["clv"]

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -58,10 +59,10 @@ def test_cohort_values(clean):
 def test_product_reports(clean):
     got = reports.product_monthly_revenue(clean)
     assert ("Ball", "2024-01", 10.0) in rows(got, "product_name", "year_month", "total_revenue")
-    share = {(r.year_month, r.product_category): r for r in
+    share = {(r.year_month, r.product_category): r.revenue_share for r in
              reports.category_monthly_share(clean).collect()}
-    assert len(share) == 4 and 60 / 75 < share["2024-02", "Books"][-1] * (
-        1 if share["2024-02", "Books"][-1] <= 1 else 0.01) < 66 / 75
+    assert share == {("2024-01", "Toys"): 1.0, ("2024-02", "Toys"): 10 / 75,
+                     ("2024-02", "Books"): 65 / 75, ("2024-04", "Books"): 1.0}
     top = topn.top_products_by_region(clean)
     assert {r.product_name for r in top.where("region = 'South'").collect()} == {"Ball", "Novel"}
     assert [r.product_name for r in topn.top_products(reports.product_performance(clean)).collect()
@@ -123,3 +124,25 @@ def test_parameters_out_of_range(spark):
             forecast.forecast_smoothed(series, alpha=alpha)
     with pytest.raises(ValueError):
         generator.generate_sales(spark, 0, 1, None, None, None)
+
+
+def test_seasonal_forecast_equals_least_squares(spark):
+    rng = np.random.default_rng(1)
+    t = np.array([i for i in range(30) if i not in (4, 16, 28)])  # May never occurs
+    season = t % 12
+    y = 50 * t + 100 * season + rng.normal(size=len(t)) * 20
+    monthly = spark.createDataFrame(
+        [(f"{2022 + i // 12}-{i % 12 + 1:02d}", float(v)) for i, v in zip(t, y, strict=True)],
+        "year_month string, total_revenue double")
+    months = sorted(set(season))
+    design = lambda at: np.array([[i, *(float(i % 12 == m) for m in months)] for i in at])
+    x = design(t)
+    beta, rss, _, _ = np.linalg.lstsq(x, y)
+    ahead = np.array([30, 31, 32])
+    new = design(ahead)
+    error = 1.96 * np.sqrt(rss[0] / (len(t) - len(months) - 1)
+                           * (1 + np.einsum("ij,jk,ik->i", new, np.linalg.inv(x.T @ x), new)))
+    got = np.array([r[1:] for r in forecast.forecast_seasonal(monthly).collect()])
+    assert np.allclose(got, np.stack([new @ beta, new @ beta - error, new @ beta + error], axis=1))
+    assert forecast.forecast_seasonal(monthly.limit(5)).count() == 0
+    assert len(forecast.forecast_seasonal(monthly.where("year_month < '2024-04'"), 3).collect()) == 2
