@@ -62,4 +62,4 @@ def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     schema = StructType([next(f for f in known if f.name == c) for c in columns])
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*columns)
