@@ -15,7 +15,7 @@ months follow each group's own last month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import money_sum
@@ -55,6 +55,14 @@ def forecast_linear(series: DataFrame, by: list[str] | None = None, value: str =
     return steps.select(*by, "year_month", predicted.alias("predicted_revenue"))
 
 
+def _smoothed_level(values: Column, alpha: float) -> Column:
+    """Level of exponential smoothing after an array of values in time order."""
+    return F.aggregate(
+        F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0))),
+        F.element_at(values, 1),
+        lambda level, y: F.lit(float(alpha)) * y + F.lit(1.0 - float(alpha)) * level)
+
+
 def forecast_smoothed(series: DataFrame, by: list[str] | None = None,
                       value: str = "total_revenue", alpha: float = 0.3,
                       n_periods: int = 3) -> DataFrame:
@@ -62,17 +70,11 @@ def forecast_smoothed(series: DataFrame, by: list[str] | None = None,
     if not 0.1 <= alpha <= 0.9:
         raise ValueError("alpha must lie in [0.1, 0.9]")
     by = list(by or [])
-    alpha_lit = F.lit(float(alpha))
-    keep = F.lit(1.0 - float(alpha))
     points = series.where(F.col(value).isNotNull()).groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("year_month", F.col(value).alias("y")))).alias("s"),
         F.max("year_month").alias("last_month"),
     ).where(F.size("s") > 0)
-    level = F.aggregate(
-        F.slice("s", 2, F.greatest(F.size("s") - 1, F.lit(0))),
-        F.element_at("s", 1)["y"],
-        lambda acc, p: alpha_lit * p["y"] + keep * acc,
-    )
+    level = _smoothed_level(F.col("s.y"), alpha)
     fitted = points.select(*by, "last_month", level.alias("level"))
     steps = _horizon(fitted, n_periods)
     return steps.select(*by, "year_month", F.col("level").alias("predicted_revenue"))
@@ -113,6 +115,40 @@ def forecast_seasonal(monthly: DataFrame, n_periods: int = 3) -> DataFrame:
         .orderBy("year_month"))
 
 
+def forecast_backtest(monthly: DataFrame, first: int = 12, n_periods: int = 3) -> DataFrame:
+    """How far each method would have been off in past months, by model and months ahead.
+
+    Every model forecasts from each month on, seeing only the values up to it,
+    once ``first`` of them exist. Windows over the series give what was known
+    then; a series is bounded by the number of months.
+    """
+    known = Window.orderBy("year_month")
+    series = monthly.where(F.col("total_revenue").isNotNull()).select(
+        "year_month", F.col("total_revenue").alias("y"),
+        F.row_number().over(known).cast("double").alias("t"))
+    seen = series.select(
+        "t", F.collect_list("y").over(known).alias("values"),
+        F.regr_slope("y", "t").over(known).alias("b"),
+        F.regr_intercept("y", "t").over(known).alias("a"),
+        F.array(*[F.struct(F.lit(h).cast("long").alias("horizon"), F.lead("y", h).over(known)
+                           .alias("actual")) for h in range(1, n_periods + 1)]).alias("ahead"),
+    ).where(F.col("t") >= first)
+    alphas = [step / 100 for step in range(10, 91, 5)]
+    levels = F.array(*[F.struct(F.lit(f"smoothed_{alpha:.2f}"),
+                                _smoothed_level(F.col("values"), alpha)) for alpha in alphas])
+    steps = seen.select("t", "a", "b", levels.alias("levels"), F.inline("ahead")).where(
+        F.col("actual").isNotNull())
+    linear = steps.select(
+        F.lit("linear").alias("model"), "horizon", "actual",
+        (F.col("a") + F.col("b") * (F.col("t") + F.col("horizon"))).alias("predicted"))
+    smoothed = steps.select("horizon", "actual", F.inline("levels").alias("model", "predicted"))
+    error = F.abs(F.col("predicted") - F.col("actual"))
+    return linear.unionByName(smoothed).groupBy("model", "horizon").agg(
+        F.count("*").alias("forecasts"), F.avg(error).alias("mean_abs_error"),
+        F.avg(F.when(F.col("actual") != 0, 100 * error / F.abs("actual")))
+        .alias("mean_abs_pct_error"))
+
+
 def history_with_forecast(monthly: DataFrame, method: str = "linear", alpha: float = 0.3,
                           n_periods: int = 3) -> DataFrame:
     """Monthly history (kind ``history``) followed by a forecast (kind ``forecast``)."""

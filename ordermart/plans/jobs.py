@@ -12,11 +12,13 @@ from ordermart.operators import (
     approx,
     cleaning,
     cohorts,
+    customer_value,
     distributions,
     forecast,
     labels,
     quality,
     reports,
+    star_schema,
     topn,
 )
 from ordermart.plans import dashboard, pipeline
@@ -556,3 +558,37 @@ def report_reconciliation(spark: SparkSession, root: str, out: str | None = None
     store = TableStore(spark, _out(spark, out, "reports"))
     pipeline.build_report_tables(spark, read_order_lines(spark, root), store)
     return quality.report_reconciliation(store.read)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far each forecasting method would have been off in past months."""
+    monthly = staged(reports.monthly_revenue(_clean(spark, root)), "monthly-revenue")
+    return forecast.forecast_backtest(monthly)
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and value scores of each customer."""
+    return customer_value.customer_rfm(staged(reports.clv(_clean(spark, root)), "clv"))
+
+
+def predicted_clv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each customer's predicted and actual spending over the last 90 days."""
+    clean = staged(_clean(spark, root).select("customer_id", "date", "revenue"), "purchases")
+    return customer_value.predicted_clv(clean, f"{_out(spark, out, 'customer-value')}/model")
+
+
+def _lookups(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [read_source(spark, root, name)
+            for name in ("product_catalog", "sales_regions", "sales_staff")]
+
+
+def sales_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the sales facts and their dimension tables; return the facts."""
+    return star_schema.write_star_schema(_clean(spark, root), *_lookups(spark, root),
+                                         TableStore(spark, _out(spark, out, "star")))
+
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue products bought together in one order, with support, confidence and lift."""
+    return star_schema.product_pairs(
+        star_schema.sales_facts(_clean(spark, root), *_lookups(spark, root)))
