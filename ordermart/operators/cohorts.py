@@ -50,6 +50,11 @@ def customer_months(clean: DataFrame) -> DataFrame:
         .groupBy("customer_id", F.col("year_month").alias("activity_month"))
         .agg(F.coalesce(F.sum(cents(F.col("revenue"))), F.lit(0)).alias("revenue_cents"))
     )
+    return with_cohort_month(pairs)
+
+
+def with_cohort_month(pairs: DataFrame) -> DataFrame:
+    """(customer, activity month) pairs tagged with each customer's first month."""
     own = Window.partitionBy("customer_id")
     return pairs.withColumn("cohort_month", F.min("activity_month").over(own))
 

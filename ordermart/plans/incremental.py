@@ -4,8 +4,9 @@ Lines are taken in runs by load time: a run with cutoff ``c`` takes the
 lines with ``ingested_at`` after the last committed cutoff and at or before
 ``c``. Everything a run writes goes to folders named after the run:
 
-``loaded/run=N``   the lines taken by run N, by order month (``order_month=yyyy-MM``)
+``loaded/run=N``   the lines taken by run N, those with a gap apart, by order month
 ``hist/run=N``     price and name histograms of all lines taken so far
+``months/run=N``   each customer's active months and cohort as of run N
 ``tables/run=N``   every maintained table as of run N
 ``fixed/run=N``    cleaned lines of run N that had nothing to fill (see below)
 ``commits/run=N``  the run's cutoff, written last
@@ -23,8 +24,11 @@ values changed, are recomputed; all other rows are carried over. Growth
 and ranks, which depend on neighbouring keys, are recomputed over the
 merged table (one row per month or seller). Cleaned lines with a price, a
 name and a revenue do not depend on the fill values, so each run appends
-its own once; only lines with gaps are cleaned again each run, and
-``orders_clean`` is the union of the two.
+its own once; only lines with gaps are read and cleaned again each run, and
+``orders_clean`` is the union of the two. ``df_cohort`` is these lines joined,
+when read, with the customers' cohorts. Dates and customers are never filled,
+so a run adds its own active months to those of the last run, and the
+retention tables come from them without reading a line again.
 """
 
 from __future__ import annotations
@@ -45,9 +49,10 @@ from ordermart.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, REPORT_TABLE
 from ordermart.session import staged
 from ordermart.sources.store import path_exists
 
-# Taken lines as stored: partitioned by run, then by order month.
+# Taken lines as stored: partitioned by run, whether nothing is to be filled, and order month.
 _LOADED_SCHEMA = T.StructType(ORDER_LINE_SCHEMA.fields + [
-    T.StructField("run", T.IntegerType()), T.StructField("order_month", T.StringType())])
+    T.StructField("run", T.IntegerType()), T.StructField("complete", T.BooleanType()),
+    T.StructField("order_month", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -125,6 +130,9 @@ class IncrementalReports:
                      .drop("run"))
             gaps = self.spark.read.parquet(f"{self.root}/tables/run={run}/orders_clean_gaps")
             return fixed.unionByName(gaps)
+        if name == "df_cohort":
+            months = self.spark.read.parquet(f"{self.root}/months/run={run}")
+            return cohorts.df_cohort(self.table("orders_clean"), cohorts.first_months(months))
         return self.spark.read.parquet(f"{self.root}/tables/run={run}/{name}")
 
     def row_counts(self) -> DataFrame:
@@ -134,7 +142,7 @@ class IncrementalReports:
     # --- one run ----------------------------------------------------------
 
     def _loaded(self, upto: int) -> DataFrame:
-        """Lines taken by runs 1..``upto``, with their ``run`` and ``order_month``."""
+        """Lines taken by runs 1..``upto``, with the columns they are partitioned by."""
         return (self.spark.read.schema(_LOADED_SCHEMA).parquet(f"{self.root}/loaded")
                 .where(F.col("run") <= upto))
 
@@ -149,8 +157,10 @@ class IncrementalReports:
         new = source.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(cutoff_micros)))
         if last_cut is not None:
             new = new.where(F.col("ingested_at") > F.timestamp_micros(F.lit(last_cut)))
-        (new.select(*ORDER_LINE_COLUMNS, month_key(F.col("date")).alias("order_month"))
-         .write.mode("overwrite").partitionBy("order_month")
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in _STAT_COLUMNS])
+        (new.select(*ORDER_LINE_COLUMNS, complete.alias("complete"),
+                    month_key(F.col("date")).alias("order_month"))
+         .write.mode("overwrite").partitionBy("complete", "order_month")
          .parquet(f"{self.root}/loaded/run={run}"))
 
         batch = self._loaded(run).where(F.col("run") == run).select(*ORDER_LINE_COLUMNS)
@@ -166,52 +176,47 @@ class IncrementalReports:
 
         everything = self._loaded(run).select(*ORDER_LINE_COLUMNS)
         clean = cleaning.apply_cleaning(everything, stats)
-        earlier = self._loaded(run - 1).select(*ORDER_LINE_COLUMNS)
-        moved = self._refilled(earlier, old_stats, stats) if last_run else None
+        moved = self._refilled(last_run, old_stats, stats) if last_run else None
         batch_clean = cleaning.apply_cleaning(batch, stats)
 
         out = f"{self.root}/tables/run={run}"
-        full = self._full_tables(clean) if set(self.tables) - set(KEYED_TABLES) else {}
-        tables = {}
-        for name in self.tables:
+        by_line = {"orders_clean", "df_cohort"} & set(self.tables)
+        by_month = set(self.tables) - set(KEYED_TABLES) - {"orders_clean"}
+        tables = self._retention(batch, last_run, run) if by_month else {}
+        names = [name for name in self.tables if name not in by_line]
+        for name in names:
             if name in KEYED_TABLES and last_run:
                 tables[name] = self._merge(name, last_run, clean, batch_clean, moved, run, stats)
             elif name in KEYED_TABLES:
                 spec = KEYED_TABLES[name]
                 tables[name] = spec.finish(spec.per_key(clean))
-            elif name == "orders_clean":
-                tables[name] = None  # written as its two parts below
-            else:
-                tables[name] = full[name]
-        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in _STAT_COLUMNS])
 
         def store(df: DataFrame, path: str) -> None:
             (cleaning.zero_fill_numeric(df) if self.zero_fill else df).write.mode(
                 "overwrite").parquet(path)
 
-        def write(name: str) -> None:
-            if name == "orders_clean":
-                store(cleaning.apply_cleaning(batch.where(complete), stats),
-                      f"{self.root}/fixed/run={run}")
-                store(cleaning.apply_cleaning(everything.where(~complete), stats),
-                      f"{out}/orders_clean_gaps")
-                return
-            store(tables[name], f"{out}/{name}")
-
+        writes = [(tables[name], f"{out}/{name}") for name in names]
+        if by_line:
+            writes += [(cleaning.apply_cleaning(batch.where(complete), stats),
+                        f"{self.root}/fixed/run={run}"),
+                       (cleaning.apply_cleaning(self._gaps(run), stats), f"{out}/orders_clean_gaps")]
         # The tables are independent jobs; submitting them together overlaps their stages.
         with ThreadPoolExecutor(max_workers=4) as pool:
-            for f in [pool.submit(write, name) for name in self.tables]:
+            for f in [pool.submit(store, df, path) for df, path in writes]:
                 f.result()
         self._commit(run, cutoff_micros)
         return run
 
-    def _refilled(self, earlier: DataFrame, old: cleaning.CleaningStats,
+    def _gaps(self, upto: int) -> DataFrame:
+        """Lines taken by runs 1..``upto`` that lack a value which cleaning fills."""
+        return self._loaded(upto).where(~F.col("complete")).select(*ORDER_LINE_COLUMNS)
+
+    def _refilled(self, last_run: int, old: cleaning.CleaningStats,
                   new: cleaning.CleaningStats) -> DataFrame | None:
         """Earlier lines whose filled values change, cleaned the old way and the new way."""
         if _same_stats(old, new):
             return None
-        gaps = earlier.where(reduce(lambda a, b: a | b,
-                                    [F.col(c).isNull() for c in _STAT_COLUMNS]))
+        gaps = self._gaps(last_run)
         before = cleaning.apply_cleaning(gaps, old)
         after = cleaning.apply_cleaning(gaps, new)
         # Lines that are filled as before cancel out; few differ.
@@ -239,15 +244,21 @@ class IncrementalReports:
             fresh = spec.per_key(clean.join(touched, spec.keys, "left_semi"))
         return spec.finish(kept.unionByName(fresh.select(*previous.columns)))
 
-    def _full_tables(self, clean: DataFrame) -> dict[str, DataFrame]:
-        months = staged(cohorts.customer_months(clean), "customer-months")
-        first = staged(cohorts.first_months(months), "first-purchases")
-        sizes = cohorts.cohort_sizes(first)
+    def _retention(self, batch: DataFrame, last_run: int, run: int) -> dict[str, DataFrame]:
+        """The retention tables, from the active months so far and those of the new lines."""
+        pairs = ["customer_id", "activity_month"]
+        active = cohorts.customer_months(cleaning.dated_lines(batch)).select(*pairs)
+        if last_run:
+            earlier = self.spark.read.parquet(f"{self.root}/months/run={last_run}")
+            active = active.unionByName(earlier.select(*pairs)).distinct()
+        path = f"{self.root}/months/run={run}"
+        cohorts.with_cohort_month(active).write.mode("overwrite").parquet(path)
+        months = self.spark.read.parquet(path)
+        sizes = cohorts.cohort_sizes(cohorts.first_months(months))
         activity = cohorts.cohort_activity(months)
         month_list = cohorts.observed_months(months)
         rates = cohorts.retention_rates_long(activity, sizes)
         return {
-            "df_cohort": cohorts.df_cohort(clean, first),
             "retention": cohorts.retention(activity, sizes, month_list),
             "retention_rate": cohorts.retention_rate(rates, month_list),
         }

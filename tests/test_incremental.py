@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import cleaning, reports
+from ordermart.operators import cleaning, cohorts, reports
 from ordermart.plans.incremental import IncrementalReports, load_cutoffs
 from ordermart.sources.tables import read_order_lines
 from tests.conftest import data_dir
@@ -52,11 +52,16 @@ def test_partial_load_matches_full_build_of_those_rows(spark, scratch_dir):
 
 def test_orders_clean_appends_fixed_lines_and_refills_gaps(spark, scratch_dir):
     lines = read_order_lines(spark, data_dir("odd"))
-    inc = IncrementalReports(spark, f"{scratch_dir}/inc", ["orders_clean", "df_cohort"])
+    inc = IncrementalReports(spark, f"{scratch_dir}/inc", ["orders_clean", "df_cohort", "retention"])
     for c in load_cutoffs(lines, 3):
         inc.run(lines, c)
     full = cleaning.zero_fill_numeric(cleaning.orders_clean(lines))
     assert norm(inc.table("orders_clean")) == norm(full)
+    assert norm(inc.table("df_cohort")) == norm(cohorts.df_cohort(full))
+    months = cohorts.customer_months(full)
+    assert norm(inc.table("retention")) == norm(cohorts.retention(
+        cohorts.cohort_activity(months), cohorts.cohort_sizes(cohorts.first_months(months)),
+        cohorts.observed_months(months)))
     counts = {r.table_name: r.row_count for r in inc.row_counts().collect()}
     assert counts["orders_clean"] == counts["df_cohort"] == full.count()
 
@@ -75,3 +80,18 @@ def test_runs_scan_only_new_load_times(spark, scratch_dir):
     lines = read_order_lines(spark, data_dir("sf0.001"))
     new = lines.where(F.col("ingested_at") > F.timestamp_micros(F.lit(load_cutoffs(lines, 2)[0])))
     assert "GreaterThan(ingested_at" in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_complete_lines_are_not_read_again(spark, scratch_dir):
+    lines = read_order_lines(spark, data_dir("sf0.001"))
+    inc = IncrementalReports(spark, f"{scratch_dir}/inc",
+                             ["orders_clean", "df_cohort", "retention", "retention_rate"])
+    first, last = load_cutoffs(lines, 2)
+    inc.run(lines, first)
+    before = norm(inc.table("retention"))
+    taken = f"{scratch_dir}/inc/loaded/run=1/complete=true"
+    os.rename(taken, f"{scratch_dir}/set-aside")  # a run that needed them would miss them
+    inc.run(lines, last)
+    assert norm(inc.table("retention")) != before
+    assert norm(inc.table("df_cohort")) == norm(
+        cohorts.df_cohort(cleaning.zero_fill_numeric(cleaning.orders_clean(lines))))
