@@ -133,23 +133,26 @@ def inject_nulls(lines: DataFrame, seed: int, rates: dict[str, float] | None = N
     Exact copies of a row cannot be told apart, so each row's draws are
     keyed by its values and its occurrence number among its copies: copies
     are first counted (combined map-side, so even a row repeated across a
-    third of the table costs one row per task), then regenerated in chunks
-    of at most ``COPY_CHUNK`` rows spread over the cluster. Every row gets
-    its own draws and the result is the same for any partitioning.
+    third of the table costs one row per task), then regenerated. Only rows
+    with more than ``COPY_CHUNK`` copies are shuffled again, to spread their
+    chunks over the cluster. Every row gets its own draws and the result is
+    the same for any partitioning.
     """
     rates = rates or NULL_RATES
     cols = lines.columns
     counted = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    last_chunk = F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("long")
-    chunks = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))
-                            .alias("_chunk"))
-    size = F.least(F.lit(COPY_CHUNK).cast("long"),
-                   F.col("_copies") - F.col("_chunk") * F.lit(COPY_CHUNK))
-    spread_out = chunks.withColumn("_size", size).repartition(
-        F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
-    start = F.col("_chunk") * F.lit(COPY_CHUNK)
-    copies = spread_out.select(
-        *cols, F.explode(F.sequence(start, start + F.col("_size") - 1)).alias("_copy"))
+    copies, chunk = F.col("_copies"), F.lit(COPY_CHUNK).cast("long")
+    few = counted.where(copies <= chunk).select(
+        *cols, F.lit(0).cast("long").alias("_from"), copies.alias("_to"))
+    # A stated number of partitions is kept, however small the rows are before they multiply.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = (
+        counted.where(copies > chunk)
+        .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, chunk)))
+        .select(*cols, "_from", F.least(F.col("_from") + chunk, copies).alias("_to"))
+        .repartition(tasks, *cols, "_from"))
+    copies = few.unionByName(many).select(
+        *cols, F.explode(F.sequence(F.col("_from"), F.col("_to") - 1)).alias("_copy"))
     identity = [F.col(c) for c in cols] + [F.col("_copy")]
     keep = {name: uniform(seed, f"blank_{name}", *identity) >= F.lit(float(rate))
             for name, rate in rates.items()}
