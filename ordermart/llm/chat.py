@@ -29,26 +29,43 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     (start, end) character spans of the participant's own words in ``text``,
     each with its end mark.
 
-    ``system_role`` gives instructions and is no participant; a segment where
-    nobody else speaks has one row, without participant or spans. A null role is
+    ``system_role`` gives instructions and is no participant; a conversation
+    where nobody else speaks has rows, without participant or spans. A null role is
     a speaker named "unknown", a null text an empty turn. Turns with one number
     are ordered by role and text, and exact repeats of a row count once. A
     conversation is cut into segments of ``segment_turns`` turn numbers, so that
-    no row grows without bound; turns without a number form segments of their
-    own, spread by hash. An empty table gives an empty result.
+    no row grows without bound. Turns without a number form one more segment,
+    before the others, or several by hash where they are more than that. Each
+    segment opens with the system turns of those before it (one without numbers
+    with all of the conversation's) and is rendered for every participant of the
+    conversation, also for those silent in it. An empty table gives an empty result.
     """
     number = F.col(turn_col).cast("long")
     rows = turns.select(
         F.col(conv_col).alias("conv"), number.alias("turn"),
         F.coalesce(role_col, F.lit("unknown")).alias("role"),
         F.coalesce(text_col, F.lit("")).alias("text"))
-    segment = F.coalesce(F.floor(F.col("turn") / segment_turns),
-                         -1 - F.pmod(F.xxhash64("role", "text"), F.lit(segment_turns)))
+    rows = rows.distinct()
+    unnumbered = (rows.where("turn IS NULL").groupBy(F.col("conv").alias("long_conv"))
+                  .agg(F.ceil(F.count("*") / segment_turns).alias("parts")).where("parts > 1"))
+    rows = (
+        rows.join(unnumbered, F.col("turn").isNull() & F.col("conv").eqNullSafe(F.col("long_conv")),
+                  "left")
+        .withColumn("segment", F.coalesce(
+            F.floor(F.col("turn") / segment_turns),
+            -1 - F.pmod(F.xxhash64("role", "text"), F.coalesce("parts", F.lit(1))))))
+    is_system = F.col("role") == system_role
+    whole = rows.groupBy(F.col("conv").alias("whole_conv")).agg(
+        F.array_sort(F.collect_set(F.when(~is_system, F.col("role")))).alias("speakers"),
+        F.sort_array(F.collect_set(F.when(is_system, F.struct(
+            "segment", F.struct("turn", "role", "text").alias("turn"))))).alias("system"))
+    earlier = F.filter("system", lambda s: (s["segment"] < F.col("segment")) | (
+        (F.col("segment") < 0) & (s["segment"] != F.col("segment"))))
     dialogues = (
-        rows.distinct().groupBy("conv", segment.alias("segment"))
+        rows.groupBy("conv", "segment")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-        .withColumn("speakers", F.array_sort(F.array_remove(
-            F.array_distinct(F.col("turns.role")), system_role)))
+        .join(whole, F.col("conv").eqNullSafe(F.col("whole_conv")))
+        .withColumn("turns", F.concat(F.transform(earlier, lambda s: s["turn"]), "turns"))
         .withColumn("participant", F.explode_outer("speakers")))
     # A participant that is nobody can't equal any role.
     speaker = F.coalesce("participant", F.lit(""))
