@@ -4,8 +4,9 @@ A multinomial logistic regression over word n-grams names the licence family
 of a paragraph. It is trained on pieces of known notices against ordinary
 paragraphs. A name stands only where the model is as sure as it is on notices
 held out from training and where the paragraph also shares enough n-grams
-with one of the family's notices; other notices are "unknown". Everything is
-DataFrame expressions and Spark's own classifier.
+with one of the family's notices; other notices are "unknown". Every line is
+classified.
+Everything is DataFrame expressions and Spark's own classifier.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
         "except in compliance with the License.",
         "SPDX-License-Identifier: Apache-2.0",
+        "Available under the Apache 2.0 license.",
+        "Distributed under the terms of Apache 2.0.",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -35,17 +38,21 @@ NOTICES = {
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "This text is available under CC BY 4.0.",
     ],
     "cc-by-nc": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
         "International License.",
         "Licensed under CC BY-NC 4.0.",
+        "This text is available under CC BY-NC 4.0.",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Available under the GNU GPL v3.",
+        "Distributed under the terms of the GPL v3.",
     ],
     "mit": [
         "Released under the MIT License.",
@@ -73,20 +80,28 @@ OTHER = [
     "Human rights groups reserved a table at the restaurant.",
     "The license plate of the car was hard to read.",
     "They met the conditions of the agreement and signed the form.",
+    "This work is available in the library under the name of the author.",
 ]
-#: Every notice holds one of these; a paragraph without any isn't looked at further.
+#: Paragraphs with one of these may be notices, so none is taken as an ordinary example.
 CUES = ["licen", "copyright", "permission", "permitted", "redistribut", "rights reserved",
-        "creative commons", "public domain"]
-FEATURES = 1 << 12
+        "creative commons", "public domain", "cc by", "gnu", "gpl", "apache", "mozilla", "spdx"]
 NONE = "none"
 
 
+def _words(text: Column) -> Column:
+    """The words of a text in lower case, in order."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.+-]+|[.]+(?=\s|$)"), lambda w: w != "")
+
+
+def _ngrams(words: Column) -> Column:
+    """The distinct words and word pairs of an array of words."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_distinct(F.concat(words, pairs))
+
+
 def word_ngrams(paragraph: Column) -> Column:
     """The distinct words and word pairs of a paragraph, in lower case."""
-    words = F.filter(F.split(F.lower(paragraph), r"[^\p{L}\p{N}.+-]+|[.]+(?=\s|$)"),
-                     lambda w: w != "")
-    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
-    return F.array_distinct(F.concat(words, pairs))
+    return _ngrams(_words(paragraph))
 
 
 def _examples(spark: SparkSession) -> DataFrame:
@@ -104,14 +119,15 @@ def _examples(spark: SparkSession) -> DataFrame:
     return whole.union(runs).distinct()
 
 
-def _features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
-    return hashing.transform(rows.withColumn("grams", word_ngrams(F.col("text"))))
+def _features(rows: DataFrame, grams: list[str]) -> DataFrame:
+    counter = CountVectorizerModel.from_vocabulary(grams, inputCol="grams", outputCol="features")
+    return counter.setBinary(True).transform(rows)
 
 
 def fit_license_model(docs: DataFrame, text_col: str = "text",
-                      max_paragraphs: int = 2_000) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and how sure it must be to name a family.
+                      max_paragraphs: int = 2_000,
+                      ) -> tuple[LogisticRegressionModel, float, list[str]]:
+    """The classifier, how sure it must be to name a family, and the n-grams it knows.
 
     Ordinary paragraphs are the first lines of at most ``max_paragraphs`` texts
     that hold no cue word. One in five notice pieces is held out from training;
@@ -122,54 +138,94 @@ def fit_license_model(docs: DataFrame, text_col: str = "text",
     ordinary = (docs.select(F.lit(NONE).alias("family"), F.substring(first, 1, 400).alias("text"))
                 .where(~has_cue(F.col("text")) & (F.col("text") != "")).limit(max_paragraphs))
     families = F.array(*map(F.lit, [NONE, *NOTICES]))
-    rows = _features(_examples(spark).union(ordinary).coalesce(1)).withColumn(
+    examples = _examples(spark).withColumn("grams", word_ngrams(F.col("text")))
+    known = sorted(r[0] for r in examples.select(F.explode("grams")).distinct().collect())
+    ordinary = ordinary.withColumn("grams", word_ngrams(F.col("text")))
+    rows = _features(examples.union(ordinary).coalesce(1), known).withColumn(
         "label", (F.array_position(families, F.col("family")) - 1).cast("double"))
     held_out = (F.pmod(F.xxhash64("text"), F.lit(5)) == 0) & (F.col("family") != NONE)
     model = LogisticRegression(maxIter=60, regParam=0.002, family="multinomial").fit(
         rows.where(~held_out))
     sure = model.transform(rows.where(held_out)).select(
         F.get(vector_to_array("probability"), F.col("label").cast("int")).alias("p"))
-    return model, min(0.9, sure.agg(F.percentile("p", 0.1)).first()[0] or 0.5)
+    return model, min(0.9, sure.agg(F.percentile("p", 0.1)).first()[0] or 0.5), known
 
 
 def has_cue(text: Column) -> Column:
-    """Whether a text holds a word that every notice has one of."""
+    """Whether a text holds a word that is common in notices."""
     low = F.lower(text)
     return reduce(lambda a, b: a | b, [low.contains(cue) for cue in CUES])
 
 
+def _notice_grams(spark: SparkSession) -> list[tuple[str, int, list[str]]]:
+    """Family, number of words and n-grams of each known notice."""
+    rows = F.array(*(F.struct(F.lit(family).alias("family"), F.lit(text).alias("text"))
+                     for family, texts in NOTICES.items() for text in texts))
+    notices = spark.range(1).select(F.inline(rows))
+    return [tuple(r) for r in notices.select(
+        "family", F.size(_words(F.col("text"))), word_ngrams(F.col("text"))).collect()]
+
+
+def _likeness(grams: Column, own: list[str]) -> Column:
+    """The share of a notice's n-grams that are found."""
+    return F.size(F.array_intersect(grams, F.lit(own))) / len(own)
+
+
+def _without_overlaps(found: Column) -> Column:
+    """Of notices in the order of their first lines, the most similar where some share lines."""
+
+    def add(kept: Column, new: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        apart = F.size(kept).eqNullSafe(0) | (new["paragraph"] >= last["paragraph"] + last["n_lines"])
+        return (F.when(apart, F.concat(kept, F.array(new)))
+                .when(new["similarity"] > last["similarity"],
+                      F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(new)))
+                .otherwise(kept))
+
+    return F.aggregate(found, F.slice(found, 1, 0), add)
+
+
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_similarity: float = 0.5) -> DataFrame:
     """The paragraphs of ``docs`` that are licence notices.
 
-    Returns ``id_col``, paragraph (the line's place in the text, from 0), family
-    ("unknown" where the model is unsure or no known notice is similar),
-    probability, similarity (the share of the best notice's n-grams found, of
-    any family) and notice (the paragraph). Texts without notices, null and
-    empty ones give no rows; repeated rows give theirs each time.
+    Returns ``id_col``, paragraph (the first line's place in the text, from 0),
+    n_lines (more than 1 for a notice wrapped over lines), family ("unknown"
+    where the model is unsure or no known notice is similar), probability,
+    similarity (the share of the best notice's n-grams found, of any family) and
+    notice (the lines). Texts without notices, null and empty ones give no rows;
+    repeated rows give theirs each time.
     """
-    model, sure = fit_license_model(docs, text_col)
-    paragraphs = (
-        docs.where(has_cue(F.col(text_col)))
-        .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")))
-        .toDF("id", "paragraph", "text").where(has_cue(F.col("text"))))
+    model, sure, known = fit_license_model(docs, text_col)
+    notices = _notice_grams(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
+                        F.col(text_col).alias("text"))
+    lines = texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    paragraphs = lines.select("id", "mark", "paragraph", F.lit(1).alias("n_lines"), "text",
+                              word_ngrams(F.col("text")).alias("grams"))
     families = F.array(*map(F.lit, [NONE, *NOTICES]))
     scored = (
-        model.transform(_features(paragraphs))
+        model.transform(_features(paragraphs, known))
         .withColumn("family", F.get(families, F.col("prediction").cast("int")))
         .where(F.col("family") != NONE)
         .withColumn("probability", F.array_max(vector_to_array("probability"))))
-
-    def likeness(notice: str) -> Column:
-        own = word_ngrams(F.lit(notice))
-        return F.size(F.array_intersect("grams", own)) / F.size(own)
-
     similarity = F.lit(0.0)
-    for family, notices in NOTICES.items():
-        best = F.greatest(F.lit(0.0), *map(likeness, notices))
+    for family in NOTICES:
+        best = F.greatest(F.lit(0.0), *(
+            _likeness(F.col("grams"), own) for name, _, own in notices if name == family))
         similarity = F.when(F.col("family") == family, best).otherwise(similarity)
     named = (F.col("probability") >= sure) & (F.col("similarity") >= min_similarity)
-    return scored.withColumn("similarity", similarity).select(
-        F.col("id").alias(id_col), "paragraph",
+    found = scored.withColumn("similarity", similarity).select(
+        "id", "mark", "paragraph", "n_lines",
         F.when(named, F.col("family")).otherwise("unknown").alias("family"),
         "probability", "similarity", F.col("text").alias("notice"))
+    columns = found.columns[2:]
+    # Equal rows of ``docs`` find the same notices: one of each is kept, with their number.
+    return (
+        found.groupBy("id", "mark", *columns).agg(F.count("*").alias("copies"))
+        .groupBy("id", "mark").agg(F.sort_array(F.collect_list(
+            F.struct(*columns, "copies"))).alias("found"))
+        .select("id", F.explode(_without_overlaps(F.col("found"))).alias("found"))
+        .select("id", "found.*")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        .select(F.col("id").alias(id_col), *columns))

@@ -31,3 +31,12 @@ def test_families_unknown_and_odd_rows(spark):
     assert got[1, 1, "mit"] == 1 and got[7, 0, "mit"] == 2 and got[3, 0, "unknown"] == 1
     assert not any(doc in (2, 4, 5, 6) for doc, _, _ in got)
     assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_without_common_words(spark):
+    # Notices made up for the test.
+    rows = [(1, "Distributed under the GNU GPL v3."), (2, "Available under the terms of Apache 2.0."),
+            (3, "This work is available under CC BY-NC 4.0.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.family for r in licenses.find_licenses(docs).collect()}
+    assert got == {1: "gpl", 2: "apache", 3: "cc-by-nc"}
