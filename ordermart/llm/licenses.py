@@ -5,7 +5,7 @@ of a paragraph. It is trained on pieces of known notices against ordinary
 paragraphs. A name stands only where the model is as sure as it is on notices
 held out from training and where the paragraph also shares enough n-grams
 with one of the family's notices; other notices are "unknown". Every line is
-classified.
+classified, and so is every run of lines that may hold a wrapped notice.
 Everything is DataFrame expressions and Spark's own classifier.
 """
 
@@ -166,11 +166,68 @@ def _notice_grams(spark: SparkSession) -> list[tuple[str, int, list[str]]]:
         "family", F.size(_words(F.col("text"))), word_ngrams(F.col("text"))).collect()]
 
 
+def _telling_words(notices: list[tuple[str, int, list[str]]], min_similarity: float) -> list[str]:
+    """Words of which any text as similar as that to a notice holds at least one.
+
+    Of each notice these are its longest words, as many as it takes for the
+    n-grams without them to be too few.
+    """
+    telling = set()
+    for _, _, grams in notices:
+        left = list(grams)
+        for word in sorted((g for g in grams if " " not in g), key=lambda w: (-len(w), w)):
+            if len(left) < min_similarity * len(grams):
+                break
+            telling.add(word)
+            left = [g for g in left if word not in g.split(" ")]
+    return sorted(telling)
+
+
 def _likeness(grams: Column, own: list[str]) -> Column:
     """The share of a notice's n-grams that are found."""
     return F.size(F.array_intersect(grams, F.lit(own))) / len(own)
 
 
+def _wrapped(texts: DataFrame, notices: list[tuple[str, int, list[str]]],
+             min_similarity: float) -> DataFrame:
+    """Runs of lines that are together more similar to a notice than each line alone.
+
+    From the start of each line, as many words are compared with a notice as it
+    has. A notice that starts within a line has half of its words there, which
+    the line alone shows, or the other half from the next line on.
+    """
+    telling = F.lit(_telling_words(notices, min_similarity))
+    longest = max(size for _, size, _ in notices)
+    starts = (
+        texts.where(F.arrays_overlap(_words(F.col("text")), telling))
+        .select("id", "mark", F.split("text", "\n").alias("lines"))
+        .select("id", "mark", "lines", F.posexplode("lines").alias("paragraph", "line"))
+        .where(F.size(_words(F.col("line"))) < longest)
+        .select("id", "mark", "paragraph",
+                F.slice("lines", F.col("paragraph") + 1, longest).alias("lines"))
+        .withColumn("words", F.slice(_words(F.array_join("lines", "\n")), 1, longest))
+        .where(F.arrays_overlap("words", telling)))
+    best = F.greatest(*(
+        F.struct(_likeness(_ngrams(F.slice("words", 1, size)), own).alias("similarity"),
+                 F.lit(size).alias("size"), F.lit(at).alias("at"))
+        for at, (_, size, own) in enumerate(notices)))
+    near = starts.withColumn("best", best).where(F.col("best.similarity") >= min_similarity)
+    # The lines that the notice's words reach into.
+    reach = F.aggregate(
+        "lines", F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")),
+        lambda done, line: F.when(done["words"] >= F.col("best.size"), done).otherwise(F.struct(
+            (done["words"] + F.size(_words(line))).alias("words"),
+            (done["lines"] + 1).alias("lines"))))["lines"]
+    own = F.get(F.lit([grams for _, _, grams in notices]), F.col("best.at"))
+    alone = F.array_max(F.transform("lines", lambda line: F.size(
+        F.array_intersect(word_ngrams(line), own)) / F.size(own)))
+    return (near.withColumn("lines", F.slice("lines", 1, reach))
+            .where((F.size("lines") > 1) & (alone < F.col("best.similarity")))
+            .select("id", "mark", "paragraph", F.size("lines").alias("n_lines"),
+                    F.array_join("lines", "\n").alias("text"),
+                    _ngrams(F.slice("words", F.lit(1), F.col("best.size"))).alias("grams")))
+
+
 def _without_overlaps(found: Column) -> Column:
     """Of notices in the order of their first lines, the most similar where some share lines."""
 
@@ -202,7 +259,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         F.col(text_col).alias("text"))
     lines = texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
     paragraphs = lines.select("id", "mark", "paragraph", F.lit(1).alias("n_lines"), "text",
-                              word_ngrams(F.col("text")).alias("grams"))
+                              word_ngrams(F.col("text")).alias("grams")).union(
+        _wrapped(texts, notices, min_similarity))
     families = F.array(*map(F.lit, [NONE, *NOTICES]))
     scored = (
         model.transform(_features(paragraphs, known))

@@ -33,6 +33,26 @@ def test_families_unknown_and_odd_rows(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_notices_wrapped_over_lines(spark):
+    # Texts made up for the test, around the usual file headers.
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n"
+           "# (at your option) any later version.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\n"
+           "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell")
+    bsd = ("Redistribution and use in source and\nbinary forms, with or without\n"
+           "modification, are permitted provided\nthat the following conditions are met:")
+    rows = [(i, f"A first line.\n{text}\nThe rest of the text goes on here.")
+            for i, text in enumerate((gpl, mit, bsd, f"{bsd}\n{bsd}"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.paragraph, r.family) for r in licenses.find_licenses(docs).collect()
+                 if r.n_lines > 1)
+    assert got == [(0, 1, "gpl"), (1, 1, "mit"), (2, 1, "bsd"), (3, 1, "bsd"), (3, 5, "bsd")]
+
+
 def test_notices_without_common_words(spark):
     # Notices made up for the test.
     rows = [(1, "Distributed under the GNU GPL v3."), (2, "Available under the terms of Apache 2.0."),
