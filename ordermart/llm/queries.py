@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
-    chat, exact_dedup, language, licenses, mixing, near_dup, nearest, packing, quality,
-    token_counts)
+    chat, exact_dedup, infill, language, licenses, mixing, near_dup, near_vectors, nearest,
+    packing, quality, token_counts)
 from ordermart.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -106,3 +106,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     mixed = mixing.mix_sources(docs, source_levels(), MIX_WEIGHTS)
     return mixed.select("doc.doc_id", "domain", "lang", "source", "tokens", "copies")
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by digests of the example and of its text."""
+    docs = read_table(spark, folder, "documents")
+    made = docs.select("doc_id", infill.fill_in_middle(F.col("doc_id"), F.col("text")).alias("made"))
+    return made.select(
+        "doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("made.output"), F.col("made.form")), 256)
+        .alias("restored_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding, its links to others of its label and its group of linked ones."""
+    return near_vectors.near_duplicate_vectors(
+        read_table(spark, folder, "embeddings"), within="label")
