@@ -8,7 +8,6 @@ bulk: one array operation treats the same position of thousands of words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,12 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 START = "▁"
-LONGEST_PIECE = 8
 SLOTS = 1 << 18
 CACHED_WORDS = 200_000
 UNKNOWN = 1e-7
@@ -38,6 +37,7 @@ class PieceTable:
 
     def __init__(self, pieces: tuple[str, ...]):
         self.size = len(pieces) + 1
+        self.longest = max(map(len, pieces), default=1)
         self.keys = np.zeros(SLOTS, np.uint64)
         self.ids = np.zeros(SLOTS, np.int32)
         self.probes = 1
@@ -63,7 +63,7 @@ class PieceTable:
     def find(self, letters: np.ndarray) -> list[np.ndarray]:
         """For each piece length n, the ids of the pieces at (word, start); ``letters`` is padded by 0."""
         found, key = [], np.zeros(letters.shape, np.uint64)
-        for n in range(1, min(LONGEST_PIECE, letters.shape[1]) + 1):
+        for n in range(1, min(self.longest, letters.shape[1]) + 1):
             width = letters.shape[1] - n + 1
             key = self._extend(key[:, :width], letters[:, n - 1:])
             slot = self._slot(key).astype(np.int64)
@@ -212,7 +212,7 @@ def read_vocabulary(model_file: str) -> tuple[str, ...]:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return tuple(p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower()
+    return tuple(p for p in pieces if p == p.lower()
                  and (p == START or WORD.fullmatch(p.removeprefix(START))))
 
 

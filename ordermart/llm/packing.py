@@ -10,8 +10,9 @@ shuffled, and memory holds one batch of documents.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the split pattern can't take in at once; it goes to the tokenizer apart.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 END_ID = 0
 
 PIECES = T.StructType([
@@ -33,13 +36,39 @@ PIECES = T.StructType([
     T.StructField("window", T.IntegerType()), T.StructField("step_id", T.LongType())])
 
 
+class Tokenizer:
+    """A byte-level BPE vocabulary in rank format: a base64 token and its id per line.
+
+    Strings in ``special`` are single tokens wherever they stand in a text.
+    """
+
+    def __init__(self, ranks: bytes, special: Mapping[str, int]):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.special = tuple(special)
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=merges,
+                                       special_tokens=dict(special))
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=merges,
+                                       special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of a text."""
+        parts, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1  # the last of the white space belongs to what follows
+            parts += [self.words.encode_to_numpy(text[start:run.start()], allowed_special="all"),
+                      self.whole.encode_to_numpy(text[run.start():end])]
+            start = end
+        parts.append(self.words.encode_to_numpy(text[start:], allowed_special="all"))
+        return np.concatenate(parts)
+
+
 @lru_cache(maxsize=2)
-def bpe_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a vocabulary in rank format: a base64 token and its id per line."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT, special_tokens={},
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+def tokenizer(ranks: bytes, special: tuple[tuple[str, int], ...]) -> Tokenizer:
+    """One tokenizer for each vocabulary and Python worker."""
+    return Tokenizer(ranks, dict(special))
 
 
 class Packer:
@@ -119,14 +148,14 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-                   windows: tuple[int, ...] = (256, 512, 1024),
-                   step_tokens: int = 8192) -> DataFrame:
+                   windows: tuple[int, ...] = (256, 512, 1024), step_tokens: int = 8192,
+                   special: Mapping[str, int] | None = None) -> DataFrame:
     """The pieces of all documents, each with its place in a sequence.
 
     A document is its token ids and then the end id 0; a null text is an empty
     one, the end id alone. ``ranks`` is the tokenizer's vocabulary in rank
-    format and ``windows`` the sequence lengths, powers of two. Returns, for each
-    piece, ``id_col``, start and length within the document, ids_crc32,
+    format, ``special`` its strings that are one token each, and ``windows`` the
+    sequence lengths, powers of two. Returns, for each piece, ``id_col``, start and length within the document, ids_crc32,
     doc_tokens, sequence_id, offset within the sequence, window (the
     sequence's length) and step_id.
 
@@ -140,7 +169,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     id_type = docs.schema[id_col].dataType
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = bpe_encoding(ranks).encode_to_numpy
+        encode = tokenizer(ranks, tuple((special or {}).items())).encode
         packer = Packer(windows, step_tokens, TaskContext.get().partitionId() << 32)
 
         def rows() -> pa.RecordBatch:
@@ -154,7 +183,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
             if types is None:
                 types = [batch.column(0).type, *[pa.int64()] * 6, pa.int32(), pa.int64()]
             for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = encode(text or "", disallowed_special=())
+                ids = encode(text or "")
                 packer.add(doc, np.append(ids, np.uint32(END_ID)))
             packer.pack(64 * packer.longest)
             yield rows()

@@ -1,8 +1,9 @@
 """Text quality by a linear classifier with naive Bayes features.
 
-A text is described by the set of its n-grams over word shapes: case,
-digits, punctuation and repeated words, not the words themselves, so the
-features carry over to any vocabulary. Each n-gram counts with its naive
+A text is described by the set of its n-grams over word shapes (case,
+digits, punctuation and repeated words), which carry over to any vocabulary, and
+by the words themselves. Long runs without a space, as in Chinese, count in pieces
+of bounded length, so that all of a text has a say. Each n-gram counts with its naive
 Bayes log-count ratio between good and bad texts; a linear hinge-loss model
 over these values is fitted by dual coordinate descent, and its margins are
 turned into probabilities.
@@ -20,10 +21,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 1 << 16
+SHAPES = 1 << 16
+DIMENSIONS = 2 * SHAPES  # those of shapes, then those of words
 SHAPE_BITS = 20
 CACHED_WORDS = 200_000
 
+#: Words in pieces of at most 24 characters, and line breaks.
+_PIECES = re.compile(r"\n|\S{1,24}")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
 _codes: dict[str, int] = {}
@@ -38,7 +42,7 @@ def _case(match: re.Match) -> str:
 
 def word_shape(word: str) -> str:
     """The word with each run of letters as U, T or l (upper, title, lower case), digits as 0."""
-    return _DIGITS.sub("0", _LETTERS.sub(_case, word))[:12]
+    return _DIGITS.sub("0", _LETTERS.sub(_case, word))
 
 
 def _code(word: str) -> int:
@@ -54,8 +58,8 @@ def _code(word: str) -> int:
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """The distinct hashed shape n-grams (one to three words) of a whole text."""
-    words = (text or "").replace("\n", " ¶ ").split()
+    """The distinct hashed n-grams of a whole text: one to three shapes, and single words."""
+    words = _PIECES.findall(text or "")
     codes = np.fromiter(map(_code, words), np.uint64, len(words))
     shapes = codes & np.uint64((1 << SHAPE_BITS) - 1)
     shapes[1:][codes[1:] == codes[:-1]] = (1 << SHAPE_BITS) + 1  # the previous word again
@@ -65,7 +69,9 @@ def text_features(text: str | None) -> np.ndarray:
     pair = (two * mix) ^ (one + np.uint64(1))
     triple = ((pair * mix) ^ three) + np.uint64(7)
     grams = np.concatenate([one, pair, triple]) * mix
-    return np.unique((grams >> np.uint64(48)).astype(np.int64) % DIMENSIONS)
+    own = (codes >> np.uint64(SHAPE_BITS)) * mix
+    return np.unique(np.concatenate([
+        grams >> np.uint64(48), (own >> np.uint64(48)) + np.uint64(SHAPES)]).astype(np.int64))
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ result over the whole table.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from ordermart.llm import (
 from ordermart.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"  # the same vocabulary with its special tokens
 PIECES_FILE = "piece_bpe_32k.model"
 #: Target shares of the mix; whatever isn't named weighs 1.
 MIX_WEIGHTS = {"lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
@@ -82,11 +84,18 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_dup.near_duplicates(read_table(spark, folder, "documents"))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens."""
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of at most 1024 tokens of the byte-level vocabulary."""
     with open(tokenizer_file(RANKS_FILE), "rb") as file:
         ranks = file.read()
-    return packing.pack_documents(read_table(spark, folder, "documents"), ranks)
+    with open(tokenizer_file(TOKENIZER_FILE), encoding="utf-8") as file:
+        special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+    return packing.pack_documents(docs, ranks, special=special)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens."""
+    return packed(read_table(spark, folder, "documents"))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

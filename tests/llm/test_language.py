@@ -22,7 +22,7 @@ def all_segmentations(word, shares):
         return 1.0
     return sum(
         shares.get(word[:n], language.UNKNOWN if n == 1 else 0) * all_segmentations(word[n:], shares)
-        for n in range(1, min(len(word), language.LONGEST_PIECE) + 1))
+        for n in range(1, len(word) + 1))
 
 
 PIECES = ("▁", "a", "b", "ab", "▁a", "ba", "▁ab", "abab")
@@ -52,12 +52,12 @@ def test_odd_rows(spark):
     rows = [(i, "the cat and the dog" if i % 2 else "der hund und die katze", "en" if i % 2 else "de")
             for i in range(40)]
     rows += [(50, None, "en"), (51, "", None), (52, "12 + 34 = 46 ...", "de"),
-             (53, "die katze " * 30_000, None), (53, "die katze", None), (None, "the dog", None)]
+             (54, "½ ² ① Ⅷ _", None), (53, "die katze " * 30_000, None), (53, "die katze", None), (None, "the dog", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     pieces = language.read_vocabulary(queries.tokenizer_file(queries.PIECES_FILE))
     model = language.fit_language_model(docs, pieces)
     got = [(r.doc_id, r.found.lang) for r in docs.withColumn(
         "found", language.predicted_language(model, F.col("text"))).collect()]
     assert len(got) == len(rows) and got[0] == (0, "de") and got[1] == (1, "en")
-    assert got[40:] == [(50, "und"), (51, "und"), (52, "und"), (53, "de"), (53, "de"), (None, "en")]
+    assert got[40:] == [(50, "und"), (51, "und"), (52, "und"), (54, "und"), (53, "de"), (53, "de"), (None, "en")]
     assert language.fit_language_model(docs.limit(0), pieces).predict(["a"]) == (["und"], [0.0])

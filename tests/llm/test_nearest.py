@@ -31,9 +31,8 @@ def test_neighbours_of_embeddings(spark):
     want = brute_force(rows, lambda ids: ids % 50 == 0, 5)
     got = found(queries.embedding_neighbours(spark, folder))
     assert got.keys() == want.keys()
-    hits = [len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / 5 for q in want]
-    assert np.mean(hits) >= 0.9
-    assert all(np.allclose([s for _, s in got[q]], [s for i, s in got[q]]) for q in want)
+    assert all([i for i, _ in got[q]] == [i for i, _ in want[q]] for q in want)
+    assert all(np.allclose([s for _, s in got[q]], [s for _, s in want[q]]) for q in want)
 
 
 def test_exact_with_shards_blocks_and_deep_trees(spark, monkeypatch):

@@ -15,10 +15,12 @@ def ranks():
         return file.read()
 
 
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 def check(docs, pieces):
     """Every id of every document lies in one piece, and sequences are full powers of two."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -43,7 +45,7 @@ def check(docs, pieces):
 
 def test_round_trip_of_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").repartition(3)
-    pieces = packing.pack_documents(docs, ranks()).collect()
+    pieces = packing.pack_documents(docs, ranks(), special=SPECIAL).collect()
     sequences = check(docs.collect(), pieces)
     steps = defaultdict(int)
     for own in sequences.values():
@@ -56,7 +58,12 @@ def test_round_trip_of_documents(spark):
 def test_odd_rows(spark):
     rows = [(1, None, 9), (2, "", 9), (3, "ab <|endoftext|> c", 9), (4, "word " * 50_000, 9), (5, "é\n\n  x", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
-    check(docs.collect(), packing.pack_documents(docs, ranks()).collect())
+    check(docs.collect(), packing.pack_documents(docs, ranks(), special=SPECIAL).collect())
+    # White space beyond what the split pattern takes in, before words, special tokens and the end.
+    gap = " " * 1_200_000
+    rows = [(1, gap), (2, "\n" * 1_200_000 + "word"), (3, f"a{gap}<|endoftext|>{gap}\u3000b\n"), (4, gap + "\tx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check(docs.collect(), packing.pack_documents(docs, ranks(), special=SPECIAL).collect())
     twice = spark.createDataFrame([(None, "a"), (None, "a")], "doc_id long, text string")
     assert sum(p.length for p in packing.pack_documents(twice, ranks()).collect()) == 4
     assert packing.pack_documents(docs.limit(0), ranks()).count() == 0

@@ -43,3 +43,12 @@ def test_dual_coordinate_descent_reaches_the_margin():
                                       epochs=200)
     margins = [weights[f].sum() + bias for f in features]
     assert np.allclose(np.minimum(np.where(good, margins, np.negative(margins)), 1), 1, atol=0.02)
+
+
+def test_every_part_of_an_unspaced_text_counts():
+    # Chinese sentences made up for the test.
+    start = "今天天气很好我们去公园散步" * 20
+    calm, loud = start + "然后回家吃饭。" * 5, start + "快买!!!$$$" * 5
+    assert set(quality.text_features(calm)) != set(quality.text_features(loud))
+    address = "https://example.org/" + "a1/" * 300
+    assert set(quality.text_features(address + "end")) != set(quality.text_features(address + "$$$"))
