@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import exact_dedup, mixing, near_dup, packing, quality, queries
+from ordermart.llm import exact_dedup, mixing, near_dup, quality, queries
 from ordermart.llm.tables import read_table
 from ordermart.session import staged
 
@@ -34,16 +34,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix uses, each as often as it uses them."""
+    """The documents that the mix uses, each as often as it uses them.
+
+    A document's copies stand apart, so that they don't meet in one sequence.
+    """
     mixed = mixing.mix_sources(docs, queries.source_levels(), queries.MIX_WEIGHTS)
     return (mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("doc.*"))
+            .sortWithinPartitions("copy").select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
-    with open(queries.tokenizer_file(queries.RANKS_FILE), "rb") as file:
-        return packing.pack_documents(docs, file.read())
+    return queries.packed(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
