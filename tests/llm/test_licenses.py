@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ordermart.llm import licenses, queries
 from tests.conftest import data_dir
 
@@ -60,3 +62,26 @@ def test_notices_without_common_words(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.family for r in licenses.find_licenses(docs).collect()}
     assert got == {1: "gpl", 2: "apache", 3: "cc-by-nc"}
+
+
+def test_short_names_and_related_licences(spark):
+    """Machine-readable names, and the relatives of the GPL under their own names."""
+    want = {"SPDX-License-Identifier: MPL-2.0": "mpl", "SPDX-License-Identifier: LGPL-2.1-only": "lgpl",
+            "// SPDX-License-Identifier: BSD-2-Clause": "bsd", "SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+            "Available under the GNU AGPL v3.": "agpl",
+            "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+            "This work is licensed under the GNU General Public License, version 2.": "gpl"}
+    docs = spark.createDataFrame([(i, f"Some text.\n{line}") for i, line in enumerate(want)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.family for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(want.values()))
+
+
+def test_skipped_lines_are_no_notices(spark):
+    """The classifier takes no line for a notice that lacks every telling word."""
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    model, _, known, deciding = licenses.fit_license_model(docs)
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).distinct()
+    rows = licenses._features(lines.withColumn("grams", licenses.word_ngrams(F.col("text"))), known)
+    notices = model.transform(rows).where("prediction > 0").select("text").collect()
+    assert notices and all(any(w in r.text.lower() for w in deciding) for r in notices)
