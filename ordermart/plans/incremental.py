@@ -7,6 +7,8 @@ lines with ``ingested_at`` after the last committed cutoff and at or before
 ``loaded/run=N``   the lines taken by run N, those with a gap apart, by order month
 ``hist/run=N``     price and name histograms of all lines taken so far
 ``months/run=N``   each customer's active months and cohort as of run N
+``sums/run=N``     the keyed reports' sums as of run N, one row per report and key
+``ids/run=N``      by report, key and id, the lines that run N added or took back
 ``tables/run=N``   every maintained table as of run N
 ``fixed/run=N``    cleaned lines of run N that had nothing to fill (see below)
 ``commits/run=N``  the run's cutoff, written last
@@ -18,23 +20,22 @@ replaces its folders, so no line is counted twice or skipped.
 
 Fill values follow the medians and modes of every line taken so far, kept
 exact by merging histograms, so a new run can change the filled price,
-name or revenue of an earlier line. Keyed tables are merged key by key:
-only keys touched by the new lines, or by earlier lines whose filled
-values changed, are recomputed; all other rows are carried over. Growth
+name or revenue of an earlier line. Keyed reports are kept as sums that merge
+(``operators/report_state``): a run adds its own lines and, for earlier lines
+whose filled values change, takes back the old values and adds the new ones. Growth
 and ranks, which depend on neighbouring keys, are recomputed over the
-merged table (one row per month or seller). Cleaned lines with a price, a
+merged rows (one per month or seller). Cleaned lines with a price, a
 name and a revenue do not depend on the fill values, so each run appends
 its own once; only lines with gaps are read and cleaned again each run, and
 ``orders_clean`` is the union of the two. ``df_cohort`` is these lines joined,
 when read, with the customers' cohorts. Dates and customers are never filled,
 so a run adds its own active months to those of the last run, and the
-retention tables come from them without reading a line again.
+retention tables come from them. So no table needs an earlier line again, unless it has gaps.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
 
@@ -44,7 +45,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.months import month_key
-from ordermart.operators import cleaning, cohorts, reports
+from ordermart.operators import cleaning, cohorts, report_state, reports
 from ordermart.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, REPORT_TABLES
 from ordermart.session import staged
 from ordermart.sources.store import path_exists
@@ -55,32 +56,19 @@ _LOADED_SCHEMA = T.StructType(ORDER_LINE_SCHEMA.fields + [
     T.StructField("order_month", T.StringType())])
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table whose rows depend only on the lines sharing their key."""
-
-    keys: list[str]
-    per_key: Callable[[DataFrame], DataFrame]  # cleaned lines -> rows for their keys
-    finish: Callable[[DataFrame], DataFrame]  # merged rows -> stored table
-
-
-KEYED_TABLES = {
-    "clv": KeyedTable(["customer_id"], reports.clv, lambda t: t),
-    "product_performance": KeyedTable(
-        ["product_name", "product_category"], reports.product_performance,
-        lambda t: t.orderBy(F.desc("total_revenue"), "product_name", "product_category")),
-    "category_performance": KeyedTable(
-        ["product_category"], reports.category_performance,
-        lambda t: t.orderBy(F.desc("total_revenue"), "product_category")),
-    "regional_breakdown": KeyedTable(
-        ["region"], reports.regional_breakdown,
-        lambda t: t.orderBy(F.desc("total_revenue"), "region")),
-    "monthly_revenue": KeyedTable(["year_month"], reports.monthly_totals, reports.finish_monthly),
-    "salesperson_perf": KeyedTable(["salesperson"], reports.salesperson_totals, reports.with_rank),
-}
+def _by_revenue(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.orderBy(F.desc("total_revenue"), *keys)
+
 
-# Columns added by ``finish`` that are recomputed over the merged table.
-_DERIVED = {"monthly_revenue": ["mom_growth_pct"], "salesperson_perf": ["rank"]}
+# What turns the merged rows of a keyed report into its table.
+KEYED_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "clv": lambda rows: rows,
+    "product_performance": _by_revenue("product_name", "product_category"),
+    "category_performance": _by_revenue("product_category"),
+    "regional_breakdown": _by_revenue("region"),
+    "monthly_revenue": reports.finish_monthly,
+    "salesperson_perf": reports.with_rank,
+}
 
 _STAT_COLUMNS = ["unit_price", "product_name", "revenue"]
 
@@ -174,22 +162,19 @@ class IncrementalReports:
         old_stats = (cleaning.statistics_from_histograms(
             self.spark.read.parquet(f"{self.root}/hist/run={last_run}")) if last_run else None)
 
-        everything = self._loaded(run).select(*ORDER_LINE_COLUMNS)
-        clean = cleaning.apply_cleaning(everything, stats)
-        moved = self._refilled(last_run, old_stats, stats) if last_run else None
-        batch_clean = cleaning.apply_cleaning(batch, stats)
-
         out = f"{self.root}/tables/run={run}"
         by_line = {"orders_clean", "df_cohort"} & set(self.tables)
-        by_month = set(self.tables) - set(KEYED_TABLES) - {"orders_clean"}
+        by_month = {"retention", "retention_rate", "df_cohort"} & set(self.tables)
         tables = self._retention(batch, last_run, run) if by_month else {}
+        keyed = [name for name in self.tables if name in KEYED_TABLES]
+        if keyed:
+            changes = cleaning.apply_cleaning(batch, stats).withColumn("sign", F.lit(1))
+            if last_run:
+                changes = changes.unionByName(self._refilled(last_run, old_stats, stats))
+            state = self._merged_sums(keyed, changes, last_run, run)
+            tables |= {name: KEYED_TABLES[name](report_state.report_rows(state, name))
+                       for name in keyed}
         names = [name for name in self.tables if name not in by_line]
-        for name in names:
-            if name in KEYED_TABLES and last_run:
-                tables[name] = self._merge(name, last_run, clean, batch_clean, moved, run, stats)
-            elif name in KEYED_TABLES:
-                spec = KEYED_TABLES[name]
-                tables[name] = spec.finish(spec.per_key(clean))
 
         def store(df: DataFrame, path: str) -> None:
             (cleaning.zero_fill_numeric(df) if self.zero_fill else df).write.mode(
@@ -212,37 +197,31 @@ class IncrementalReports:
         return self._loaded(upto).where(~F.col("complete")).select(*ORDER_LINE_COLUMNS)
 
     def _refilled(self, last_run: int, old: cleaning.CleaningStats,
-                  new: cleaning.CleaningStats) -> DataFrame | None:
-        """Earlier lines whose filled values change, cleaned the old way and the new way."""
-        if _same_stats(old, new):
-            return None
+                  new: cleaning.CleaningStats) -> DataFrame:
+        """Earlier lines whose filled values change: as they were (sign -1) and as they are now."""
         gaps = self._gaps(last_run)
-        before = cleaning.apply_cleaning(gaps, old)
-        after = cleaning.apply_cleaning(gaps, new)
+        before, after = (cleaning.apply_cleaning(gaps, stats) for stats in (old, new))
+        if _same_stats(old, new):
+            return after.where("false").withColumn("sign", F.lit(1))
         # Lines that are filled as before cancel out; few differ.
-        return staged(before.exceptAll(after).unionByName(after.exceptAll(before)), "refilled")
-
-    def _merge(self, name: str, last_run: int, clean: DataFrame, batch_clean: DataFrame,
-               moved: DataFrame | None, run: int, stats: cleaning.CleaningStats) -> DataFrame:
-        spec = KEYED_TABLES[name]
-        touched = batch_clean.select(*spec.keys)
-        if moved is not None:
-            touched = touched.unionByName(moved.select(*spec.keys))
-        cond = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
-        touched = touched.where(cond).distinct()
-        previous = self.spark.read.parquet(f"{self.root}/tables/run={last_run}/{name}")
-        previous = previous.drop(*_DERIVED.get(name, []))
-        # Touched keys grow with the batch, so these joins are left to adaptive
-        # execution, which broadcasts a side only once its measured size allows.
-        kept = previous.join(touched, spec.keys, "left_anti")
-        if spec.keys == ["year_month"]:
-            # Months are few: read only the touched months' partitions of the taken lines.
-            months = [r[0] for r in touched.collect()]
-            rows = self._loaded(run).where(F.col("order_month").isin(months))
-            fresh = spec.per_key(cleaning.apply_cleaning(rows.select(*ORDER_LINE_COLUMNS), stats))
-        else:
-            fresh = spec.per_key(clean.join(touched, spec.keys, "left_semi"))
-        return spec.finish(kept.unionByName(fresh.select(*previous.columns)))
+        return (before.exceptAll(after).withColumn("sign", F.lit(-1))
+                .unionByName(after.exceptAll(before).withColumn("sign", F.lit(1))))
+
+    def _merged_sums(self, keyed: list[str], changes: DataFrame, last_run: int,
+                     run: int) -> DataFrame:
+        """The keyed reports' sums after this run, and what it adds to them, both stored."""
+        changes = staged(changes.select(*report_state.LINE_COLUMNS, "sign"), "report-changes")
+        ids = f"{self.root}/ids/run="
+        report_state.id_lines(changes, keyed).write.mode("overwrite").parquet(f"{ids}{run}")
+        earlier_ids = earlier = None
+        if last_run:
+            earlier_ids = self.spark.read.parquet(*[f"{ids}{r}" for r in range(1, last_run + 1)])
+            earlier = self.spark.read.parquet(f"{self.root}/sums/run={last_run}")
+        gains = report_state.new_ids(self.spark.read.parquet(f"{ids}{run}"), earlier_ids)
+        path = f"{self.root}/sums/run={run}"
+        report_state.merged_state(report_state.line_sums(changes, keyed), gains, earlier).write.mode(
+            "overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def _retention(self, batch: DataFrame, last_run: int, run: int) -> dict[str, DataFrame]:
         """The retention tables, from the active months so far and those of the new lines."""

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators import cleaning, cohorts, reports
+from ordermart.plans.pipeline import report_tables
 from ordermart.plans.incremental import IncrementalReports, load_cutoffs
 from ordermart.sources.tables import read_order_lines
 from tests.conftest import data_dir
@@ -83,15 +84,16 @@ def test_runs_scan_only_new_load_times(spark, scratch_dir):
 
 
 def test_complete_lines_are_not_read_again(spark, scratch_dir):
-    lines = read_order_lines(spark, data_dir("sf0.001"))
-    inc = IncrementalReports(spark, f"{scratch_dir}/inc",
-                             ["orders_clean", "df_cohort", "retention", "retention_rate"])
-    first, last = load_cutoffs(lines, 2)
+    """No table needs an earlier line without gaps, and all equal a full build."""
+    lines = read_order_lines(spark, data_dir("odd"))
+    inc = IncrementalReports(spark, f"{scratch_dir}/inc", zero_fill=False)
+    first, second, last = load_cutoffs(lines, 3)
     inc.run(lines, first)
     before = norm(inc.table("retention"))
-    taken = f"{scratch_dir}/inc/loaded/run=1/complete=true"
-    os.rename(taken, f"{scratch_dir}/set-aside")  # a run that needed them would miss them
-    inc.run(lines, last)
+    for run, cutoff in ((1, second), (2, last)):
+        taken = f"{scratch_dir}/inc/loaded/run={run}/complete=true"
+        os.rename(taken, f"{scratch_dir}/set-aside-{run}")  # a run that needed them would miss them
+        inc.run(lines, cutoff)
     assert norm(inc.table("retention")) != before
-    assert norm(inc.table("df_cohort")) == norm(
-        cohorts.df_cohort(cleaning.zero_fill_numeric(cleaning.orders_clean(lines))))
+    for name, full in report_tables(cleaning.orders_clean(lines)).items():
+        assert norm(inc.table(name).select(*full.columns)) == norm(full), name
