@@ -2,9 +2,9 @@
 
 The file source records every file it has handed over in its checkpoint, so
 after a restart a file name is never processed twice, while a resent copy
-under a new name is. A file arrives whole (``wholetext``) and is split into
-numbered lines, then parsed by its own header exactly as the batch reader
-does. Each micro-batch appends its typed rows and its quarantined lines
+under a new name is. A file arrives whole within one micro-batch, though several
+tasks may read it; its lines are numbered and parsed by its own header exactly as
+the batch reader does. Each micro-batch appends its typed rows and its quarantined lines
 into a partition named after the batch, replacing that partition, so a
 batch replayed after a failure writes the same rows once.
 """
@@ -27,22 +27,22 @@ INGESTED_SCHEMA = StructType([
 
 
 def delivered_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """``file_name, line_no, line`` for CSV files arriving under ``landing``.
+    """``file_name, split, line`` for CSV files arriving under ``landing``.
 
-    ``file_name`` is the path below ``landing``. A file is one row until it
-    is split, so one file is handled by one task.
+    ``file_name`` is the path below ``landing``, and ``split`` tells apart the parts of
+    a file that different tasks read.
     """
-    raw = (spark.readStream.format("text").option("wholetext", "true")
+    raw = (spark.readStream.format("text").option("lineSep", "\n")
            .option("recursiveFileLookup", "true")
            .option("maxFilesPerTrigger", files_per_batch).load(landing))
-    return feed.numbered_lines(raw.select("value", "_metadata"), landing)
+    return feed.delivered_lines(raw.select("value", "_metadata"), landing)
 
 
 def start_feed_ingest(files: DataFrame, rows_path: str, quarantine_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start ingestion; typed rows and quarantined lines land under the two paths."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_feed(batch).withColumn("batch", F.lit(batch_id)).persist()
+        parsed = feed.parse_feed(feed.numbered_lines(batch)).withColumn("batch", F.lit(batch_id)).persist()
         try:
             for df, path in ((feed.extract_rows(parsed), rows_path),
                              (feed.quarantine(parsed), quarantine_path)):
