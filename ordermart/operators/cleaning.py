@@ -31,6 +31,7 @@ from pyspark.sql.types import NumericType
 
 from ordermart.functions.money import round_half_even
 from ordermart.functions.months import month_key
+from ordermart.operators.medians import narrowed
 from ordermart.schema import CLEAN_COLUMNS, ORDER_LINE_COLUMNS
 from ordermart.session import staged
 
@@ -73,32 +74,35 @@ def merge_histograms(*hists: DataFrame) -> DataFrame:
 def statistics_from_histograms(hist: DataFrame) -> CleaningStats:
     """Exact category medians, category modes and the global price fallback.
 
-    ``hist`` is read more than once, so pass a stored one. One aggregation per
-    category yields its median (``percentile`` weighted by the counts), its
-    mode (the name with the highest count, ties to the smallest) and how many
-    of its rows lack a price. The fallback is the weighted median of every
-    known price plus, per category, its median counted once for each row it
-    fills.
+    ``hist`` is read more than once, so pass a stored one. Of each category's prices
+    only a range around the median is left for ``percentile``, so no task ever holds all
+    different prices. One aggregation per category then yields its median (weighted by
+    the counts), its mode (the name with the highest count, ties to the smallest)
+    and how many of its rows lack a price. The fallback is the weighted median of every
+    known price plus, per category, its median counted once for each row it fills.
     """
     is_price = (F.col("gid") == 1) & F.col("unit_price").isNotNull()
     is_name = (F.col("gid") == 2) & F.col("product_name").isNotNull()
+    known = hist.where(is_price)
+    prices = narrowed(known.select(CATEGORY, F.col("unit_price").alias("value"), "n"), CATEGORY)
+    middle = prices.groupBy(CATEGORY).agg(
+        F.percentile("value", 0.5, F.col("n")).alias("category_median"))
     by_category = staged(
         hist.where(F.col(CATEGORY).isNotNull())
         .groupBy(CATEGORY)
         .agg(
-            F.percentile(F.when(is_price, F.col("unit_price")), 0.5, F.col("n"))
-            .alias("category_median"),
             F.min_by(F.when(is_name, F.col("product_name")),
                      F.when(is_name, F.struct(-F.col("n"), F.col("product_name"))))
             .alias("category_mode"),
             F.coalesce(F.sum(F.when((F.col("gid") == 1) & F.col("unit_price").isNull(),
                                     F.col("n"))), F.lit(0)).alias("missing_prices"),
-        ), "category-fills")
-    known = hist.where(is_price).select(F.col("unit_price").alias("price"), "n")
+        ).join(middle, CATEGORY, "left"), "category-fills")
     filled = by_category.where(F.col("category_median").isNotNull()
                                & (F.col("missing_prices") > 0)).select(
-        F.col("category_median").alias("price"), F.col("missing_prices").alias("n"))
-    fallback = known.unionByName(filled).agg(F.percentile("price", 0.5, F.col("n"))).first()[0]
+        F.col("category_median").alias("value"), F.col("missing_prices").alias("n"))
+    column = (known.select(F.col("unit_price").alias("value"), "n").unionByName(filled)
+              .groupBy("value").agg(F.sum("n").alias("n")).select(F.lit(1).alias("column"), "value", "n"))
+    fallback = narrowed(column, "column").agg(F.percentile("value", 0.5, F.col("n"))).first()[0]
     return CleaningStats(by_category.select(CATEGORY, "category_median", "category_mode"), fallback)
 
 
