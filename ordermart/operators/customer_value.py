@@ -126,6 +126,7 @@ def predicted_clv(clean: DataFrame, model_path: str, horizon: int = 90, cutoff:
         predicted = now.withColumn("predicted_revenue", F.col("steady"))
     else:
         LinearRegression(featuresCol="paces", labelCol="actual_revenue", weightCol="weight",
-                         predictionCol="predicted_revenue").fit(earlier).save(model_path)
+                         predictionCol="predicted_revenue").fit(earlier).write().overwrite().save(
+        model_path)
         predicted = LinearRegressionModel.load(model_path).transform(now)
     return predicted.select("customer_id", "predicted_revenue", "actual_revenue")

@@ -47,7 +47,7 @@ from pyspark.sql import types as T
 from ordermart.functions.months import month_key
 from ordermart.operators import cleaning, cohorts, report_state, reports
 from ordermart.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, REPORT_TABLES
-from ordermart.session import staged
+from ordermart.session import intermediates, staged
 from ordermart.sources.store import path_exists
 
 # Taken lines as stored: partitioned by run, whether nothing is to be filled, and order month.
@@ -136,6 +136,10 @@ class IncrementalReports:
 
     def run(self, source: DataFrame, cutoff_micros: int) -> int:
         """Take the lines loaded up to ``cutoff_micros`` and update every table."""
+        with intermediates(self.spark):
+            return self._run(source, cutoff_micros)
+
+    def _run(self, source: DataFrame, cutoff_micros: int) -> int:
         done = self.committed()
         last_run, last_cut = done[-1] if done else (0, None)
         if last_cut is not None and cutoff_micros < last_cut:

@@ -24,9 +24,9 @@ from ordermart.operators import (
 from ordermart.plans import dashboard, pipeline
 from ordermart.plans.incremental import IncrementalReports, load_cutoffs
 from ordermart.schema import REPORT_TABLES
-from ordermart.session import scratch_path, staged
+from ordermart.session import intermediates, scratch_path, staged
 from ordermart.sources import csv_files, feed, generator
-from ordermart.sources.store import TableStore
+from ordermart.sources.store import TableStore, VersionedStore
 from ordermart.sources.tables import SOURCE_TABLES, read_order_lines, read_source, table_path
 
 
@@ -415,18 +415,27 @@ def growth_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_report_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean once, write the ten reporting tables under ``out``; return row counts."""
+    """Clean once, publish the ten reporting tables under ``out``; return row counts."""
 
-    store = TableStore(spark, _out(spark, out, "reports"))
-    return pipeline.build_report_tables(spark, read_order_lines(spark, root), store)
+    store = VersionedStore(spark, _out(spark, out, "reports"))
+    return pipeline.publish_report_tables(spark, read_order_lines(spark, root), store)
+
+
+def versioned_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish a version of the ten tables per year of loading; return all versions' row counts."""
+
+    store = VersionedStore(spark, _out(spark, out, "report-versions"))
+    return pipeline.publish_yearly_versions(spark, read_order_lines(spark, root), store)
 
 
 def run_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parse, quarantine and clean delivered CSV lines, then write the ten tables."""
+    """Parse, quarantine and clean delivered CSV lines, then publish the ten tables."""
 
-    store = TableStore(spark, _out(spark, out, "etl"))
-    return pipeline.run_etl(spark, read_source(spark, root, "feed_lines"), store,
-               input_paths=[table_path(root, "feed_lines")])
+    store = VersionedStore(spark, _out(spark, out, "etl"))
+    inputs = [table_path(root, "feed_lines")]
+    pipeline.check_apart(spark, store.root, inputs)
+    with intermediates(spark), store.publish() as tables:
+        return pipeline.run_etl(spark, read_source(spark, root, "feed_lines"), tables, inputs)
 
 
 def dashboard_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

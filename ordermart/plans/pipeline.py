@@ -10,17 +10,19 @@ stored with numeric nulls as 0 and replaces the earlier version.
 from __future__ import annotations
 
 import os
+from calendar import timegm
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import cleaning, cohorts, reports
 from ordermart.schema import ORDER_LINE_COLUMNS, REPORT_TABLES, SALES_COLUMNS
-from ordermart.session import remove_path, stage, staged
+from ordermart.session import intermediates, remove_path, stage, staged
 from ordermart.sources import feed
-from ordermart.sources.store import TableStore
+from ordermart.sources.store import TableStore, VersionedStore
 
 
 def report_tables(clean: DataFrame) -> dict[str, DataFrame]:
@@ -68,6 +70,42 @@ def build_report_tables(spark: SparkSession, lines: DataFrame, store: TableStore
     return write_report_tables(spark, cleaning.orders_clean(lines), store)
 
 
+def publish_report_tables(spark: SparkSession, lines: DataFrame, store: VersionedStore,
+                          **facts: str) -> DataFrame:
+    """Build the ten reporting tables from order lines and publish them together.
+
+    Returns the tables' row counts. A build that stops publishes nothing.
+    """
+    with intermediates(spark), store.publish(**facts) as tables:
+        return build_report_tables(spark, lines, tables)
+
+
+def publish_yearly_versions(spark: SparkSession, lines: DataFrame,
+                            store: VersionedStore) -> DataFrame:
+    """Publish a version of the ten tables for each year in which lines were loaded.
+
+    Each version takes all lines loaded by the end of its year (UTC). Years that are already
+    published, by an earlier call that was stopped, are not built again. Returns
+    version, loaded_until, table_name and row_count.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    years = sorted(r[0] for r in lines.select(F.year(day)).distinct().collect() if r[0])
+    done = {facts.get("loaded_until") for facts in store.manifests().values()}
+    for year in years:
+        if f"{year}-12-31" not in done:
+            end = F.timestamp_seconds(F.lit(timegm((year + 1, 1, 1, 0, 0, 0))))
+            publish_report_tables(spark, lines.where(F.col("ingested_at") < end), store,
+                                  loaded_until=f"{year}-12-31")
+    counts = [
+        stored_row_counts(store.version(number), REPORT_TABLES).select(
+            F.lit(number).cast("long").alias("version"),
+            F.lit(facts["loaded_until"]).cast("date").alias("loaded_until"),
+            "table_name", "row_count")
+        for number, facts in store.manifests().items()]
+    return reduce(DataFrame.union, counts, spark.createDataFrame(
+        [], "version long, loaded_until date, table_name string, row_count long"))
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, ended by a slash; links in local paths resolved."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,16 +3,24 @@
 Intermediate and scratch tables live under the folder the cluster names in
 ``spark.checkpoint.dir`` (or the context's checkpoint directory), which every
 executor can reach. Only a session in local mode, where driver and executors
-are one process, gets a temporary folder when none is named.
+are one process, gets a temporary folder when none is named. What a job stages
+while it stores its results is removed at its end (``intermediates``); a job that
+returns rows still to be computed leaves its stages in place.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+#: The folders that the running job has made for its stages.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; fails clearly when a cluster names none."""
@@ -34,6 +42,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ordermart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _stage_path(spark: SparkSession, name: str) -> str:
+    """A new folder for a stage, owned by the job that runs."""
+    path = scratch_path(spark, name)
+    if (own := _made.get()) is not None:
+        own.append(path)
+    return path
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, every folder that is staged inside, also after a failure.
+
+    Everything computed from these stages must be stored or collected by then.
+    """
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        own = _made.get()
+        _made.reset(token)
+        for path in own:
+            remove_path(spark, path)
+
+
 def spread(df):
     """``df`` spread over all cores when it has fewer partitions than cores.
 
@@ -53,7 +85,7 @@ def stage(df, spark: SparkSession, name: str):
     executor costs a re-read, not a recomputation. The staged copy has at
     least one file per core, so the outputs read it in parallel.
     """
-    path = scratch_path(spark, name)
+    path = _stage_path(spark, name)
     spread(df).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path), path
 
@@ -66,7 +98,7 @@ def staged(df, name: str):
     adaptive execution broadcast it by its real size or split a hot key.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = _stage_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
