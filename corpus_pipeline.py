@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import exact_dedup, mixing, near_dup, quality, queries
 from ordermart.llm.tables import read_table
-from ordermart.session import staged
+from ordermart.session import intermediates, remove_path, scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder of tables."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the documents of a folder of tables.
+
+    What a stage read or made on its way is removed once its result is stored.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with intermediates(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+        if last:
+            remove_path(spark, last)
+        last = path
     return docs
