@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 END = "<|end|>\n"
 
 
+def _plain(text: Column) -> Column:
+    """A text in which nothing reads as a marker: its ``<|`` and ``|>`` are set apart."""
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
 def _head(speaker: Column, role: Column, system_role: str) -> Column:
     """What opens a turn, seen by ``speaker``."""
     return (F.when(role == speaker, F.lit("<|assistant|>\n"))
             .when(role == system_role, F.lit("<|system|>\n"))
-            .otherwise(F.concat(F.lit("<|user name="), role, F.lit("|>\n"))))
+            .otherwise(F.concat(F.lit("<|user name="), _plain(role), F.lit("|>\n"))))
 
 
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -31,7 +36,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
 
     ``system_role`` gives instructions and is no participant; a conversation
     where nobody else speaks has rows, without participant or spans. A null role is
-    a speaker named "unknown", a null text an empty turn. Turns with one number
+    a speaker named "unknown", a null text an empty turn. Markers inside a text or a
+    speaker's name are broken up, so that nobody can write another's turn. Turns with one number
     are ordered by role and text, and exact repeats of a row count once. A
     conversation is cut into segments of ``segment_turns`` turn numbers, so that
     no row grows without bound. Turns without a number form one more segment,
@@ -44,7 +50,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     rows = turns.select(
         F.col(conv_col).alias("conv"), number.alias("turn"),
         F.coalesce(role_col, F.lit("unknown")).alias("role"),
-        F.coalesce(text_col, F.lit("")).alias("text"))
+        _plain(F.coalesce(text_col, F.lit(""))).alias("text"))
     rows = rows.distinct()
     unnumbered = (rows.where("turn IS NULL").groupBy(F.col("conv").alias("long_conv"))
                   .agg(F.ceil(F.count("*") / segment_turns).alias("parts")).where("parts > 1"))
