@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents, mean_money, money_sum, units_sum
 from ordermart.operators.cleaning import with_orders_clean
+from ordermart.operators.positions import numbered
 
 
 def _non_null(df: DataFrame, *keys: str) -> DataFrame:
@@ -142,8 +143,8 @@ def salesperson_totals(clean: DataFrame) -> DataFrame:
 
 def with_rank(totals: DataFrame) -> DataFrame:
     """Positions 1..n by revenue, ties by name, so ranks never repeat."""
-    by_revenue = Window.orderBy(F.desc("total_revenue"), F.asc("salesperson"))
-    return totals.withColumn("rank", F.row_number().over(by_revenue).cast("long")).orderBy("rank")
+    return numbered(totals, [F.desc("total_revenue"), F.asc("salesperson")],
+                    position="rank").orderBy("rank")
 
 
 def salesperson_perf(clean: DataFrame) -> DataFrame:
@@ -151,6 +152,18 @@ def salesperson_perf(clean: DataFrame) -> DataFrame:
     return with_rank(salesperson_totals(clean))
 
 
+def customer_concentration(values: DataFrame) -> DataFrame:
+    """Each customer's place by lifetime value (``clv``) and the revenue share reached there."""
+    placed = numbered(values, [F.desc("customer_lifetime_value"), F.asc("customer_id")], {
+        "cents": cents(F.col("customer_lifetime_value")), "customers": F.lit(1)})
+    return placed.select(
+        "customer_id", "customer_lifetime_value", "position",
+        (F.col("position") / F.col("customers_total")).alias("customer_share"),
+        (F.col("cents") / F.lit(100.0)).alias("cumulative_revenue"),
+        F.try_divide(F.col("cents").cast("double"), F.col("cents_total").cast("double"))
+        .alias("revenue_share"))
+
+
 def kpi_summary(stored_clean: DataFrame) -> DataFrame:
     """Headline totals over cleaned rows as stored (numeric nulls already 0)."""
     return stored_clean.agg(
@@ -300,6 +313,17 @@ FROM (
 ) s
 """)
 
+CUSTOMER_CONCENTRATION_SQL = f"""
+SELECT customer_id, customer_lifetime_value, row_number() OVER placed AS position,
+       row_number() OVER placed / count(*) OVER () AS customer_share,
+       sum(cents) OVER placed / 100.0 AS cumulative_revenue,
+       sum(cents) OVER placed / nullif(sum(cents) OVER (), 0) AS revenue_share
+FROM (SELECT customer_id, customer_lifetime_value,
+             {_CENTS.format(c='customer_lifetime_value')} AS cents FROM ({CLV_SQL}) v) c
+WINDOW placed AS (ORDER BY customer_lifetime_value DESC, customer_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 KPI_SUMMARY_SQL = with_orders_clean(f"""
 SELECT {_money('coalesce(revenue, 0)')} AS total_revenue,
        count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS total_customers,

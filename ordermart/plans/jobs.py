@@ -22,6 +22,7 @@ from ordermart.operators import (
     topn,
 )
 from ordermart.plans import dashboard, pipeline
+from ordermart.operators.customer_reach import CustomerReach
 from ordermart.plans.incremental import IncrementalReports, load_cutoffs
 from ordermart.schema import REPORT_TABLES
 from ordermart.session import intermediates, scratch_path, staged
@@ -597,6 +598,26 @@ def sales_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
                                          TableStore(spark, _out(spark, out, "star")))
 
 
+def sales_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the sales cube over months, regions, products and sellers; return it as stored."""
+    store = TableStore(spark, _out(spark, out, "cube"))
+    facts = star_schema.sales_facts(_clean(spark, root), *_lookups(spark, root))
+    store.write("sales_cube", star_schema.sales_cube(staged(facts, "sales-facts")), zero_fill=False)
+    return store.read("sales_cube")
+
+
+def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's place by lifetime value and the share of revenue reached there."""
+    return reports.customer_concentration(reports.clv(_clean(spark, root)))
+
+
+def rolling_customer_reach(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Customers active in the last 1, 3 and 12 months, from stored summaries of each load year."""
+    reach = CustomerReach(spark, _out(spark, out, "customer-reach"))
+    reach.add_by_year(_dated(spark, root))
+    return reach.active_customers()
+
+
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue products bought together in one order, with support, confidence and lift."""
     return star_schema.product_pairs(
