@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents
+from ordermart.session import staged
 
 #: Keys of each report, and the ids that it counts.
 REPORTS = {
@@ -105,6 +106,27 @@ def merged_state(sums: DataFrame, gains: DataFrame, earlier: DataFrame | None) -
     ).where("lines > 0")
 
 
+def stored_state(root: str, reports: list[str], changes: DataFrame, run: int) -> DataFrame:
+    """Add run number ``run`` (from 1) to the sums kept under ``root``; return the new ones.
+
+    ``ids/run=N`` has the lines that run N added or took back by id, ``sums/run=N`` the state after
+    it. A run replaces only its own folders and reads only those of earlier runs, so
+    one that stopped is simply repeated.
+    """
+    spark = changes.sparkSession
+    changes = staged(changes.select(*LINE_COLUMNS, "sign"), "report-changes")
+    ids, sums = f"{root}/ids/run=", f"{root}/sums/run="
+    id_lines(changes, reports).write.mode("overwrite").parquet(f"{ids}{run}")
+    earlier_ids = earlier = None
+    if run > 1:
+        earlier_ids = spark.read.parquet(*[f"{ids}{r}" for r in range(1, run)])
+        earlier = spark.read.parquet(f"{sums}{run - 1}")
+    gains = new_ids(spark.read.parquet(f"{ids}{run}"), earlier_ids)
+    merged_state(line_sums(changes, reports), gains, earlier).write.mode("overwrite").parquet(
+        f"{sums}{run}")
+    return spark.read.parquet(f"{sums}{run}")
+
+
 def report_rows(state: DataFrame, report: str) -> DataFrame:
     """One report's rows, with the columns that the full build gives them before ranks and growth."""
     keys, _ = REPORTS[report]

@@ -175,7 +175,7 @@ class IncrementalReports:
             changes = cleaning.apply_cleaning(batch, stats).withColumn("sign", F.lit(1))
             if last_run:
                 changes = changes.unionByName(self._refilled(last_run, old_stats, stats))
-            state = self._merged_sums(keyed, changes, last_run, run)
+            state = report_state.stored_state(self.root, keyed, changes, run)
             tables |= {name: KEYED_TABLES[name](report_state.report_rows(state, name))
                        for name in keyed}
         names = [name for name in self.tables if name not in by_line]
@@ -211,22 +211,6 @@ class IncrementalReports:
         return (before.exceptAll(after).withColumn("sign", F.lit(-1))
                 .unionByName(after.exceptAll(before).withColumn("sign", F.lit(1))))
 
-    def _merged_sums(self, keyed: list[str], changes: DataFrame, last_run: int,
-                     run: int) -> DataFrame:
-        """The keyed reports' sums after this run, and what it adds to them, both stored."""
-        changes = staged(changes.select(*report_state.LINE_COLUMNS, "sign"), "report-changes")
-        ids = f"{self.root}/ids/run="
-        report_state.id_lines(changes, keyed).write.mode("overwrite").parquet(f"{ids}{run}")
-        earlier_ids = earlier = None
-        if last_run:
-            earlier_ids = self.spark.read.parquet(*[f"{ids}{r}" for r in range(1, last_run + 1)])
-            earlier = self.spark.read.parquet(f"{self.root}/sums/run={last_run}")
-        gains = report_state.new_ids(self.spark.read.parquet(f"{ids}{run}"), earlier_ids)
-        path = f"{self.root}/sums/run={run}"
-        report_state.merged_state(report_state.line_sums(changes, keyed), gains, earlier).write.mode(
-            "overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
     def _retention(self, batch: DataFrame, last_run: int, run: int) -> dict[str, DataFrame]:
         """The retention tables, from the active months so far and those of the new lines."""
         pairs = ["customer_id", "activity_month"]

@@ -1,13 +1,11 @@
 """Monthly revenue kept current while order lines stream in.
 
-Each arriving line is cleaned with fixed fill values (computed once over the
-table as a whole) and counted in the month of its order date, however late
-it arrives; nothing is dropped by a watermark. One streaming query holds
-three kinds of state: a running cents sum per month, and the distinct
-(month, order) and (month, customer) pairs, kept by streaming
-de-duplication so that distinct counts stay exact. The checkpoint holds
-the file offsets and all state, so a restarted query neither re-reads
-processed files nor counts a line twice.
+Each arriving line is cleaned once, with fixed fill values (computed over the
+table as a whole), and counted in the month of its order date, however late
+it arrives; nothing is dropped by a watermark. Revenue and the different orders and
+customers of each month are one state that merges (``operators/report_state``), stored
+beside the checkpoint under the number of the micro-batch. A batch that is
+repeated after a failure replaces its own state, so no line counts twice.
 """
 
 from __future__ import annotations
@@ -16,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.functions.money import cents
+from ordermart.operators import report_state
 from ordermart.operators.cleaning import CleaningStats, apply_cleaning
 from ordermart.schema import ORDER_LINE_SCHEMA
+from ordermart.session import intermediates
 
 MONTHLY_COLUMNS = ["year_month", "total_revenue", "order_count", "unique_customers"]
 
@@ -31,39 +30,23 @@ def order_line_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .parquet(landing))
 
 
-def monthly_state(lines: DataFrame, stats: CleaningStats) -> DataFrame:
-    """Streaming aggregate: cents, distinct orders and distinct customers per month."""
-    clean = apply_cleaning(lines, stats).select(
-        "year_month", "order_id", "customer_id", cents(F.col("revenue")).alias("cents"))
-    no_key = F.lit(None).cast("string")
-    amounts = clean.select("year_month", F.lit("line").alias("kind"), no_key.alias("k"),
-                           F.coalesce("cents", F.lit(0)).alias("cents"))
-    orders = (clean.where(F.col("order_id").isNotNull())
-              .select("year_month", F.lit("order").alias("kind"), F.col("order_id").alias("k"),
-                      F.lit(0).cast("long").alias("cents"))
-              .dropDuplicates(["year_month", "k"]))
-    customers = (clean.where(F.col("customer_id").isNotNull())
-                 .select("year_month", F.lit("customer").alias("kind"),
-                         F.col("customer_id").alias("k"), F.lit(0).cast("long").alias("cents"))
-                 .dropDuplicates(["year_month", "k"]))
-    return amounts.unionByName(orders).unionByName(customers).groupBy("year_month").agg(
-        (F.sum("cents") / F.lit(100.0)).alias("total_revenue"),
-        F.count_if(F.col("kind") == "order").alias("order_count"),
-        F.count_if(F.col("kind") == "customer").alias("unique_customers"),
-    )
-
-
 def start_monthly_revenue(lines: DataFrame, stats: CleaningStats, table_path: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the query; each micro-batch replaces the table at ``table_path``.
 
-    The complete result is one row per month, so rewriting it per batch is
-    cheap, and rewriting is idempotent if a batch is replayed after a failure.
+    The table has one row per month, so rewriting it per batch is cheap, and rewriting is
+    idempotent if a batch is replayed after a failure.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*MONTHLY_COLUMNS).write.mode("overwrite").parquet(table_path)
+    report = "monthly_revenue"
 
-    writer = (monthly_state(lines, stats).writeStream.outputMode("complete")
-              .foreachBatch(publish).option("checkpointLocation", checkpoint))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with intermediates(batch.sparkSession):
+            changes = apply_cleaning(batch, stats).withColumn("sign", F.lit(1))
+            state = report_state.stored_state(
+                f"{checkpoint}/report-state", [report], changes, batch_id + 1)
+            (report_state.report_rows(state, report).select(*MONTHLY_COLUMNS)
+             .write.mode("overwrite").parquet(table_path))
+
+    writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
