@@ -15,7 +15,9 @@ from ordermart.operators import (
     customer_value,
     distributions,
     forecast,
+    growth,
     labels,
+    nowcast,
     quality,
     reports,
     star_schema,
@@ -439,6 +441,15 @@ def run_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame
         return pipeline.run_etl(spark, read_source(spark, root, "feed_lines"), tables, inputs)
 
 
+def gated_feed_load(spark: SparkSession, root: str, out: str | None = None,
+                    max_share: float = 0.02) -> DataFrame:
+    """Check every delivered file, publish the ten tables of those that pass; return the checks."""
+
+    store = VersionedStore(spark, _out(spark, out, "gated-load"))
+    pipeline.check_apart(spark, store.root, [table_path(root, "feed_lines")])
+    return pipeline.gated_feed_load(spark, read_source(spark, root, "feed_lines"), store, max_share)
+
+
 def dashboard_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the report tables, then write the fifteen dashboard datasets from them."""
 
@@ -622,3 +633,14 @@ def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue products bought together in one order, with support, confidence and lift."""
     return star_schema.product_pairs(
         star_schema.sales_facts(_clean(spark, root), *_lookups(spark, root)))
+
+
+def growth_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue change by units sold, product mix, prices and range of products."""
+    return growth.growth_drivers(
+        star_schema.sales_facts(_clean(spark, root), *_lookups(spark, root)))
+
+
+def revenue_nowcast(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Each month's revenue as loaded by ``as_of``, as expected, and as it came to be."""
+    return nowcast.revenue_nowcast(_clean(spark, root), as_of)

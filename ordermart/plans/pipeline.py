@@ -18,10 +18,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import cleaning, cohorts, reports
+from ordermart.operators import cleaning, cohorts, quality, reports
 from ordermart.schema import ORDER_LINE_COLUMNS, REPORT_TABLES, SALES_COLUMNS
 from ordermart.session import intermediates, remove_path, stage, staged
-from ordermart.sources import feed
+from ordermart.sources import feed, gates
 from ordermart.sources.store import TableStore, VersionedStore
 
 
@@ -141,15 +141,45 @@ def run_etl(spark: SparkSession, feed_lines: DataFrame, store: TableStore,
         remove_path(spark, parsed_path)
 
 
-def _load_parsed(spark: SparkSession, parsed: DataFrame, store: TableStore) -> DataFrame:
-    """Store the quarantine and the ten tables of parsed lines; return the tables' row counts."""
-    store.write("feed_quarantine", feed.quarantine(parsed), zero_fill=False)
-    good = feed.extract_rows(parsed)
-    lines = good.select(
+def _delivered_order_lines(parsed: DataFrame) -> DataFrame:
+    """The good ones of parsed lines as order lines, without an id and a load time."""
+    return feed.extract_rows(parsed).select(
         *[F.lit(None).cast("long").alias(c) if c == "line_id"
           else F.lit(None).cast("timestamp").alias(c) if c == "ingested_at"
           else F.col(c) for c in ORDER_LINE_COLUMNS])
-    return build_report_tables(spark, lines, store)
+
+
+def _load_parsed(spark: SparkSession, parsed: DataFrame, store: TableStore) -> DataFrame:
+    """Store the quarantine and the ten tables of parsed lines; return the tables' row counts."""
+    store.write("feed_quarantine", feed.quarantine(parsed), zero_fill=False)
+    return build_report_tables(spark, _delivered_order_lines(parsed), store)
+
+
+class UnbalancedReportsError(ValueError):
+    """Report tables that don't account for all cleaned revenue."""
+
+
+def gated_feed_load(spark: SparkSession, feed_lines: DataFrame, store: VersionedStore,
+                    max_share: float = 0.02) -> DataFrame:
+    """Publish the ten tables of those delivered files that pass all gates; return the gates.
+
+    The version also holds the gates (``file_gates``) and the bad lines of all files
+    (``feed_quarantine``). If a new table doesn't account for all its revenue, nothing is
+    published, the version before stays the newest, and the call fails.
+    """
+    with intermediates(spark), store.publish() as tables:
+        parsed = staged(feed.parse_feed(feed_lines), "feed-parsed")
+        tables.write("feed_quarantine", feed.quarantine(parsed), zero_fill=False)
+        tables.write("file_gates", gates.file_gates(feed_lines, parsed, max_share), zero_fill=False)
+        found = tables.read("file_gates")
+        accepted = parsed.join(found.where("accepted"), "file_name", "left_semi")
+        build_report_tables(spark, _delivered_order_lines(accepted), tables)
+        checks = quality.report_reconciliation(tables.read)
+        wrong = [row.table_name for row in checks.where(~F.col("balanced")).collect()]
+        if wrong:
+            raise UnbalancedReportsError(
+                f"not published, see {tables.root}: revenue is off in {', '.join(sorted(wrong))}")
+    return found
 
 
 def load_csv_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
