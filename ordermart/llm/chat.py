@@ -7,7 +7,7 @@ with names. Everything is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 END = "<|end|>\n"
@@ -25,6 +25,30 @@ def _head(speaker: Column, role: Column, system_role: str) -> Column:
             .otherwise(F.concat(F.lit("<|user name="), _plain(role), F.lit("|>\n"))))
 
 
+def _openings(rows: DataFrame) -> DataFrame:
+    """The earlier system turns that each segment of a conversation opens with.
+
+    A segment gets those of two other segments at most, however many there are.
+    """
+    spoken = F.sort_array(F.collect_list("system"))
+    segments = rows.groupBy("conv", "segment").agg(spoken.alias("system")).select(
+        "conv", "segment", F.when(F.size("system") > 0, F.struct("segment", "system")).alias("given"))
+    order = Window.partitionBy("conv").orderBy("segment")
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    first, latest = F.col("first.segment"), F.col("latest.segment")
+    elsewhere = (first < F.col("segment")) | ((F.col("segment") < 0) & (first != F.col("segment")))
+    none = F.filter("first.system", lambda turn: F.lit(False))
+    opening = F.concat(F.when(elsewhere, F.col("first.system")).otherwise(none),
+                       F.when(latest > first, F.col("latest.system")).otherwise(none))
+    return segments.select(
+        "conv", "segment", F.first("given", ignorenulls=True).over(everything).alias("first"),
+        F.last("given", ignorenulls=True).over(before).alias("latest")).select(
+        F.col("conv").alias("opened_conv"), F.col("segment").alias("opened_segment"),
+        F.coalesce(opening, F.array().cast("array<struct<turn:bigint,role:string,text:string>>"))
+        .alias("opening"))
+
+
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                         role_col: str = "role", text_col: str = "text",
                         system_role: str = "system", segment_turns: int = 1024) -> DataFrame:
@@ -42,9 +66,10 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     conversation is cut into segments of ``segment_turns`` turn numbers, so that
     no row grows without bound. Turns without a number form one more segment,
     before the others, or several by hash where they are more than that. Each
-    segment opens with the system turns of those before it (one without numbers
-    with all of the conversation's) and is rendered for every participant of the
-    conversation, also for those silent in it. An empty table gives an empty result.
+    segment opens with the conversation's first instructions and the latest ones:
+    the system turns of the first segment that has any (for turns without a number,
+    wherever it is) and of the last one before it. It is rendered for every participant
+    of the conversation, also for those silent in it. An empty table gives an empty result.
     """
     number = F.col(turn_col).cast("long")
     rows = turns.select(
@@ -61,17 +86,16 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
             F.floor(F.col("turn") / segment_turns),
             -1 - F.pmod(F.xxhash64("role", "text"), F.coalesce("parts", F.lit(1))))))
     is_system = F.col("role") == system_role
-    whole = rows.groupBy(F.col("conv").alias("whole_conv")).agg(
-        F.array_sort(F.collect_set(F.when(~is_system, F.col("role")))).alias("speakers"),
-        F.sort_array(F.collect_set(F.when(is_system, F.struct(
-            "segment", F.struct("turn", "role", "text").alias("turn"))))).alias("system"))
-    earlier = F.filter("system", lambda s: (s["segment"] < F.col("segment")) | (
-        (F.col("segment") < 0) & (s["segment"] != F.col("segment"))))
+    speakers = rows.groupBy(F.col("conv").alias("whole_conv")).agg(
+        F.array_sort(F.collect_set(F.when(~is_system, F.col("role")))).alias("speakers"))
+    said = F.struct("turn", "role", "text")
     dialogues = (
-        rows.groupBy("conv", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-        .join(whole, F.col("conv").eqNullSafe(F.col("whole_conv")))
-        .withColumn("turns", F.concat(F.transform(earlier, lambda s: s["turn"]), "turns"))
+        rows.groupBy("conv", "segment").agg(F.sort_array(F.collect_list(said)).alias("turns"))
+        .join(speakers, F.col("conv").eqNullSafe(F.col("whole_conv")))
+        .join(_openings(rows.select("conv", "segment", F.when(is_system, said).alias("system"))),
+              F.col("conv").eqNullSafe(F.col("opened_conv"))
+              & (F.col("segment") == F.col("opened_segment")))
+        .withColumn("turns", F.concat("opening", "turns"))
         .withColumn("participant", F.explode_outer("speakers")))
     # A participant that is nobody can't equal any role.
     speaker = F.coalesce("participant", F.lit(""))
