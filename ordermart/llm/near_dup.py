@@ -2,9 +2,10 @@
 
 1. Each text becomes its set of hashed word n-grams and a MinHash signature,
    cut into bands. Texts with equal sets are one entry from here on.
-2. Entries are shuffled on their band hashes. Entries that share a band are
-   candidates; the connected components of "shares a band" bring every
-   candidate pair together without listing pairs.
+2. Entries are shuffled on their band hashes. Those that share a band compare
+   sketches of their whole signatures, which drops nearly all pairs that met by
+   chance; the connected components of what is left bring every candidate pair
+   together without listing pairs.
 3. Within a component the full n-gram sets are compared, in blocks of bounded
    size, as products of 0/1 matrices. Only sums per text leave a task.
 """
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.llm.components import connected_components
+from ordermart.llm.near_vectors import whole_groups
 from ordermart.llm.tables import rows_of
 from ordermart.session import staged
 
 CACHED_WORDS = 200_000
 BLOCK = 512
+SKETCH_BLOCK = 2048
 WORD = re.compile(r"\w+")
 _codes: dict[str, int] = {}
 
@@ -52,6 +55,17 @@ def banding(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int
     return best
 
 
+def least_matches(hashes: int, threshold: float, miss: float) -> int:
+    """The most equal hashes to ask for, so that a pair at the threshold has fewer with
+    probability ``miss`` at most."""
+    below = 0.0
+    for equal in range(hashes + 1):
+        below += math.comb(hashes, equal) * threshold ** equal * (1 - threshold) ** (hashes - equal)
+        if below > miss:
+            return equal
+    return hashes
+
+
 def _code(word: str) -> int:
     code = _codes.get(word)
     if code is None:
@@ -89,14 +103,19 @@ def _draws(hashes: int) -> np.ndarray:
     return draws.astype(np.uint32)
 
 
-def signature_bands(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One 64-bit hash per band of the set's MinHash signature."""
-    factors, shifts = _draws(bands * rows)
-    lows = np.full(bands * rows, 0xFFFFFFFF, np.uint32)
+def signature(grams: np.ndarray, hashes: int) -> np.ndarray:
+    """The set's MinHash signature: the lowest value of each hash function."""
+    factors, shifts = _draws(hashes)
+    lows = np.full(hashes, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(grams), 1024):
         hashed = grams[None, start:start + 1024] * factors
         hashed += shifts
         np.minimum(lows, hashed.min(axis=1), out=lows)
+    return lows
+
+
+def signature_bands(lows: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One 64-bit hash for each band of a signature."""
     mixed = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     for row in lows.reshape(bands, rows).T.astype(np.uint64):
         mixed = (mixed ^ row) * np.uint64(0x9E3779B97F4A7C15)
@@ -104,6 +123,32 @@ def signature_bands(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return mixed.astype(np.int64)
 
 
+def signature_sketch(lows: np.ndarray) -> bytes:
+    """One byte for each hash of a signature."""
+    return ((lows * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
+def similar_groups(sketches: np.ndarray, least: int) -> np.ndarray:
+    """For each sketch, the first one that it reaches over pairs with ``least`` equal bytes.
+
+    A group grows from its first sketch, and only sketches that it hasn't taken in
+    are compared again, so a group of close copies costs one pass.
+    """
+    root = np.arange(len(sketches))
+    left = root.copy()
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        new = np.array([first])
+        while len(new) and len(left):
+            step = max(1, (1 << 18) // len(left))
+            some, new = new[:step], new[step:]
+            equal = (sketches[some, None] == sketches[None, left]).sum(axis=2, dtype=np.int32)
+            near = (equal >= least).any(axis=0)
+            root[left[near]] = first
+            new, left = np.concatenate([new, left[near]]), left[~near]
+    return root
+
+
 def shared_grams(sets: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each two of the sets have in common."""
     n = len(sets)
@@ -179,22 +224,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     both id and text share one result and count as copies of each other. An
     empty table gives an empty result.
     """
-    bands, rows = banding(threshold, recall)
+    # A tenth of the pairs that may be missed is left to the sketches.
+    bands, rows = banding(threshold, recall + (1 - recall) / 10)
+    least = least_matches(bands * rows, threshold, (1 - recall) / 10)
     id_type = docs.schema[id_col].dataType
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(t.as_py(), n) for t in batch.column(2)]
-            marks = [signature_bands(s, bands, rows) if len(s) else [] for s in sets]
+            lows = [signature(s, bands * rows) if len(s) else None for s in sets]
+            marks = [[] if s is None else signature_bands(s, bands, rows) for s in lows]
+            sketches = [None if s is None else signature_sketch(s) for s in lows]
             digests = [blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(digests, pa.binary()),
-                pa.array(marks, pa.list_(pa.int64())),
+                pa.array(marks, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["id", "text_hash", "digest", "bands", "grams"])
+                ["id", "text_hash", "digest", "bands", "sketch", "grams"])
 
     fields = [("id", id_type), ("text_hash", T.LongType()), ("digest", T.BinaryType()),
-              ("bands", T.ArrayType(T.LongType())), ("grams", T.BinaryType())]
+              ("bands", T.ArrayType(T.LongType())), ("sketch", T.BinaryType()),
+              ("grams", T.BinaryType())]
     sets = staged(docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col))
         .mapInArrow(signed, T.StructType([T.StructField(*f) for f in fields])), "ngram-sets")
@@ -203,20 +253,51 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = staged(
         sets.where("digest is not null").groupBy("digest")
         .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("copies"),
-             F.first("bands").alias("bands"))
+             F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.struct("first.id", "digest")), "distinct-sets")
     members = texts.select(F.explode("bands").alias("band"), "node")
-    leaders = staged(members.groupBy("band").agg(F.min("node").alias("leader"),
-                                                 F.count("*").alias("members"))
-                     .where("members > 1").drop("members"), "band-leaders")
-    edges = members.join(leaders, "band").where(F.col("node") > F.col("leader"))
+    shared = staged(members.groupBy("band").agg(F.count("*").alias("members"))
+                    .where("members > 1")
+                    .select("band", F.ceil(F.col("members") / SKETCH_BLOCK).cast("int").alias("parts")),
+                    "shared-bands")
+    met = (
+        members.join(shared, "band").join(texts.select("node", "sketch"), "node")
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where("parts = 1 or part != other")  # two parts that meet also compare their own rows
+        .select("band", F.least("part", "other").alias("low"),
+                F.greatest("part", "other").alias("high"), "node", "sketch"))
+    keys = ["band", "low", "high"]
+
+    def screened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, group in whole_groups(batches, keys):
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8)
+            sketches = sketches.reshape(len(table), -1)
+            start = np.searchsorted(group, group)
+            near = (sketches == sketches[start]).sum(axis=1) >= least
+            root = np.where(near, start, np.arange(len(table)))
+            # Where all are close to the first, or only two met, that settles it.
+            sizes = np.searchsorted(group, group, side="right") - start
+            for first in np.unique(start[~near & (sizes > 2)]):
+                end = first + sizes[first]
+                root[first:end] = first + similar_groups(sketches[first:end], least)
+            joined = np.flatnonzero(root != np.arange(len(table)))
+            if len(joined):
+                node = table["node"].combine_chunks()
+                yield pa.RecordBatch.from_arrays(
+                    [node.take(joined), node.take(root[joined])], ["node", "leader"])
+
+    node_type = texts.schema["node"].dataType
+    edges = (met.repartition(*keys).sortWithinPartitions(*keys, "node")
+             .mapInArrow(screened, T.StructType([
+                 T.StructField("node", node_type), T.StructField("leader", node_type)])))
     found = connected_components(edges)
 
     candidates = found.union(found.select("leader", "leader").distinct())
     blocks = staged(candidates.groupBy("leader").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "component-sizes")
     candidates = (
-        candidates.join(blocks, "leader").join(texts.drop("bands"), "node")
+        candidates.join(blocks, "leader").join(texts.drop("bands", "sketch"), "node")
         .withColumn("own", F.pmod(F.hash("node"), F.col("blocks"))))
     placed = (
         candidates.join(
@@ -244,7 +325,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [node.take(linked), node.take(root[linked]), pa.array(links[linked])],
                     ["node", "leader", "links"])
 
-    node_type = texts.schema["node"].dataType
     ordered = (placed.withColumn("node_hash", F.xxhash64("node"))
                .repartition("block").sortWithinPartitions("block", "node"))
     verified = staged(ordered.mapInArrow(compared, T.StructType([
@@ -253,7 +333,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = connected_components(verified.where(F.col("node") > F.col("leader")))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     verdicts = staged(
-        texts.drop("bands").join(links, "node", "left").join(classes, "node", "left")
+        texts.drop("bands", "sketch").join(links, "node", "left").join(classes, "node", "left")
         .where("copies > 1 or links is not null")
         .select("digest", "first",
                 F.coalesce("leader", "node").getField("id").alias("class_id"),

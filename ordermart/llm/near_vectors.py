@@ -122,7 +122,7 @@ def compare_blocks(group: np.ndarray, lives: np.ndarray, part: np.ndarray, acros
     return links, root
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple]:
     """Tables that hold complete groups of rows with equal ``keys``, and the group of each row."""
     rest = None
     for batch in batches:
@@ -219,7 +219,7 @@ def near_duplicate_vectors(vectors: DataFrame, within: str, threshold: float = 0
     keys = ["space", "bucket", "low", "high"]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, group in _whole_groups(batches, keys):
+        for table, group in whole_groups(batches, keys):
             column = {c: table[c].to_numpy() for c in [*keys, "part", "lives", "copies"]}
             sizes = np.array([len(v) for v in table["vector"].to_pylist()])
             codes = table["buckets"].combine_chunks().flatten().to_numpy().reshape(

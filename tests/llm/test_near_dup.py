@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ordermart.llm import near_dup
@@ -47,6 +48,7 @@ def test_matches_all_pairs_on_documents(spark):
 
 def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dup, "BLOCK", 16)
+    monkeypatch.setattr(near_dup, "SKETCH_BLOCK", 32)
     base = [f"w{i}" for i in range(120)]
     rows = [(i, " ".join(base[:i] + ["changed"] + base[i + 1:])) for i in range(100)]
     rows += [(200 + i, rows[0][1]) for i in range(20)] + [(300, "quite another text of some words")]
@@ -56,6 +58,36 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert got == want and got[5] == (0, 119) and got[300] == (300, 0)
 
 
+def test_half_similar_texts_are_not_one_comparison_group(spark, monkeypatch):
+    """Sixty texts with a long common passage, and one near copy of the last."""
+    passage = " ".join(f"w{i}" for i in range(79))
+    rows = [(i, passage + "".join(f" own{i}x{k}" for k in range(45))) for i in range(60)]
+    rows.append((60, rows[-1][1] + " end"))
+    groups, components = [], near_dup.connected_components
+
+    def kept_components(edges):
+        groups.append(components(edges))
+        return groups[-1]
+
+    monkeypatch.setattr(near_dup, "connected_components", kept_components)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_dup.near_duplicates(docs).collect()}
+    assert got == brute_force(rows) and got[60] == (59, 1)
+    assert max(r["count"] for r in groups[0].groupBy("leader").count().collect()) < 10
+
+
+def test_sketch_groups_match_all_pairs():
+    draw = np.random.default_rng(5)
+    centres = draw.integers(0, 256, (12, 100), np.uint8)
+    sketches = centres[draw.integers(0, 12, 300)]
+    sketches[draw.random(sketches.shape) < 0.2] = 0
+    near = (sketches[:, None] == sketches[None]).sum(axis=2) >= 66
+    want = np.arange(300)
+    for _ in range(300):
+        want = np.where(near, want[None], 300).min(axis=1)
+    assert (near_dup.similar_groups(sketches, 66) == want).all()
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, "one two", 0), (4, "One, two!", 0), (5, "...", 0),
             (6, "a b c d e f g", 0), (6, "a b c d e f g", 0), (None, "x y z", 0), (None, "x y z", 0),
