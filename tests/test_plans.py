@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordermart.operators import cleaning, cohorts, reports
+from ordermart.operators import cleaning, cohorts, reports, star_schema
 from ordermart.plans import jobs
 from ordermart.sources.tables import read_order_lines
 from tests.conftest import data_dir
@@ -67,3 +67,11 @@ def test_windows_run_after_aggregation(spark):
     text = plan_text(reports.monthly_revenue(jobs.orders_clean(spark, data_dir("sf0.001"))))
     window_at = text.index("Window")
     assert "HashAggregate" in text[window_at:]
+
+
+def test_cube_groupings_do_not_shuffle_every_line(spark):
+    # An id's lines are shuffled once; the groupings are made where they meet.
+    facts = spark.createDataFrame(
+        [], "date date, region_key long, product_key long, staff_key long, order_id string, "
+            "customer_id string, quantity long, revenue double")
+    assert "Expand" not in plan_text(star_schema.sales_cube(facts))
