@@ -32,10 +32,15 @@ CSV_OPTIONS = {
 NULL_MARKER = f"\u0001null-{uuid.uuid4().hex}\u0001"
 
 
+#: A field may hold line breaks, so one task reads a whole file; this keeps files small.
+RECORDS_PER_FILE = 200_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV files under ``path`` with the rows of ``df``."""
     # An empty string is written as a quoted empty field, a null as nothing.
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""')
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -68,6 +68,12 @@ def test_csv_round_trip(spark, scratch_dir):
     assert Counter(back.collect()) == Counter(df.collect())
 
 
+def test_csv_files_stay_small(spark, scratch_dir):
+    """A file is read by one task, so a task with many rows writes several files."""
+    back = csv_export(spark, spark.range(0, 450_000, numPartitions=1), f"{scratch_dir}/csv")
+    assert len(back.inputFiles()) == 3 and back.distinct().count() == 450_000
+
+
 def test_null_profile_and_row_counts(spark):
     prof = {r.column_name: r.null_count for r in quality.null_profile(nine_rows(spark)).collect()}
     assert prof["order_id"] == 1 and prof["unit_price"] == 4 and prof["line_id"] == 0
