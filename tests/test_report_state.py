@@ -40,3 +40,13 @@ def test_lines_can_be_added_and_taken_back(spark):
         got = report_state.report_rows(state, name).select(*want.columns)
         assert got.schema.simpleString() == want.schema.simpleString(), name
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+
+
+def test_a_line_is_kept_once_for_all_reports(spark):
+    """An order that six reports count has one row for each of its different lines."""
+    rows = [(*r, 1) for r in (line("o1", "a"), line("o1", "a"), line("o1", "a", "Lamp"))]
+    ids = report_state.id_lines(spark.createDataFrame(rows, f"{SCHEMA}, sign int"),
+                                list(report_state.REPORTS))
+    found = sorted((r.kind, r.id, r["lines"]) for r in ids.collect())
+    assert found == [("customer_id", "a", 3), ("order_id", "o1", 1), ("order_id", "o1", 2),
+                     ("product_name", "Desk", 2), ("product_name", "Lamp", 1)]
