@@ -97,3 +97,13 @@ def test_complete_lines_are_not_read_again(spark, scratch_dir):
     assert norm(inc.table("retention")) != before
     for name, full in report_tables(cleaning.orders_clean(lines)).items():
         assert norm(inc.table(name).select(*full.columns)) == norm(full), name
+
+
+def test_taken_lines_are_stored_in_few_files(spark, scratch_dir):
+    """The files of a run follow the tasks that read its lines, not the months these lines span."""
+    lines = read_order_lines(spark, data_dir("sf0.001"))
+    inc = IncrementalReports(spark, f"{scratch_dir}/inc", ["monthly_revenue"])
+    inc.run(lines, load_cutoffs(lines, 1)[0])
+    stored = spark.read.parquet(f"{scratch_dir}/inc/loaded/run=1")
+    assert stored.count() == lines.count()
+    assert len(stored.inputFiles()) <= 2 * lines.rdd.getNumPartitions()
