@@ -1,6 +1,9 @@
 from datetime import date
 
-from ordermart.operators import report_state, reports
+from ordermart.operators import cleaning, report_state, reports
+from ordermart.plans import pipeline
+from ordermart.session import staged
+from tests.fixtures import nine_rows
 
 SCHEMA = ("order_id string, date date, customer_id string, product_category string, "
           "product_name string, quantity long, unit_price double, revenue double, region string, "
@@ -50,3 +53,15 @@ def test_a_line_is_kept_once_for_all_reports(spark):
     found = sorted((r.kind, r.id, r["lines"]) for r in ids.collect())
     assert found == [("customer_id", "a", 3), ("order_id", "o1", 1), ("order_id", "o1", 2),
                      ("product_name", "Desk", 2), ("product_name", "Lamp", 1)]
+
+
+def test_a_build_tells_orders_apart_once(spark):
+    """No keyed table reads the lines again, and each equals the report made by itself."""
+    clean = staged(cleaning.orders_clean(nine_rows(spark)), "clean")
+    tables = pipeline.report_tables(clean)
+    names = list(report_state.REPORTS)
+    for name in names:
+        assert not set(tables[name].inputFiles()) & set(clean.inputFiles()), name
+        want = getattr(reports, name)(clean)
+        assert tables[name].schema.simpleString() == want.schema.simpleString(), name
+        assert sorted(map(str, tables[name].collect())) == sorted(map(str, want.collect())), name
