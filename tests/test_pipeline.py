@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.quality import report_reconciliation
 from ordermart.plans import dashboard, pipeline
 from ordermart.schema import ORDER_LINE_SCHEMA, REPORT_TABLES, SALES_COLUMNS
+from ordermart.session import staged
 from ordermart.sources import feed
 from ordermart.sources.store import MissingTableError, TableStore
 from ordermart.sources.tables import read_order_lines, read_source
@@ -102,3 +103,11 @@ def test_reports_account_for_all_revenue(spark, scratch_dir):
     short.write("clv", store.read("clv").limit(1))
     read = lambda name: (short if name == "clv" else store).read(name)
     assert [r.table_name for r in report_reconciliation(read).where("not balanced").collect()] == ["clv"]
+
+
+def test_stored_tables_are_small(spark, scratch_dir):
+    """Stored tables and stages use the codec that writes fewer bytes."""
+    store = TableStore(spark, f"{scratch_dir}/small")
+    store.write("numbers", spark.range(3))
+    for df in (store.read("numbers"), staged(spark.range(3), "numbers")):
+        assert df.count() == 3 and all(".zstd." in file for file in df.inputFiles())
