@@ -4,11 +4,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import cleaning, cohorts, reports
+from ordermart.operators import cleaning, cohorts, report_state, reports
 from ordermart.plans.pipeline import report_tables
 from ordermart.plans.incremental import IncrementalReports, load_cutoffs
 from ordermart.sources.tables import read_order_lines
 from tests.conftest import data_dir
+from tests.fixtures import nine_rows
 
 
 def norm(df):
@@ -107,3 +108,16 @@ def test_taken_lines_are_stored_in_few_files(spark, scratch_dir):
     stored = spark.read.parquet(f"{scratch_dir}/inc/loaded/run=1")
     assert stored.count() == lines.count()
     assert len(stored.inputFiles()) <= 2 * lines.rdd.getNumPartitions()
+
+
+def test_one_report_stores_its_lines_once(spark, scratch_dir, monkeypatch):
+    """A run for one report keeps neither a second copy of its lines nor their ids and load times."""
+    monkeypatch.setattr(report_state, "staged", lambda df, name: pytest.fail(f"stored {name}"))
+    lines = nine_rows(spark)
+    inc = IncrementalReports(spark, f"{scratch_dir}/inc", ["clv"], zero_fill=False)
+    for cutoff in load_cutoffs(lines, 2):
+        inc.run(lines, cutoff)
+    stored = spark.read.parquet(f"{scratch_dir}/inc/loaded")
+    assert stored.count() == lines.count()
+    assert not {"line_id", "ingested_at"} & set(stored.columns)
+    assert norm(inc.table("clv")) == norm(reports.clv(cleaning.orders_clean(lines)))
